@@ -15,7 +15,7 @@ from wearline.functions.expressions import is_labeled, is_unlabeled, one_row
 from wearline.operators import metrics, profile, sampling
 from wearline.operators.joins import attach_outcomes, attach_specifications
 from wearline.operators.labels import censored_rul, fleet_labeled
-from wearline.session import run_folder
+from wearline.sources.sinks import write_table
 from wearline.sources.tables import fleet_tables, read_table
 
 ROW_ID = ("readout_id", "spec_rank")
@@ -26,13 +26,6 @@ def labeled(spark: SparkSession, folder: str) -> DataFrame:
     return fleet_labeled(readouts, specs, tte)
 
 
-def write_table(df: DataFrame, job: str) -> DataFrame:
-    """Write ``df`` as Parquet under the shared folder and return the written table."""
-    path = run_folder(df.sparkSession, job)
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def fleet_labeled_table(spark: SparkSession, folder: str) -> DataFrame:
     """Readouts joined to specifications and outcomes, labeled with censored RUL; written."""
     return write_table(labeled(spark, folder), "fleet_labeled_table")

@@ -1,0 +1,4 @@
+-- Readouts left-joined to the outcome table.
+SELECT r.readout_id, r.vehicle_id, r.time_step, t.length_of_study_time_step,
+       CAST(t.in_study_repair AS INTEGER) AS in_study_repair
+FROM fleet_readouts r LEFT JOIN fleet_tte t ON r.vehicle_id = t.vehicle_id

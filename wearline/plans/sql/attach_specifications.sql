@@ -1,0 +1,10 @@
+-- Readouts left-joined to ranked specification rows.
+WITH specs AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY vehicle_id ORDER BY
+      Spec_0 NULLS FIRST, Spec_1 NULLS FIRST, Spec_2 NULLS FIRST, Spec_3 NULLS FIRST,
+      Spec_4 NULLS FIRST, Spec_5 NULLS FIRST, Spec_6 NULLS FIRST, Spec_7 NULLS FIRST) AS INTEGER) AS spec_rank
+  FROM fleet_specs
+)
+SELECT r.readout_id, CAST(coalesce(s.spec_rank, 1) AS INTEGER) AS spec_rank, r.vehicle_id, r.time_step,
+       s.Spec_0, s.Spec_1, s.Spec_2, s.Spec_3, s.Spec_4, s.Spec_5, s.Spec_6, s.Spec_7
+FROM fleet_readouts r LEFT JOIN specs s ON r.vehicle_id = s.vehicle_id

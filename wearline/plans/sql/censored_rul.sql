@@ -1,0 +1,8 @@
+-- Censored RUL per readout from the outcome table.
+SELECT r.readout_id, r.vehicle_id, r.time_step,
+       CASE WHEN t.in_study_repair = 1 THEN t.length_of_study_time_step - r.time_step ELSE CAST(-1 AS DOUBLE) END AS RUL,
+       CASE WHEN t.in_study_repair = 1 AND t.length_of_study_time_step - r.time_step >= 0 THEN 'labeled'
+            WHEN t.in_study_repair = 1 AND t.length_of_study_time_step - r.time_step = -1 THEN 'unlabeled'
+            WHEN t.in_study_repair = 1 THEN 'neither'
+            ELSE 'unlabeled' END AS label_state
+FROM fleet_readouts r LEFT JOIN fleet_tte t ON r.vehicle_id = t.vehicle_id

@@ -1,0 +1,18 @@
+-- Fleet readouts x specifications x outcomes, labeled with censored RUL.
+WITH specs AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY vehicle_id ORDER BY
+      Spec_0 NULLS FIRST, Spec_1 NULLS FIRST, Spec_2 NULLS FIRST, Spec_3 NULLS FIRST,
+      Spec_4 NULLS FIRST, Spec_5 NULLS FIRST, Spec_6 NULLS FIRST, Spec_7 NULLS FIRST) AS INTEGER) AS spec_rank
+  FROM fleet_specs
+), joined AS (
+  SELECT r.readout_id, CAST(coalesce(s.spec_rank, 1) AS INTEGER) AS spec_rank, r.vehicle_id, r.time_step,
+         t.length_of_study_time_step, CAST(t.in_study_repair AS INTEGER) AS in_study_repair,
+         CASE WHEN t.in_study_repair = 1 THEN t.length_of_study_time_step - r.time_step
+              ELSE CAST(-1 AS DOUBLE) END AS RUL
+  FROM fleet_readouts r
+  LEFT JOIN specs s ON r.vehicle_id = s.vehicle_id
+  LEFT JOIN fleet_tte t ON r.vehicle_id = t.vehicle_id
+)
+SELECT readout_id, spec_rank, vehicle_id, time_step, length_of_study_time_step, in_study_repair, RUL,
+       CASE WHEN RUL >= 0 AND NOT isnan(RUL) THEN 'labeled' WHEN RUL = -1 THEN 'unlabeled' ELSE 'neither' END AS label_state
+FROM joined
