@@ -19,6 +19,8 @@ def _clean(v):
     if isinstance(v, pd.Timestamp):
         v = v.tz_localize(None) if v.tzinfo else v
         return v.to_pydatetime()
+    if isinstance(v, (list, tuple)):
+        return list(v)
     if hasattr(v, "item") and not isinstance(v, (list, tuple)):
         v = v.item()
     if isinstance(v, float):
@@ -42,6 +44,11 @@ def _sort_key(row):
 
 
 def _close(x, y, rel, abs_tol):
+    if isinstance(x, (list, tuple)) or isinstance(y, (list, tuple)):
+        if x is None or y is None or len(x) != len(y):
+            return False
+        return all(_close(float(p) if p is not None else None, float(r) if r is not None else None,
+                          rel, abs_tol) for p, r in zip(x, y))
     if isinstance(x, float) or isinstance(y, float):
         if x is None or y is None:
             return x is None and y is None
