@@ -89,17 +89,22 @@ def alarm_labeled_table(spark: SparkSession, folder: str) -> DataFrame:
     return write_table(labeled(spark, folder), "alarm_labeled_table")
 
 
-def alarm_column_list(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw table's columns in order, with their Spark type and whether they are alarms;
+def column_list(raw: DataFrame, write: bool = True) -> DataFrame:
+    """The table's columns in order, with their Spark type and whether they are alarms;
     the names are also written as a text file, one per line."""
-    raw = raw_alarms(spark, folder)
     rows = [(i + 1, f.name, f.dataType.simpleString(), A.is_alarm_column(f.name))
             for i, f in enumerate(raw.schema.fields)]
-    out = spark.createDataFrame(rows, "position int, column_name string, data_type string, is_alarm boolean")
-    write_lines(out.orderBy("position"), "column_name", "alarm_column_list")
+    out = raw.sparkSession.createDataFrame(
+        rows, "position int, column_name string, data_type string, is_alarm boolean")
+    if write:
+        write_lines(out.orderBy("position"), "column_name", "alarm_column_list")
     return out
 
 
+def alarm_column_list(spark: SparkSession, folder: str) -> DataFrame:
+    return column_list(raw_alarms(spark, folder))
+
+
 def select_alarm_columns(spark: SparkSession, folder: str) -> DataFrame:
     chosen = A.select_alarm_columns(raw_alarms(spark, folder).columns)
     return spark.createDataFrame([(i + 1, c) for i, c in enumerate(chosen)], "rank int, column_name string")
