@@ -429,8 +429,13 @@ def score_fleet_rul(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def score_saved(spark: SparkSession, folder: str, state_path: str, model_path: str) -> DataFrame:
-    """Apply saved feature state and a saved network to the current fleet readouts; written."""
+    """Apply saved feature state and a saved network to the current fleet readouts; written.
+
+    New readouts may carry category values the state never saw; scoring gives them the
+    reserved code one past the saved vocabulary instead of failing the batch.
+    """
     fitted = FE.load_fitted(spark, state_path)
+    fitted.spec = {**fitted.spec, "unseen": "keep"}
     model = load_model(spark, model_path)
     lab = fleet.labeled(spark, folder)
     feats = FE.apply_features(lab, fitted, ["readout_id", "spec_rank", "label_state"])
