@@ -31,6 +31,7 @@ CASES = [
     (fleet.regression_metrics, fleet_sql.REGRESSION_METRICS, None),
     (fleet.vehicle_life_summary, fleet_sql.VEHICLE_LIFE_SUMMARY, None),
     (fleet.fleet_coverage_report, fleet_sql.FLEET_COVERAGE_REPORT, None),
+    (fleet.stratified_sample, fleet_sql.STRATIFIED_SAMPLE, None),
 ]
 
 
@@ -63,3 +64,15 @@ def test_profile_counts_nulls(spark, small_dir):
     assert list(prof) == lab.columns or sorted(prof) == sorted(lab.columns)
     assert prof["gauge_118"]["n_null"] == lab.filter(F.col("gauge_118").isNull()).count()
     assert prof["readout_id"]["position"] == 1
+
+
+def test_stratified_sample_draws_quotas_on_mid_tables(spark, mid_dir):
+    con = duck_for(mid_dir)
+    assert_same_rows(fleet.stratified_sample(spark, mid_dir), con.sql(fleet_sql.STRATIFIED_SAMPLE), None)
+
+
+@pytest.mark.parametrize("h,f,cap,want", [(5, 5, 5, (2, 3)), (7, 3, 5, (4, 1)), (3, 3, 10, (3, 3)),
+                                          (1, 100, 10, (0, 10)), (100, 1, 10, (10, 0)), (100, 0, 10, (10, 0))])
+def test_stratified_quotas(h, f, cap, want):
+    from wearline.operators.sampling import stratified_quotas
+    assert stratified_quotas(h, f, cap) == want

@@ -28,10 +28,14 @@ from wearline.session import checkpoint_root, default_parallelism
 
 
 def tag_rank(df: DataFrame, tag: Column | str, ties: Sequence[Column | str] = (),
-             rank_col: str = "rank", groups: Sequence[str] = (), prefix: int = 4) -> DataFrame:
+             rank_col: str = "rank", groups: Sequence[str] = (), prefix: int = 4,
+             max_rank: Column | None = None) -> DataFrame:
     """Add ``rank_col``: 1-based rank by ``tag`` ascending, then ``ties``, within ``groups``.
 
-    ``tag`` must be a lower-case hex string such as an md5 digest.
+    ``tag`` must be a lower-case hex string such as an md5 digest. With ``max_rank``
+    (an expression over ``groups``) only rows ranked at most that are returned, and
+    buckets that start past it are dropped before any row is sorted, so a small
+    sample of a huge table sorts only the few buckets it draws from.
     """
     tag_c = F.col(tag) if isinstance(tag, str) else tag
     ties_c = [F.col(t) if isinstance(t, str) else t for t in ties]
@@ -43,9 +47,13 @@ def tag_rank(df: DataFrame, tag: Column | str, ties: Sequence[Column | str] = ()
     offsets = counts.select(*g, "_bucket",
                             F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     within = Window.partitionBy(*g, "_bucket").orderBy(F.col("_tag"), *ties_c)
-    return (b.join(F.broadcast(offsets), on=[*g, "_bucket"], how="inner")
-            .withColumn(rank_col, (F.col("_offset") + F.row_number().over(within)).cast("long"))
-            .drop("_tag", "_bucket", "_offset"))
+    joined = b.join(F.broadcast(offsets), on=[*g, "_bucket"], how="inner")
+    if max_rank is not None:
+        joined = joined.filter(F.col("_offset") < max_rank)
+    ranked = joined.withColumn(rank_col, (F.col("_offset") + F.row_number().over(within)).cast("long"))
+    if max_rank is not None:
+        ranked = ranked.filter(F.col(rank_col) <= max_rank)
+    return ranked.drop("_tag", "_bucket", "_offset")
 
 
 def _positions(df: DataFrame, order: Sequence[Column], partitions: int | None) -> DataFrame:

@@ -93,9 +93,10 @@ def stratified_sample(df: DataFrame, id_cols: Sequence[str], class_col: str = "h
         return df
     qh, qf = stratified_quotas(h, f, cap)
     tag = md5_tag(seed, "sample", *[F.col(c) for c in id_cols])
-    ranked = tag_rank(df, tag, ties=list(id_cols), rank_col="_sample_rank", groups=[class_col])
     quota = F.when(F.col(class_col) == 0, F.lit(qh)).otherwise(F.lit(qf))
-    return ranked.filter(F.col("_sample_rank") <= quota).drop("_sample_rank")
+    ranked = tag_rank(df, tag, ties=list(id_cols), rank_col="_sample_rank", groups=[class_col],
+                      max_rank=quota)
+    return ranked.drop("_sample_rank")
 
 
 def balanced_sample(df: DataFrame, id_col: str = "line_id", seed: int = 42) -> DataFrame:

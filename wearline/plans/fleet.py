@@ -61,6 +61,13 @@ def health_class_job(spark: SparkSession, folder: str) -> DataFrame:
     return labeled(spark, folder).select(*ROW_ID, sampling.health_class(F.col("RUL")).alias("health"))
 
 
+def stratified_sample(spark: SparkSession, folder: str, cap: int = 5000, seed: int = 42) -> DataFrame:
+    """Class-proportional sample of at most ``cap`` readouts by health class, for exploration
+    views; the draw is fixed by ``seed`` and does not depend on partitioning."""
+    return sampling.stratified_sample(health_class_job(spark, folder), list(ROW_ID), "health",
+                                      cap=cap, seed=seed)
+
+
 def fleet_label_distribution(spark: SparkSession, folder: str) -> DataFrame:
     return profile.label_distribution(labeled(spark, folder))
 

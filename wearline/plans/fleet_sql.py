@@ -184,3 +184,26 @@ SELECT
   (SELECT count(*) FROM fleet_readouts)
     - (SELECT count(*) FROM (SELECT DISTINCT * EXCLUDE (readout_id) FROM fleet_readouts)) AS resent_readouts
 """
+
+# Class quotas of a sample of at most 5000 rows: proportional with halves to even,
+# cut to class sizes, shortfall to healthy first, then failed.
+STRATIFIED_SAMPLE = f"""
+WITH lab AS ({HEALTH_CLASS}),
+c AS (SELECT count(*) FILTER (WHERE health = 0) AS h, count(*) FILTER (WHERE health = 1) AS f,
+             count(*) AS n FROM lab),
+q0 AS (SELECT h, f, n,
+              CASE WHEN n <= 5000 THEN h ELSE least(CAST(round_even(5000.0 * h / n, 0) AS BIGINT), h) END AS qh,
+              CASE WHEN n <= 5000 THEN f ELSE least(5000 - CAST(round_even(5000.0 * h / n, 0) AS BIGINT), f) END AS qf
+       FROM c),
+q1 AS (SELECT h, f, qh + least(CASE WHEN n <= 5000 THEN 0 ELSE 5000 - qh - qf END, h - qh) AS qh, qf,
+              CASE WHEN n <= 5000 THEN 0 ELSE 5000 - qh - qf END AS short FROM q0),
+q AS (SELECT qh, qf + least(short - (qh - (SELECT qh FROM q0)), f - qf) AS qf FROM q1),
+ranked AS (
+  SELECT readout_id, spec_rank, health,
+         row_number() OVER (PARTITION BY health ORDER BY
+             md5('42:sample:' || CAST(readout_id AS VARCHAR) || ':' || CAST(spec_rank AS VARCHAR)),
+             readout_id, spec_rank) AS r
+  FROM lab)
+SELECT readout_id, spec_rank, health FROM ranked, q
+WHERE r <= CASE WHEN health = 0 THEN q.qh ELSE q.qf END
+"""

@@ -460,11 +460,5 @@ def fleet_health_map(spark: SparkSession, folder: str) -> DataFrame:
                          F.col("pc1").alias("x"), F.col("pc2").alias("y"))
 
 
-def stratified_sample(spark: SparkSession, folder: str) -> DataFrame:
-    lab = fleet.labeled(spark, folder).select("readout_id", "spec_rank",
-                                             sampling.health_class(F.col("RUL")).alias("health"))
-    return sampling.stratified_sample(lab, ["readout_id", "spec_rank"], "health", cap=5000, seed=SEED)
-
-
 def model_folder(spark: SparkSession, job: str) -> str:
     return os.path.join(run_folder(spark, job))
