@@ -419,23 +419,29 @@ def gaussian_views(feats: DataFrame, ids, seed: int, std: float) -> DataFrame:
     return views.select(*ids, F.col("view").cast("int").alias("view"), noisy.alias("features"))
 
 
-def score_fleet_rul(spark: SparkSession, folder: str) -> DataFrame:
-    """Batch scoring: saved plain-recipe state and network applied to every labeled-table row."""
+def score_fleet_rul(spark: SparkSession, folder: str, unseen: str = "keep") -> DataFrame:
+    """Batch scoring: saved plain-recipe state and network applied to every labeled-table row.
+
+    Unlabeled readouts can carry specification values that never occur among the labeled
+    rows the state was fitted on; by default they get the reserved code one past the saved
+    vocabulary so every readout is scored. ``unseen="error"`` fails the job on them instead.
+    """
     d, feats, fitted = _fleet_feats(spark, folder, "plain")
     model, _ = fit_plain(d, feats, FLEET_PRESETS)
     model_path = save(spark, model, "fleet_plain_mlp")
     state_path = FE.save_fitted(spark, fitted, run_folder(spark, "fleet_plain_features"))
-    return score_saved(spark, folder, state_path, model_path)
+    return score_saved(spark, folder, state_path, model_path, unseen=unseen)
 
 
-def score_saved(spark: SparkSession, folder: str, state_path: str, model_path: str) -> DataFrame:
+def score_saved(spark: SparkSession, folder: str, state_path: str, model_path: str,
+                unseen: str = "error") -> DataFrame:
     """Apply saved feature state and a saved network to the current fleet readouts; written.
 
-    New readouts may carry category values the state never saw; scoring gives them the
-    reserved code one past the saved vocabulary instead of failing the batch.
+    Nothing is refitted. A category value outside the saved codes fails the job, or with
+    ``unseen="keep"`` takes the reserved code one past the saved vocabulary.
     """
     fitted = FE.load_fitted(spark, state_path)
-    fitted.spec = {**fitted.spec, "unseen": "keep"}
+    fitted.spec = {**fitted.spec, "unseen": unseen}
     model = load_model(spark, model_path)
     lab = fleet.labeled(spark, folder)
     feats = FE.apply_features(lab, fitted, ["readout_id", "spec_rank", "label_state"])
