@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wearline.models import networks as N
+from wearline.session import ship_package
 
 
 def _matrix(col: pa.Array, width: int) -> np.ndarray:
@@ -47,6 +48,7 @@ def _score(df: DataFrame, model: N.Model, keep: Sequence[str], out_field: T.Stru
                 cols[out_field.name] = pa.array(res.astype(np.float64), pa.float64())
             yield pa.RecordBatch.from_pydict(cols)
 
+    ship_package(df.sparkSession)
     return df.select(*keep, "features", seed_col.alias("_seed")).mapInArrow(run, schema)
 
 

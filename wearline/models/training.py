@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wearline.models import networks as N
-from wearline.session import checkpoint_root
+from wearline.session import checkpoint_root, ship_package
 
 FAN_IN = 32
 OUT_SCHEMA = T.StructType([
@@ -184,6 +184,7 @@ def reduce_states(out: DataFrame, n_shards: int) -> list:
 def _run_epoch(data: DataFrame, model: N.Model, width: int, cfg: TrainConfig, state: dict, epoch: int,
                do_train: bool, score_after: bool, has_target: bool):
     spark = data.sparkSession
+    ship_package(spark)
     bc = spark.sparkContext.broadcast(pickle.dumps(state))
     fn = _epoch_fn(model.to_json(), width, cfg, bc, epoch, do_train, score_after, has_target)
     rows = reduce_states(data.mapInArrow(fn, OUT_SCHEMA), data.rdd.getNumPartitions())

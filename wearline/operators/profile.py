@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wearline.functions.expressions import finite_or_null, q
+from wearline.session import ship_package
 
 
 def label_distribution(df: DataFrame, rul: str = "RUL") -> DataFrame:
@@ -132,6 +133,7 @@ def density_curve(df: DataFrame, column: str, points: int = 200, bins: int = 30)
                 acc += np.exp(-0.5 * z * z).sum(axis=0)
         yield pd.DataFrame({"point": np.arange(points, dtype=np.int32), "k": acc})
 
+    ship_package(v.sparkSession)
     sums = v.mapInPandas(partial, "point int, k double").groupBy("point").agg(F.sum("k").alias("k"))
     norm = 1.0 / (n * h * math.sqrt(2 * math.pi))
     scale = n * (hi - lo) / bins

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
 
@@ -72,3 +73,25 @@ def run_folder(spark: SparkSession, job: str) -> str:
 def default_parallelism(spark: SparkSession) -> int:
     """Shuffle partition count configured for the session."""
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers, once per application.
+
+    Functions that run inside tasks (training, scoring, profiles, stateful
+    streams) are pickled by reference, so executors import them from the
+    package; it is zipped on the driver and added with ``addPyFile``, which
+    Spark serves to every executor.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="wearline-code-")
+    archive = shutil.make_archive(os.path.join(folder, "wearline"), "zip",
+                                  root_dir=os.path.dirname(package), base_dir=os.path.basename(package))
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)

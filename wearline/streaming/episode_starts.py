@@ -36,6 +36,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from wearline.operators import alarm as A
 from wearline.operators.episodes import persistent_episodes, step_index
+from wearline.session import ship_package
 
 RUN = 3
 CHANGES = "vehicle_id string, start_us long, record_id long, op int"
@@ -109,6 +110,7 @@ def _update_device(key: tuple, batches: Iterator[pd.DataFrame], state: GroupStat
 
 def start_changes(readings: DataFrame, lateness: str = "72 hours") -> DataFrame:
     """The changelog of episode starts for a streaming DataFrame of ``scored_readings``."""
+    ship_package(readings.sparkSession)
     return (readings.withWatermark("time", lateness)
             .groupBy("vehicle_id")
             .applyInPandasWithState(_update_device, CHANGES, STATE, "append",
