@@ -7,7 +7,7 @@ import shutil
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "wearline",
@@ -70,6 +70,17 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return os.path.join(base, "tables", job, uuid.uuid4().hex[:12])
 
 
+def spread_narrow_scan(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when it has fewer partitions than cores.
+
+    A table stored as one large row group scans as a single task; CPU-heavy
+    work after it (text parsing) would then run on one core. A scan that
+    already has enough partitions is returned unchanged, with no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def default_parallelism(spark: SparkSession) -> int:
     """Shuffle partition count configured for the session."""
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
