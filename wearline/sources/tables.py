@@ -6,6 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wearline.session import spread_narrow_scan
+
 FLEET_READOUTS = "fleet_readouts"
 FLEET_SPECS = "fleet_specs"
 FLEET_TTE = "fleet_tte"
@@ -14,8 +16,12 @@ ALARM_LOG = "alarm_log"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``<folder>/<name>.parquet`` (a file or a folder of parts)."""
-    return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
+    """Read ``<folder>/<name>.parquet`` (a file or a folder of parts).
+
+    A table that scans as fewer partitions than the cluster has cores (one
+    large row group, say) is spread over the cores; a wide table is read as is.
+    """
+    return spread_narrow_scan(spark.read.parquet(os.path.join(folder, f"{name}.parquet")))
 
 
 def fleet_tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
