@@ -49,3 +49,31 @@ def test_late_reading_moves_start_and_restart_keeps_result(spark):
     # Running again with nothing new adds nothing.
     start_episode_starts(spark, arrivals, sink, ckpt).awaitTermination()
     assert _starts(read_episode_starts(spark, sink)) == [("None", 12), ("a", 10)]
+
+
+def test_fleet_label_stream_equals_batch_across_restart(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    from wearline.plans import fleet
+    from wearline.sources.tables import fleet_tables
+    from wearline.streaming.fleet_labels import OUTPUT, read_fleet_labels, start_fleet_labels
+
+    readouts, specs, tte = fleet_tables(spark, small_dir)
+    root = tempfile.mkdtemp(prefix="label-stream-")
+    arrivals, sink, ckpt = (os.path.join(root, p) for p in ("arrivals", "sink", "checkpoint"))
+    cut = readouts.agg(F.percentile_approx("readout_id", 0.5)).first()[0]
+    # The first delivery holds one late readout from the second half's range.
+    late = readouts.filter(F.col("readout_id") > cut).orderBy("readout_id").limit(1)
+    first = readouts.filter(F.col("readout_id") <= cut).unionByName(late)
+    first.coalesce(1).write.parquet(arrivals, mode="append")
+    start_fleet_labels(spark, arrivals, specs, tte, sink, ckpt).awaitTermination()
+    half = read_fleet_labels(spark, sink).count()
+    rest = readouts.filter(F.col("readout_id") > cut).join(late.select("readout_id"), "readout_id", "left_anti")
+    rest.coalesce(1).write.parquet(arrivals, mode="append")
+    start_fleet_labels(spark, arrivals, specs, tte, sink, ckpt).awaitTermination()
+    start_fleet_labels(spark, arrivals, specs, tte, sink, ckpt).awaitTermination()
+    got = read_fleet_labels(spark, sink)
+    want = fleet.labeled(spark, small_dir).select(*OUTPUT)
+    assert 0 < half < got.count()
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
