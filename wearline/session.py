@@ -65,9 +65,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder under the shared root for one run of ``job``."""
-    base = checkpoint_root(spark)
-    base = base[len("file:"):] if base.startswith("file:") else base
-    return os.path.join(base, "tables", job, uuid.uuid4().hex[:12])
+    return f"{checkpoint_root(spark).rstrip('/')}/tables/{job}/{uuid.uuid4().hex[:12]}"
 
 
 def spread_narrow_scan(df: DataFrame) -> DataFrame:
