@@ -200,20 +200,26 @@ def _clip01(x):
     return np.clip(x, 0.0, 1.0)
 
 
-def encode(m: Model, x: np.ndarray, sample: bool = False, rng=None) -> np.ndarray:
-    """Latent vectors (dropout off). ``sample`` draws z for sampled latents instead of the mean."""
+def encode(m: Model, x: np.ndarray, noise: np.ndarray | None = None) -> np.ndarray:
+    """Latent vectors (dropout off). For sampled latents, ``noise`` (standard normal draws,
+    one row each) gives a draw instead of the mean."""
     if m.kind in ("variational", "noisy_autoencoder"):
-        xin = _clip01(x) if m.config.get("clip") and sample else x
-        h, _ = stack_forward(m.stacks["enc"], xin)
-        mu, _ = stack_forward(m.stacks["mu"], h)
-        if sample:
-            lv, _ = stack_forward(m.stacks["logvar"], h)
-            return _sample(mu, lv, rng)[0]
-        return mu
+        if noise is not None:
+            mu, lv, _ = _latent_law(m, x)
+            return mu + np.exp(0.5 * lv) * noise
+        h, _ = stack_forward(m.stacks["enc"], x)
+        return stack_forward(m.stacks["mu"], h)[0]
     h, _ = stack_forward(m.stacks["enc"], x)
     return h
 
 
+def _latent_law(m: Model, x: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Mean and log variance of the sampled latent, and the input as the network sees it."""
+    xin = _clip01(x) if m.config.get("clip") else x
+    h, _ = stack_forward(m.stacks["enc"], xin)
+    return stack_forward(m.stacks["mu"], h)[0], stack_forward(m.stacks["logvar"], h)[0], xin
+
+
 def predict(m: Model, x: np.ndarray) -> np.ndarray:
     """Regression output per row (dropout off)."""
     if m.kind == "mlp":
@@ -313,10 +319,36 @@ def loss_and_grads(m: Model, x: np.ndarray, y: np.ndarray | None, rng, loss: str
     raise ValueError(m.kind)
 
 
-def eval_loss(m: Model, x: np.ndarray, y: np.ndarray | None, rng, loss: str = "mse") -> float:
-    """Batch loss with dropout off (the validation loss)."""
-    val, _ = loss_and_grads(m, x, y, rng, loss, train=False)
-    return val
+def row_losses(m: Model, x: np.ndarray, y: np.ndarray | None = None, noise: np.ndarray | None = None,
+               loss: str = "mse") -> np.ndarray:
+    """Loss of each row with dropout off, by a forward pass only.
+
+    Regression error for networks that predict RUL; otherwise the reconstruction
+    error averaged over elements, plus the divergence of a variational latent.
+    ``noise`` draws the latent; without it the mean is decoded.
+    """
+    if m.kind in ("mlp", "finetuned"):
+        error = np.abs(predict(m, x) - y)
+        return np.where(error <= 1.0, 0.5 * error ** 2, error - 0.5) if loss == "huber" else error ** 2
+    if m.kind == "autoencoder":
+        return ((stack_forward(m.stacks["dec"], encode(m, x))[0] - x) ** 2).mean(axis=1)
+    if m.kind not in ("variational", "noisy_autoencoder"):
+        raise ValueError(f"{m.kind} has no loss per row")
+    mu, lv, xin = _latent_law(m, x)
+    z = mu if noise is None else mu + np.exp(0.5 * lv) * noise
+    value = ((stack_forward(m.stacks["dec"], z)[0] - xin) ** 2).mean(axis=1)
+    weight = float(m.config.get("kl_weight", 0.0))
+    return value + weight * -0.5 * (1 + lv - mu ** 2 - np.exp(lv)).sum(axis=1) if weight else value
+
+
+def row_noise(seeds: np.ndarray, width: int, seed: int = 0) -> np.ndarray:
+    """Standard normal draws fixed by each row's own seed, whatever batch the row is in."""
+    x = seeds.astype(np.uint64)[:, None] + np.uint64(0x9E3779B97F4A7C15) * np.arange(
+        seed * 2 * width + 1, (seed + 1) * 2 * width + 1, dtype=np.uint64)
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        x = (x ^ (x >> np.uint64(shift))) * np.uint64(factor)
+    u = (((x ^ (x >> np.uint64(31))) >> np.uint64(11)).astype(np.float64) + 0.5) / 2.0 ** 53
+    return np.sqrt(-2.0 * np.log(u[:, :width])) * np.cos(2.0 * np.pi * u[:, width:])
 
 
 def adam(vec, grad, m1, m2, t, lr, mask=None, inplace=False):

@@ -56,12 +56,7 @@ def encode_latent(df: DataFrame, model: N.Model, keep: Sequence[str], sample: bo
                   seed: int = 0) -> DataFrame:
     """``keep`` columns plus ``latent`` (the mean, or a sampled z with ``sample``)."""
     def fn(m, x, seeds):
-        if not sample:
-            return N.encode(m, x)
-        out = np.empty((len(x), int(m.config["latent"])))
-        for i, s in enumerate(seeds):
-            out[i] = N.encode(m, x[i:i + 1], sample=True, rng=np.random.default_rng([seed, int(s) & (2**63 - 1)]))
-        return out
+        return N.encode(m, x, N.row_noise(seeds, int(m.config["latent"]), seed) if sample else None)
 
     return _score(df, model, keep, T.StructField("latent", T.ArrayType(T.FloatType())), fn)
 
@@ -77,10 +72,6 @@ def row_loss(df: DataFrame, model: N.Model, keep: Sequence[str], seed: int = 0)
     plus the row's divergence for variational encoders (input clipped to [0, 1] when the
     network clips)."""
     def fn(m, x, seeds):
-        out = np.empty(len(x))
-        for i, s in enumerate(seeds):
-            rng = np.random.default_rng([seed, int(s) & (2**63 - 1)])
-            out[i] = N.eval_loss(m, x[i:i + 1], None, rng)
-        return out
+        return N.row_losses(m, x, noise=N.row_noise(seeds, int(m.config["latent"]), seed))
 
     return _score(df, model, keep, T.StructField("loss", T.DoubleType()), fn)

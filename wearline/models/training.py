@@ -11,11 +11,9 @@ fixed-size chunks. The chunks are summed per chunk index by a Spark aggregate
 few scalars; training rows never leave the executors (Zinkevich et al., 2010;
 McMahan et al., 2017).
 
-Validation loss is computed in the same job: with several shards, each task
-first scores its validation rows with the incoming weights, so the loss of
-epoch e arrives with job e + 1 and one last job scores the final weights;
-with one shard, the task scores the weights it just trained. Early stopping
-keeps and restores the best weights.
+After each epoch a second job scores the validation rows with the new weights,
+streamed in batches, so the loss, the early stop and the learning rate follow
+the same schedule for one shard and for many. The best weights are restored.
 """
 
 from __future__ import annotations
@@ -37,8 +35,7 @@ from wearline.session import checkpoint_root, ship_package
 FAN_IN = 32
 OUT_SCHEMA = T.StructType([
     T.StructField("shard", T.IntegerType()),
-    T.StructField("n_train", T.LongType()), T.StructField("train_sum", T.DoubleType()),
-    T.StructField("n_val", T.LongType()), T.StructField("val_sum", T.DoubleType()),
+    T.StructField("n_rows", T.LongType()), T.StructField("loss_sum", T.DoubleType()),
     T.StructField("state", T.BinaryType()),
 ])
 
@@ -57,7 +54,7 @@ class TrainConfig:
     rows_per_shard: int = 50000
     frozen: tuple = ()
     shuffle_buffer: int = 10000
-    min_batch: int = 1
+    min_batch: int = 1              # a smaller last batch joins the one before
 
 
 def _matrix(col: pa.Array, width: int) -> np.ndarray:
@@ -65,109 +62,95 @@ def _matrix(col: pa.Array, width: int) -> np.ndarray:
     return values.to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, width)
 
 
-def prepare_shards(df: DataFrame, id_cols: Sequence[str], target: str | None,
-                   rows_per_shard: int, n_train: int, role: str = "_role") -> DataFrame:
+def prepare_shards(df: DataFrame, id_cols: Sequence[str], target: str | None, rows_per_shard: int,
+                   n_rows: int) -> DataFrame:
     """Hash rows into shards by their identity, sort within shards and checkpoint."""
     checkpoint_root(df.sparkSession)
-    k = max(1, math.ceil(n_train / rows_per_shard))
-    cols = [F.col("features"), F.col(role)]
+    k = max(1, math.ceil(n_rows / rows_per_shard))
+    h = F.xxhash64(*[F.col(c) for c in id_cols])
+    cols = [F.col("features"), F.col("_h").alias("_seed")]
     if target:
         cols.append(F.col(target).cast("double").alias("_y"))
-    h = F.xxhash64(*[F.col(c) for c in id_cols])
-    out = df.withColumn("_h", h).repartition(k, "_h").sortWithinPartitions("_h").select(*cols)
-    return out.checkpoint(eager=True), k
+    return df.withColumn("_h", h).repartition(k, "_h").sortWithinPartitions("_h").select(*cols).checkpoint()
+
+
+def batch_edges(n: int, batch: int, least: int = 1) -> list[int]:
+    """Bounds of consecutive batches over ``n`` rows; a last one under ``least`` rows joins the one before."""
+    edges = [*range(0, n, batch), n]
+    if len(edges) > 2 and edges[-1] - edges[-2] < least:
+        del edges[-2]
+    return edges
 
 
-def _epoch_fn(model_json: str, width: int, cfg: TrainConfig, state_bc, epoch: int, do_train: bool,
-              score_after: bool, has_target: bool):
+def _targets(batch: pa.RecordBatch, has_target: bool) -> np.ndarray | None:
+    return batch.column("_y").to_numpy(zero_copy_only=False).astype(np.float64) if has_target else None
+
+
+def _train_fn(model_json: str, width: int, cfg: TrainConfig, state_bc, epoch: int, has_target: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
         shard = TaskContext.get().partitionId() if TaskContext.get() else 0
         state = pickle.loads(state_bc.value)
         model = N.Model.from_json(model_json, state["vec"])
-        m1, m2, t, lr = state["m1"], state["m2"], state["t"], state["lr"]
+        m1, m2, t = state["m1"].copy(), state["m2"].copy(), state["t"]
         mask = N.trainable_mask(model, cfg.frozen)
         rng = np.random.default_rng([cfg.seed, epoch, shard])
-        n_tr = n_va = 0
-        tr_sum = va_sum = 0.0
-        vec = model.flat()
-        m1, m2 = m1.copy(), m2.copy()
-        val_x, val_y = [], []
+        vec, n_rows, loss_sum = model.flat(), 0, 0.0
         for b in batches:
-            if b.num_rows == 0:
-                continue
-            x = _matrix(b.column("features"), width)
-            role = b.column("_role").to_numpy(zero_copy_only=False)
-            y = b.column("_y").to_numpy(zero_copy_only=False).astype(np.float64) if has_target else None
-            vmask = role == 1
-            if vmask.any():
-                if score_after:
-                    val_x.append(x[vmask])
-                    val_y.append(y[vmask] if has_target else None)
-                else:
-                    for s in range(0, int(vmask.sum()), 1024):
-                        xv = x[vmask][s:s + 1024]
-                        yv = y[vmask][s:s + 1024] if has_target else None
-                        va_sum += N.eval_loss(model, xv, yv, rng, cfg.loss) * len(xv)
-                        n_va += len(xv)
-            if not do_train:
-                continue
-            tx = x[~vmask]
-            ty = y[~vmask] if has_target else None
-            for s in range(0, len(tx), cfg.shuffle_buffer):
-                bx = tx[s:s + cfg.shuffle_buffer]
-                by = ty[s:s + cfg.shuffle_buffer] if has_target else None
-                perm = rng.permutation(len(bx))
-                for j in range(0, len(bx), cfg.batch):
-                    idx = perm[j:j + cfg.batch]
-                    if len(idx) < cfg.min_batch:
-                        continue
-                    val, g = N.loss_and_grads(model, bx[idx], by[idx] if has_target else None, rng,
+            x, y = _matrix(b.column("features"), width), _targets(b, has_target)
+            for s in range(0, len(x), cfg.shuffle_buffer):
+                order = s + rng.permutation(min(cfg.shuffle_buffer, len(x) - s))
+                edges = batch_edges(len(order), cfg.batch, cfg.min_batch)
+                for low, high in zip(edges, edges[1:]):
+                    idx = order[low:high]
+                    val, g = N.loss_and_grads(model, x[idx], y[idx] if has_target else None, rng,
                                               cfg.loss, train=True, frozen=cfg.frozen)
                     t += 1
-                    N.adam(vec, g, m1, m2, t, lr, mask, inplace=True)
-                    tr_sum += val * len(idx)
-                    n_tr += len(idx)
-        if score_after:
-            for xv_all, yv_all in zip(val_x, val_y):
-                for s in range(0, len(xv_all), 1024):
-                    xv = xv_all[s:s + 1024]
-                    yv = yv_all[s:s + 1024] if has_target else None
-                    va_sum += N.eval_loss(model, xv, yv, rng, cfg.loss) * len(xv)
-                    n_va += len(xv)
-        w = float(max(n_tr, 0))
-        total = np.concatenate([vec * w, m1 * w, m2 * w, [t * w]]) if do_train else np.zeros(0)
-        yield _state_batch(shard, n_tr, tr_sum, n_va, va_sum, total)
+                    N.adam(vec, g, m1, m2, t, state["lr"], mask, inplace=True)
+                    loss_sum += val * len(idx)
+                    n_rows += len(idx)
+        total = np.concatenate([vec, m1, m2, [t]]) * float(n_rows)
+        yield _state_batch(shard, n_rows, loss_sum, total)
+    return run
+
+
+def _validate_fn(model_json: str, width: int, cfg: TrainConfig, state_bc, has_target: bool):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = N.Model.from_json(model_json, pickle.loads(state_bc.value)["vec"])
+        n_rows, loss_sum = 0, 0.0
+        for b in batches:
+            x, y = _matrix(b.column("features"), width), _targets(b, has_target)
+            seeds = b.column("_seed").to_numpy(zero_copy_only=False)
+            for s in range(0, len(x), 1024):
+                noise = N.row_noise(seeds[s:s + 1024], int(model.config.get("latent", 1)), cfg.seed)
+                loss_sum += float(N.row_losses(model, x[s:s + 1024], y[s:s + 1024] if has_target else None,
+                                               noise, cfg.loss).sum())
+            n_rows += len(x)
+        yield _state_batch(0, n_rows, loss_sum, np.zeros(0))
     return run
 
 
-def _state_batch(shard, n_tr, tr_sum, n_va, va_sum, total: np.ndarray) -> pa.RecordBatch:
+def _state_batch(shard: int, n_rows: int, loss_sum: float, total: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_pydict({
-        "shard": pa.array([shard], pa.int32()),
-        "n_train": pa.array([n_tr], pa.int64()), "train_sum": pa.array([tr_sum], pa.float64()),
-        "n_val": pa.array([n_va], pa.int64()), "val_sum": pa.array([va_sum], pa.float64()),
+        "shard": pa.array([shard], pa.int32()), "n_rows": pa.array([n_rows], pa.int64()),
+        "loss_sum": pa.array([loss_sum], pa.float64()),
         "state": pa.array([total.astype(np.float64).tobytes()], pa.binary()),
     })
 
 
 def _sum_states(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add up the weighted states of one group of shards (one level of the tree reduce)."""
-    acc = None
-    n_tr = n_va = 0
-    tr_sum = va_sum = 0.0
-    shard = 0
+    acc, n_rows, loss_sum, shard = None, 0, 0.0, 0
     for b in batches:
-        for i in range(b.num_rows):
-            v = np.frombuffer(b.column("state")[i].as_py(), dtype=np.float64)
-            acc = v.copy() if acc is None else (acc + v if len(v) else acc)
-            n_tr += b.column("n_train")[i].as_py()
-            n_va += b.column("n_val")[i].as_py()
-            tr_sum += b.column("train_sum")[i].as_py()
-            va_sum += b.column("val_sum")[i].as_py()
-            shard = b.column("shard")[i].as_py() // FAN_IN
+        for row in b.to_pylist():
+            v = np.frombuffer(row["state"], dtype=np.float64)
+            acc = v.copy() if acc is None else acc + v
+            n_rows += row["n_rows"]
+            loss_sum += row["loss_sum"]
+            shard = row["shard"] // FAN_IN
     if acc is not None:
-        yield _state_batch(shard, n_tr, tr_sum, n_va, va_sum, acc)
+        yield _state_batch(shard, n_rows, loss_sum, acc)
 
 
 def reduce_states(out: DataFrame, n_shards: int) -> list:
@@ -181,108 +164,83 @@ def reduce_states(out: DataFrame, n_shards: int) -> list:
     return level.collect()
 
 
-def _run_epoch(data: DataFrame, model: N.Model, width: int, cfg: TrainConfig, state: dict, epoch: int,
-               do_train: bool, score_after: bool, has_target: bool):
-    spark = data.sparkSession
-    ship_package(spark)
-    bc = spark.sparkContext.broadcast(pickle.dumps(state))
-    fn = _epoch_fn(model.to_json(), width, cfg, bc, epoch, do_train, score_after, has_target)
-    rows = reduce_states(data.mapInArrow(fn, OUT_SCHEMA), data.rdd.getNumPartitions())
-    bc.unpersist()
-    n_tr = sum(r["n_train"] for r in rows)
-    n_va = sum(r["n_val"] for r in rows)
-    tr = sum(r["train_sum"] for r in rows) / n_tr if n_tr else float("nan")
-    va = sum(r["val_sum"] for r in rows) / n_va if n_va else float("nan")
-    new_state = None
-    if do_train and n_tr:
-        total = sum(np.frombuffer(r["state"], dtype=np.float64) for r in rows if r["state"]) / n_tr
-        p = len(state["vec"])
-        new_state = {"vec": total[:p], "m1": total[p:2 * p], "m2": total[2 * p:3 * p],
-                     "t": int(round(total[3 * p])), "lr": state["lr"]}
-    return new_state, tr, va
-
-
-def fit(model: N.Model, data: DataFrame, cfg: TrainConfig, width: int, has_target: bool,
-        n_shards: int) -> tuple[N.Model, list[dict]]:
-    """Train ``model`` on the checkpointed shards of ``data`` (role 0 train, 1 validation).
-
-    Returns the model with its best weights and one history entry per epoch.
-    """
-    vec = model.flat()
-    state = {"vec": vec, "m1": np.zeros_like(vec), "m2": np.zeros_like(vec), "t": 0, "lr": cfg.lr}
-    fused_after = n_shards == 1
-    history: list[dict] = []
-    best, best_vec, wait = math.inf, vec.copy(), 0
-    plateau_best, plateau_wait = math.inf, 0
-    pending = None  # weights of the previous epoch, whose validation loss arrives with the next job
-
-    def decide(epoch_no: int, score: float, weights: np.ndarray) -> bool:
-        nonlocal best, best_vec, wait, plateau_best, plateau_wait
-        if score < best:
-            best, best_vec, wait = score, weights.copy(), 0
+def _train_epoch(rows: DataFrame, model: N.Model, width: int, cfg: TrainConfig, state: dict, epoch: int,
+                 has_target: bool) -> tuple[dict, float]:
+    """One pass over the shards: the averaged state (frozen weights as they were) and the mean loss."""
+    sent = rows.sparkSession.sparkContext.broadcast(pickle.dumps(state))
+    parts = reduce_states(rows.mapInArrow(_train_fn(model.to_json(), width, cfg, sent, epoch, has_target), OUT_SCHEMA),
+                          rows.rdd.getNumPartitions())
+    sent.unpersist()
+    n = sum(r["n_rows"] for r in parts)
+    if not n:
+        raise ValueError("no training rows")
+    total = sum(np.frombuffer(r["state"], dtype=np.float64) for r in parts) / n
+    p, mask = len(state["vec"]), N.trainable_mask(model, cfg.frozen)
+    vec = total[:p] if mask is None else np.where(mask > 0, total[:p], state["vec"])
+    new = {"vec": vec, "m1": total[p:2 * p], "m2": total[2 * p:3 * p], "t": int(round(total[3 * p])), "lr": state["lr"]}
+    return new, sum(r["loss_sum"] for r in parts) / n
+
+
+def _validation_loss(rows: DataFrame, model: N.Model, width: int, cfg: TrainConfig, state: dict,
+                     has_target: bool) -> float:
+    sent = rows.sparkSession.sparkContext.broadcast(pickle.dumps({"vec": state["vec"]}))
+    scored = rows.mapInArrow(_validate_fn(model.to_json(), width, cfg, sent, has_target), OUT_SCHEMA)
+    r = scored.agg(F.sum("loss_sum").alias("loss_sum"), F.sum("n_rows").alias("n_rows")).first()
+    sent.unpersist()
+    return r["loss_sum"] / r["n_rows"] if r["n_rows"] else math.nan
+
+
+class Schedule:
+    """Keeps the best weights, halves the rate on a plateau and says when to stop."""
+
+    def __init__(self, cfg: TrainConfig):
+        self.cfg, self.best, self.best_vec, self.wait = cfg, math.inf, None, 0
+        self.plateau_best, self.plateau_wait = math.inf, 0
+
+    def step(self, score: float, state: dict) -> bool:
+        """Takes the score of one epoch; may lower ``state["lr"]``. True ends the training."""
+        cfg = self.cfg
+        if score < self.best:
+            self.best, self.best_vec, self.wait = score, state["vec"].copy(), 0
         else:
-            wait += 1
+            self.wait += 1
         if cfg.halve_after:
-            if score < plateau_best - cfg.plateau_delta:
-                plateau_best, plateau_wait = score, 0
+            if score < self.plateau_best - cfg.plateau_delta:
+                self.plateau_best, self.plateau_wait = score, 0
             else:
-                plateau_wait += 1
-                if plateau_wait >= cfg.halve_after:
-                    state["lr"] = state["lr"] * 0.5
-                    plateau_wait = 0
-        return cfg.patience is not None and wait >= cfg.patience
-
-    for epoch in range(1, cfg.epochs + 1):
-        new_state, tr, va = _run_epoch(data, model, width, cfg, state, epoch, True, fused_after, has_target)
-        if new_state is None:
-            raise ValueError("no training rows")
-        lr = state["lr"]
-        if fused_after or cfg.monitor == "train":
-            entry = {"epoch": epoch, "train_loss": tr, "val_loss": va}
-            history.append(entry)
-            state = new_state
-            state["lr"] = lr
-            score = tr if cfg.monitor == "train" else va
-            if decide(epoch, score, state["vec"]):
-                break
-            continue
-        # Several shards: va scores the weights of the previous epoch.
-        if pending is not None:
-            pending["val_loss"] = va
-            stop = decide(pending["epoch"], va, pending["vec"])
-            history.append({k: pending[k] for k in ("epoch", "train_loss", "val_loss")})
-            if stop:
-                pending = None
-                break
-        state = new_state
-        state["lr"] = lr
-        pending = {"epoch": epoch, "train_loss": tr, "vec": state["vec"].copy()}
-    if pending is not None:
-        _, _, va = _run_epoch(data, model, width, cfg, state, cfg.epochs + 1, False, False, has_target)
-        pending["val_loss"] = va
-        decide(pending["epoch"], va, pending["vec"])
-        history.append({k: pending[k] for k in ("epoch", "train_loss", "val_loss")})
-    if cfg.monitor == "val" and not math.isfinite(best):
-        best_vec = state["vec"]
-    if cfg.patience is None and cfg.monitor == "train":
-        best_vec = state["vec"]
-    model.set_flat(best_vec)
-    return model, history
+                self.plateau_wait += 1
+                if self.plateau_wait >= cfg.halve_after:
+                    state["lr"], self.plateau_wait = state["lr"] * 0.5, 0
+        return cfg.patience is not None and self.wait >= cfg.patience
 
 
 def train(model: N.Model, train_df: DataFrame, val_df: DataFrame | None, cfg: TrainConfig,
           id_cols: Sequence[str], target: str | None = None) -> tuple[N.Model, list[dict]]:
-    """Fit on ``train_df`` rows, validating on ``val_df`` rows (both with ``features``)."""
-    width = int(model.config["n_in"])
-    parts = [train_df.select(*id_cols, "features", *([target] if target else [])).withColumn("_role", F.lit(0))]
-    if val_df is not None:
-        parts.append(val_df.select(*id_cols, "features", *([target] if target else []))
-                     .withColumn("_role", F.lit(1)))
-    data = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    """Fit on ``train_df`` rows, validating on ``val_df`` rows (both with ``features``).
+
+    Returns the model with its best weights (the last ones if it has no patience
+    and watches the training loss) and one history entry per epoch, with its rate.
+    """
+    width, has_target = int(model.config["n_in"]), target is not None
     n_train = train_df.count()
     if n_train < 1:
         raise ValueError("no training rows")
-    if val_df is None and cfg.monitor == "val":
-        cfg = TrainConfig(**{**cfg.__dict__, "monitor": "train"})
-    shards, k = prepare_shards(data, id_cols, target, cfg.rows_per_shard, n_train)
-    return fit(model, shards, cfg, width, target is not None, k)
+    ship_package(train_df.sparkSession)
+    rows = prepare_shards(train_df, id_cols, target, cfg.rows_per_shard, n_train)
+    held = None
+    if val_df is not None:
+        held = prepare_shards(val_df, id_cols, target, cfg.rows_per_shard, val_df.count())
+    vec = model.flat()
+    state = {"vec": vec, "m1": np.zeros_like(vec), "m2": np.zeros_like(vec), "t": 0, "lr": cfg.lr}
+    watches_train = held is None or cfg.monitor == "train"
+    schedule, history = Schedule(cfg), []
+    for epoch in range(1, cfg.epochs + 1):
+        lr = state["lr"]
+        state, train_loss = _train_epoch(rows, model, width, cfg, state, epoch, has_target)
+        val_loss = math.nan if held is None else _validation_loss(held, model, width, cfg, state, has_target)
+        history.append({"epoch": epoch, "train_loss": train_loss, "val_loss": val_loss, "lr": lr})
+        if schedule.step(train_loss if watches_train else val_loss, state):
+            break
+    last = schedule.best_vec is None or cfg.patience is None and watches_train
+    model.set_flat(state["vec"] if last else schedule.best_vec)
+    return model, history

@@ -9,7 +9,6 @@ networks and feature state are saved, so scoring can run as a separate job.
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,7 +51,7 @@ class Presets:
 
 FLEET_PRESETS = Presets(
     latent=50, mlp_hidden=(128, 64, 32),
-    mlp=TrainConfig(epochs=50, lr=1e-4, patience=3),
+    mlp=TrainConfig(epochs=50, lr=1e-3, patience=3),
     autoencoder=TrainConfig(epochs=10, lr=1e-3, patience=3),
     variational=TrainConfig(epochs=10, lr=5e-4, patience=3),
     noisy=None,
@@ -125,7 +124,7 @@ def feature_table(d: Domain, kind: str, split: DataFrame) -> DataFrame:
     """Features of a recipe with label_state and split (null for unlabeled rows); checkpointed."""
     lab = d.labeled
     rows = lab
-    if kind == "plain":
+    if kind == "plain" and d.name != "alarm":  # the alarm models share one recipe over all rows
         rows = lab.filter("RUL >= 0")
     elif kind == "vae":
         rows = lab.filter("label_state IN ('labeled', 'unlabeled')")
@@ -167,15 +166,22 @@ def pretrain(d: Domain, kind: str, feats: DataFrame, presets: Presets, seed: int
     return train(model, unl, None if kind == "contrastive" else val, cfg, d.ids)
 
 
+def start_at_mean(layers: list[N.Layer], feats: DataFrame) -> None:
+    """Let a fresh regression output predict the mean RUL of the train rows."""
+    layers[-1].b[:] = _rows(feats, "train").agg(F.avg("RUL")).first()[0] or 0.0
+
+
 def fit_head(d: Domain, encoder: N.Model, feats: DataFrame, cfg: TrainConfig, presets: Presets,
              seed: int = SEED):
     """A regression head on ``encoder`` (frozen when ``cfg.frozen`` names it), trained on train rows."""
     model = N.with_head(encoder, seed=seed + 1, head_dropout=presets.head_dropout)
+    start_at_mean(model.stacks["head"], feats)
     return train(model, _rows(feats, "train"), _rows(feats, "validation"), cfg, d.ids, target="RUL")
 
 
 def fit_plain(d: Domain, feats: DataFrame, presets: Presets, seed: int = SEED):
     model = N.build("mlp", width(feats), seed=seed, hidden=presets.mlp_hidden)
+    start_at_mean(model.stacks["net"], feats)
     return train(model, _rows(feats, "train"), _rows(feats, "validation"), presets.mlp, d.ids, target="RUL")
 
 
@@ -236,19 +242,19 @@ def run_experiment(spark: SparkSession, d: Domain, presets: Presets, min_rows: i
     results.append(metrics.mean_predictor_row(labeled))
     table = write_table(metrics.compare_models(results), f"{d.name}_comparison")
     if latent_map:
-        write_table(latent_map_table(spark, d, encoders), f"{d.name}_latent_map")
+        write_table(latent_map_table(encoders, feats), f"{d.name}_latent_map")
     return table
 
 
-def latent_map_table(spark: SparkSession, d: Domain, encoders: dict) -> DataFrame:
-    """Per encoder: 2-D principal components of latents on a balanced labeled/unlabeled sample."""
-    lab = d.labeled
-    fitted = FE.fit_features(lab, P.latent_view_recipe())
-    sample = sampling.balanced_sample(lab, "line_id", seed=SEED)
-    feats = FE.apply_features(sample, fitted, ["line_id", "is_labeled"])
+def latent_map_table(encoders: dict, feats: dict) -> DataFrame:
+    """Per encoder: 2-D principal components of latents on a balanced labeled/unlabeled sample.
+
+    Each encoder gets the features it was trained on (``feats``, by encoder).
+    """
     maps = []
     for name, enc in encoders.items():
-        lat = score_latent(feats, enc, ["line_id", "is_labeled"], sample=(name == "variational"), seed=SEED)
+        sample = sampling.balanced_sample(feats[name], "line_id", seed=SEED)
+        lat = score_latent(sample, enc, ["line_id", "is_labeled"], sample=(name == "variational"), seed=SEED)
         pcs = pca_scores(lat, "latent", ["line_id", "is_labeled"])
         maps.append(pcs.select(F.lit(name).alias("encoder"), F.col("line_id").alias("row_id"),
                                "is_labeled", "pc1", "pc2"))
@@ -264,7 +270,8 @@ def fleet_study(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cycle_study(spark: SparkSession, folder: str) -> DataFrame:
-    """The run-to-failure experiment, with the latent map written alongside."""
+    """The run-to-failure experiment, with the readings and the latent map written alongside."""
+    write_table(cycle.readings(spark, folder), "cycle_readings")
     return run_experiment(spark, cycle_domain(spark, folder), FLEET_PRESETS, latent_map=True)
 
 
@@ -277,11 +284,11 @@ def cycle_latent_map(spark: SparkSession, folder: str) -> DataFrame:
     """Train the three cycle encoders and map their latents of a balanced sample to 2-D."""
     d = cycle_domain(spark, folder)
     split = split_table(d)
-    encoders = {}
+    encoders, feats = {}, {}
     for kind, recipe in (("autoencoder", "ae"), ("variational", "vae"), ("contrastive", "contrastive")):
-        feats = feature_table(d, recipe, split)[0]
-        encoders[kind] = pretrain(d, kind, feats, FLEET_PRESETS)[0]
-    return write_table(latent_map_table(spark, d, encoders), "cycle_latent_map")
+        feats[kind] = feature_table(d, recipe, split)[0]
+        encoders[kind] = pretrain(d, kind, feats[kind], FLEET_PRESETS)[0]
+    return write_table(latent_map_table(encoders, feats), "cycle_latent_map")
 
 
 # Single stages on the fleet tables.
@@ -465,6 +472,3 @@ def fleet_health_map(spark: SparkSession, folder: str) -> DataFrame:
     return sample.select(F.col("readout_id").alias("row_id"), "spec_rank", "health",
                          F.col("pc1").alias("x"), F.col("pc2").alias("y"))
 
-
-def model_folder(spark: SparkSession, job: str) -> str:
-    return os.path.join(run_folder(spark, job))
