@@ -67,10 +67,18 @@ def is_unlabeled(rul: Column) -> Column:
     return F.coalesce(rul == -1, F.lit(False))
 
 
+DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
+def decimal_or_null(text: Column) -> Column:
+    """Text that is a decimal number as a double; anything else (``1d``, ``0x1p3``, ``NaN``) is null."""
+    return F.when(text.rlike(DECIMAL), text.try_cast("double"))
+
+
 def to_double_or_zero(c: Column, is_text: bool) -> Column:
     """Alarm value coercion: numbers stay, text is trimmed of spaces and parsed as a
     decimal number; null, NaN and unreadable values become 0."""
-    v = F.trim(c).try_cast("double") if is_text else c.cast("double")
+    v = decimal_or_null(F.trim(c)) if is_text else c.cast("double")
     return F.coalesce(F.nanvl(v, F.lit(0.0)), F.lit(0.0))
 
 

@@ -28,15 +28,14 @@ GROUP_ALARMS = (
 )
 
 
-def find_column(columns: Sequence[str], candidates: Sequence[str]) -> str | None:
-    """The first candidate present among ``columns``, compared case-insensitively."""
-    lower = {}
-    for c in columns:
-        lower.setdefault(c.lower(), c)
-    for cand in candidates:
-        if cand.lower() in lower:
-            return lower[cand.lower()]
-    return None
+def find_column(columns: Sequence[str], names: Sequence[str]) -> str | None:
+    """The column that has the earliest of ``names``, in any case; None if there is none.
+
+    Of columns that differ only in case, one spelled exactly like the name wins, then the leftmost.
+    """
+    place = {name.casefold(): i for i, name in enumerate(names)}
+    matches = [(place[c.casefold()], c not in names, at) for at, c in enumerate(columns) if c.casefold() in place]
+    return columns[min(matches)[-1]] if matches else None
 
 
 def utc_time(df: DataFrame, name: str) -> F.Column:
@@ -52,8 +51,10 @@ def utc_time(df: DataFrame, name: str) -> F.Column:
         return c.cast("timestamp")
     if isinstance(dtype, T.StringType):
         return F.try_to_timestamp(c)
+    if isinstance(dtype, T.IntegralType):
+        return F.timestamp_micros(F.call_function("div", c - F.pmod(c, F.lit(1000)), F.lit(1000)))
     if isinstance(dtype, T.NumericType):
-        return F.timestamp_micros(F.floor(c.cast("double") / 1000).cast("long"))
+        return F.timestamp_micros(F.floor(c / 1000).cast("long"))
     return F.lit(None).cast("timestamp")
 
 

@@ -2,8 +2,9 @@
 
 Both dimensions are keyed by vehicle. Spark picks a broadcast hash join when a
 dimension's measured size is under the broadcast threshold and a sort-merge
-join otherwise; adaptive execution splits a skewed vehicle (one may hold a
-tenth of all readouts) on the readout side.
+join otherwise. Adaptive execution splits a skewed vehicle (one may hold a
+tenth of all readouts) only in a join that reads both sides from a shuffle, so
+a job that needs both dimensions joins them first and the readouts once.
 """
 
 from __future__ import annotations
@@ -48,3 +49,14 @@ def attach_outcomes(df: DataFrame, tte: DataFrame) -> DataFrame:
                           F.col("in_study_repair").cast("int").alias("in_study_repair"))
     return df.join(outcomes, on="vehicle_id", how="left").select(
         *df.columns, "length_of_study_time_step", "in_study_repair")
+
+
+def attach_dimensions(readouts: DataFrame, specs: DataFrame, tte: DataFrame) -> DataFrame:
+    """``attach_specifications`` and ``attach_outcomes`` in one join with the readouts."""
+    outcomes = tte.select("vehicle_id", "length_of_study_time_step",
+                          F.col("in_study_repair").cast("int").alias("in_study_repair"))
+    vehicles = rank_specifications(specs).join(outcomes, "vehicle_id", "full_outer")
+    rest = [c for c in readouts.columns if c not in ("readout_id", "vehicle_id")]
+    return readouts.join(vehicles, "vehicle_id", "left").select(
+        "readout_id", F.coalesce(F.col("spec_rank"), F.lit(1)).cast("int").alias("spec_rank"),
+        "vehicle_id", *rest, *spec_columns(specs), "length_of_study_time_step", "in_study_repair")

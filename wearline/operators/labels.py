@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wearline.functions.expressions import is_labeled, label_state
-from wearline.operators.joins import attach_outcomes, attach_specifications, spec_columns
+from wearline.operators.joins import attach_dimensions, spec_columns
 from wearline.operators.ranking import range_rank
 
 
@@ -38,8 +38,7 @@ def fleet_labeled(readouts: DataFrame, specs: DataFrame, tte: DataFrame) -> Data
     length_of_study_time_step, in_study_repair, RUL, label_state, Spec_*, then
     the sensor columns in readout order.
     """
-    joined = attach_outcomes(attach_specifications(readouts, specs), tte)
-    labeled = censored_rul(joined)
+    labeled = censored_rul(attach_dimensions(readouts, specs, tte))
     sensors = sensor_columns(readouts)
     return labeled.select(
         "readout_id", "spec_rank", "vehicle_id", "time_step", "length_of_study_time_step",

@@ -65,19 +65,17 @@ def health_class(rul: F.Column) -> F.Column:
     return F.when(F.coalesce(rul == -1, F.lit(False)), F.lit(0)).otherwise(F.lit(1)).cast("int")
 
 
-def stratified_quotas(h: int, f: int, cap: int) -> tuple[int, int]:
-    """Class quotas (healthy, failed) for a class-proportional sample of at most ``cap`` rows."""
-    n = h + f
-    if n <= cap:
-        return h, f
-    qh = round(cap * h / n)
-    qf = cap - qh
-    qh, qf = min(qh, h), min(qf, f)
-    short = cap - qh - qf
-    extra = min(short, h - qh)
-    qh, short = qh + extra, short - extra
-    qf += min(short, f - qf)
-    return qh, qf
+def stratified_quotas(healthy: int, failed: int, cap: int) -> tuple[int, int]:
+    """How many healthy and failed rows a class-proportional sample of at most ``cap`` rows takes.
+
+    Above the cap, the healthy share is rounded (halves to even) and held between
+    what the failed rows leave open and what there is; failed rows fill the rest.
+    """
+    if healthy + failed <= cap:
+        return healthy, failed
+    share = round(cap * healthy / (healthy + failed))
+    taken = min(max(share, cap - failed), healthy)
+    return taken, cap - taken
 
 
 def stratified_sample(df: DataFrame, id_cols: Sequence[str], class_col: str = "health",

@@ -15,8 +15,10 @@ from pyspark.sql import types as T
 from wearline.functions.expressions import finite_or_null, is_labeled, q
 from wearline.operators import alarm as A
 from wearline.operators.episodes import DEFAULT_CHUNK_ROWS, next_episode, persistent_episodes, step_index
+from wearline.operators import profile
 from wearline.operators.labels import finalize_episode_rul, top_up_unlabeled
 from wearline.operators.ranking import range_rank
+from wearline.session import checkpoint_root
 from wearline.sources.sinks import write_lines, write_table
 from wearline.sources.tables import ALARM_LOG, read_table
 
@@ -28,17 +30,24 @@ def raw_alarms(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, ALARM_LOG)
 
 
+def scored(raw: DataFrame) -> DataFrame:
+    """What the episode rules need of each reading: record, device, time and alarm score."""
+    chosen = A.select_alarm_columns(raw.columns)
+    rows = A.alarm_score(A.coerce_alarm_values(A.normalize_keys(raw), chosen), chosen)
+    return rows.select("record_id", "vehicle_id", "time", "raw_event_score", "raw_event")
+
+
 def episode_table(raw: DataFrame, run: int = 3, ignore_time: bool = False,
                   chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
-    """Keys, coerced alarm columns, score, steps, episodes and next starts."""
-    alarm_cols = A.select_alarm_columns(raw.columns)
-    keyed = A.normalize_keys(raw)
+    """Score, step, episode and next start of each reading, by record id.
+
+    Only these narrow columns are sorted and windowed; ``attach_readings`` adds the rest.
+    """
+    rows = scored(raw)
     if ignore_time:
-        keyed = keyed.withColumn("time", F.lit(None).cast("timestamp"))
-    scored = A.alarm_score(A.coerce_alarm_values(keyed, alarm_cols), alarm_cols)
-    stepped = step_index(scored, "vehicle_id", "time", "record_id")
-    episodes = persistent_episodes(stepped, run=run, chunk_rows=chunk_rows)
-    return next_episode(episodes, chunk_rows=chunk_rows)
+        rows = rows.withColumn("time", F.lit(None).cast("timestamp"))
+    stepped = step_index(rows, "vehicle_id", "time", "record_id")
+    return next_episode(persistent_episodes(stepped, run=run, chunk_rows=chunk_rows), chunk_rows=chunk_rows)
 
 
 def has_any_time(df: DataFrame, time: str = "time") -> bool:
@@ -59,29 +68,34 @@ def label_episodes(ep: DataFrame, time_mode: bool) -> DataFrame:
     return out.withColumn("in_study_repair", F.lit(0).cast("int")), helper
 
 
-def pre_top_up(raw: DataFrame, run: int = 3, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
-    """Labeled alarm rows before the unlabeled top-up, in canonical column order."""
-    keyed_time = A.normalize_keys(raw)
-    time_mode = has_any_time(keyed_time)
-    ep = episode_table(raw, run=run, chunk_rows=chunk_rows)
-    out, helper = label_episodes(ep, time_mode)
-    raw_cols = [c for c in raw.columns if c.lower() not in ("vehicle_id", "time")]
-    rest = [*raw_cols, "time", *HELPERS, helper]
-    return out.select(*[q(c) for c in KEYS], *[q(c) for c in rest])
-
-
 def label_alarms(raw: DataFrame, run: int = 3, target: float = 0.35,
                  chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
-    """The alarm labeled table: episodes, time to next start, unlabeled top-up to ``target``.
+    """Labels of each reading: episodes, time to next start, unlabeled top-up to ``target``.
 
-    Keeps a ``masked`` column marking rows the top-up turned unlabeled.
+    ``masked`` marks rows that the top-up turned unlabeled.
     """
-    before = pre_top_up(raw, run=run, chunk_rows=chunk_rows)
-    return top_up_unlabeled(before, target, ("vehicle_id", "time_step"))
+    time_mode = has_any_time(A.normalize_keys(raw))
+    labels, helper = label_episodes(episode_table(raw, run=run, chunk_rows=chunk_rows), time_mode)
+    labels = labels.select(*KEYS, "record_id", "time", *HELPERS, helper)
+    checkpoint_root(raw.sparkSession)
+    return top_up_unlabeled(labels.checkpoint(), target, ("vehicle_id", "time_step"))
+
+
+def attach_readings(labels: DataFrame, raw: DataFrame) -> DataFrame:
+    """``labels`` with the log's own columns after the keys, alarm columns as numbers.
+
+    Rows of the log that repeat a record id are copies, so one of them serves all.
+    """
+    values = A.coerce_alarm_values(raw, A.select_alarm_columns(raw.columns)).dropDuplicates(["record_id"])
+    own = [c for c in raw.columns if c.lower() not in ("vehicle_id", "time")]
+    rest = [c for c in labels.columns if c not in (*KEYS, "record_id")]
+    return labels.join(values.select(*[q(c) for c in own]), "record_id").select(*[q(c) for c in [*KEYS, *own, *rest]])
 
 
 def labeled(spark: SparkSession, folder: str) -> DataFrame:
-    return label_alarms(raw_alarms(spark, folder)).drop("masked")
+    """The alarm labeled table: keys, the log's columns, time and the label helpers."""
+    raw = raw_alarms(spark, folder)
+    return attach_readings(label_alarms(raw).drop("masked"), raw)
 
 
 def alarm_labeled_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -128,16 +142,13 @@ def alarm_score(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def alarm_step_index(spark: SparkSession, folder: str) -> DataFrame:
-    keyed = A.normalize_keys(raw_alarms(spark, folder))
+    keyed = A.normalize_keys(raw_alarms(spark, folder)).select("vehicle_id", "time", "record_id")
     return step_index(keyed, "vehicle_id", "time", "record_id").select(
         "vehicle_id", "time_step", "record_id", "time")
 
 
 def alarm_episodes(spark: SparkSession, folder: str) -> DataFrame:
-    raw = raw_alarms(spark, folder)
-    chosen = A.select_alarm_columns(raw.columns)
-    scored = A.alarm_score(A.coerce_alarm_values(A.normalize_keys(raw), chosen), chosen)
-    stepped = step_index(scored, "vehicle_id", "time", "record_id")
+    stepped = step_index(scored(raw_alarms(spark, folder)), "vehicle_id", "time", "record_id")
     return persistent_episodes(stepped).select(
         "vehicle_id", "time_step", "raw_event", "degradation_event", "degradation_event_start")
 
@@ -175,7 +186,7 @@ def alarm_label_distribution(spark: SparkSession, folder: str) -> DataFrame:
 
 def alarm_device_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per unit: readings, episodes, share in episodes, labeled rows, time span, mean hours to start."""
-    lab = labeled(spark, folder)
+    lab = label_alarms(raw_alarms(spark, folder))
     r = F.col("RUL")
     return lab.groupBy("vehicle_id").agg(
         F.count(F.lit(1)).alias("n_rows"),
@@ -186,6 +197,11 @@ def alarm_device_summary(spark: SparkSession, folder: str) -> DataFrame:
         F.avg(F.when(r > 0, r)).alias("mean_hours_to_start"))
 
 
+def describe_alarm_rul(spark: SparkSession, folder: str) -> DataFrame:
+    """Summary statistics of the hours to the next episode, unlabeled rows (-1) included."""
+    return profile.describe(label_alarms(raw_alarms(spark, folder)), "RUL")
+
+
 def order_alarm_readouts(spark: SparkSession, folder: str) -> DataFrame:
     """Every reading in report order (device text, time nulls last, record_id) with its position."""
     keyed = A.normalize_keys(raw_alarms(spark, folder)).select("vehicle_id", "time", "record_id")

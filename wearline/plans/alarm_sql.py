@@ -149,3 +149,9 @@ SELECT record_id,
   CASE WHEN isfinite(water_temp) THEN water_temp END AS water_temp
 FROM alarm_log
 """
+
+DESCRIBE_ALARM_RUL = f"""
+SELECT count(RUL) AS n, avg(RUL) AS mean, stddev_samp(RUL) AS std, min(RUL) AS min,
+       quantile_cont(RUL, 0.25) AS q25, quantile_cont(RUL, 0.5) AS q50, quantile_cont(RUL, 0.75) AS q75, max(RUL) AS max
+FROM ({ALARM_TOP_UP})
+"""

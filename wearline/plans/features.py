@@ -193,6 +193,17 @@ def features_alarm(spark: SparkSession, folder: str) -> DataFrame:
     return FE.apply_features(rows, fitted, [*ALARM_ID, "RUL"])
 
 
+def features_alarm_no_helpers(spark: SparkSession, folder: str) -> DataFrame:
+    """Alarm features from the log's own readings only.
+
+    The device and the alarm score, episode and start columns tell the label, so
+    a model that sees them looks better than it is.
+    """
+    lab = normalize_temporal(alarm.labeled(spark, folder).drop("machine_id", *alarm.HELPERS))
+    fitted = FE.fit_features(lab, alarm_recipe(lab))
+    return FE.apply_features(lab, fitted, [*ALARM_ID, "RUL"])
+
+
 def latent_view_recipe() -> FE.RecipeSpec:
     return FE.RecipeSpec(numeric=list(CYCLE_FEATURES), nonfinite_to_missing=True, fill="zero",
                          scale="minmax", cleanup=False, dtype="float")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 
 def list_files(spark: SparkSession, folder: str, pattern: str) -> list[str]:
@@ -26,10 +25,6 @@ def require_files(spark: SparkSession, folder: str, pattern: str, what: str) ->
     return paths
 
 
-def base_name(col: str = "_metadata.file_name"):
-    return F.col(col)
-
-
 def require_path(spark: SparkSession, path: str, what: str) -> None:
     """Raise FileNotFoundError unless ``path`` (a file or a folder of parts) exists."""
     try:

@@ -109,9 +109,13 @@ def _update_device(key: tuple, batches: Iterator[pd.DataFrame], state: GroupStat
 
 
 def start_changes(readings: DataFrame, lateness: str = "72 hours") -> DataFrame:
-    """The changelog of episode starts for a streaming DataFrame of ``scored_readings``."""
+    """The changelog of episode starts for a streaming DataFrame of ``scored_readings``.
+
+    Spark drops rows at the watermark itself, so it trails by a second more than
+    ``lateness``: a reading exactly that late still counts.
+    """
     ship_package(readings.sparkSession)
-    return (readings.withWatermark("time", lateness)
+    return (readings.withWatermark("time", f"{lateness} 1 second")
             .groupBy("vehicle_id")
             .applyInPandasWithState(_update_device, CHANGES, STATE, "append",
                                     GroupStateTimeout.EventTimeTimeout))
