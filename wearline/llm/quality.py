@@ -120,10 +120,11 @@ def score_quality(docs: DataFrame, text_col: str = "text", rules: Sequence[Rule]
     """
     words, lines, found = (unused_name(docs, n) for n in ("_words", "_lines", "_measures"))
     text = F.coalesce(F.col(text_col), F.lit(""))
+    # Exploded as a list of one, the measures are computed once however many rules read them.
     measured = (docs.withColumns({
         words: words_of(F.col(text_col)),
         lines: F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{SPACE_CLASS}]")),
-    }).withColumn(found, _measures(text, F.col(words), F.col(lines))))
+    }).select("*", F.explode(F.array(_measures(text, F.col(words), F.col(lines)))).alias(found)))
 
     def names(table: Sequence[Rule]) -> Column:
         return F.array_compact(F.array(*[F.when(r.broken(F.col(found)), F.lit(r.name)) for r in table]))
