@@ -165,11 +165,11 @@ def reduce_states(out: DataFrame, n_shards: int) -> list:
 
 
 def _train_epoch(rows: DataFrame, model: N.Model, width: int, cfg: TrainConfig, state: dict, epoch: int,
-                 has_target: bool) -> tuple[dict, float]:
+                 has_target: bool, n_shards: int) -> tuple[dict, float]:
     """One pass over the shards: the averaged state (frozen weights as they were) and the mean loss."""
     sent = rows.sparkSession.sparkContext.broadcast(pickle.dumps(state))
     parts = reduce_states(rows.mapInArrow(_train_fn(model.to_json(), width, cfg, sent, epoch, has_target), OUT_SCHEMA),
-                          rows.rdd.getNumPartitions())
+                          n_shards)
     sent.unpersist()
     n = sum(r["n_rows"] for r in parts)
     if not n:
@@ -233,10 +233,11 @@ def train(model: N.Model, train_df: DataFrame, val_df: DataFrame | None, cfg: Tr
     vec = model.flat()
     state = {"vec": vec, "m1": np.zeros_like(vec), "m2": np.zeros_like(vec), "t": 0, "lr": cfg.lr}
     watches_train = held is None or cfg.monitor == "train"
+    n_shards = rows.rdd.getNumPartitions()
     schedule, history = Schedule(cfg), []
     for epoch in range(1, cfg.epochs + 1):
         lr = state["lr"]
-        state, train_loss = _train_epoch(rows, model, width, cfg, state, epoch, has_target)
+        state, train_loss = _train_epoch(rows, model, width, cfg, state, epoch, has_target, n_shards)
         val_loss = math.nan if held is None else _validation_loss(held, model, width, cfg, state, has_target)
         history.append({"epoch": epoch, "train_loss": train_loss, "val_loss": val_loss, "lr": lr})
         if schedule.step(train_loss if watches_train else val_loss, state):
