@@ -47,8 +47,8 @@ def _close(x, y, rel, abs_tol):
     if isinstance(x, (list, tuple)) or isinstance(y, (list, tuple)):
         if x is None or y is None or len(x) != len(y):
             return False
-        return all(_close(float(p) if p is not None else None, float(r) if r is not None else None,
-                          rel, abs_tol) for p, r in zip(x, y))
+        return all(_close(*(float(v) if isinstance(v, (int, float)) else v for v in pair), rel, abs_tol)
+                   for pair in zip(x, y))
     if isinstance(x, float) or isinstance(y, float):
         if x is None or y is None:
             return x is None and y is None

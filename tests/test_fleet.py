@@ -31,6 +31,7 @@ CASES = [
     (fleet.regression_metrics, fleet_sql.REGRESSION_METRICS, None),
     (fleet.vehicle_life_summary, fleet_sql.VEHICLE_LIFE_SUMMARY, None),
     (fleet.fleet_coverage_report, fleet_sql.FLEET_COVERAGE_REPORT, None),
+    (fleet.fleet_scoring_check, fleet_sql.FLEET_SCORING_CHECK, None),
     (fleet.stratified_sample, fleet_sql.STRATIFIED_SAMPLE, None),
 ]
 

@@ -191,6 +191,14 @@ def with_head(encoder: Model, seed: int, hidden=(128, 64, 32), head_dropout: flo
     return m
 
 
+def take_weights(encoder: Model, tuned: Model) -> Model:
+    """``encoder`` with the encoder weights of ``tuned``, the network that ``with_head`` made from it."""
+    out = Model.from_json(encoder.to_json(), encoder.flat())
+    for own, new in zip([L for s in encoder_stacks(out) for L in s], tuned.stacks["enc"]):
+        own.w[:], own.b[:] = new.w, new.b
+    return out
+
+
 def _sample(mu, logvar, rng):
     eps = rng.standard_normal(mu.shape)
     return mu + np.exp(0.5 * logvar) * eps, eps

@@ -2,10 +2,12 @@
 
 A recipe (``RecipeSpec``) says which rows supply each statistic; fitting runs
 one aggregate per statistic kind over all columns at once (means, category
-vocabularies, bounds), and applying is a single ``select`` of built-in
-expressions. The fitted state (``FittedFeatures``) is small: one number per
-column and one vocabulary per category column. It is saved as JSON so a
-scoring job can apply it without refitting.
+codes, bounds), and applying is a single ``select`` of built-in expressions.
+Category codes are ranked by Spark and kept as tables in the shared work
+folder, one per column, because a device column has as many values as there
+are devices; rows get their codes by a join. The rest of the fitted state
+(``FittedFeatures``) is a few numbers per column. It is saved as JSON, with the
+places of the code tables, so a scoring job can apply it without refitting.
 """
 
 from __future__ import annotations
@@ -19,10 +21,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wearline.functions.expressions import clean_feature, finite_or_null, nan_to_null, q
+from wearline.operators.ranking import key_positions
+from wearline.session import run_folder
 
 UNKNOWN = "Unknown"
-# Vocabularies larger than this are applied with a join instead of a map literal.
-MAP_LITERAL_LIMIT = 5000
 
 
 @dataclass
@@ -56,7 +58,7 @@ class FittedFeatures:
     spec: dict
     order: list[str]
     fill: dict            # column -> mean, or state -> {column -> mean}
-    codes: dict           # column -> list of values; code = position
+    codes: dict           # column -> number of values ("n") and the folder of its code table ("path")
     offset: dict          # column -> shift (min or mean)
     divisor: dict         # column -> divisor (range or std; 1 when zero)
 
@@ -110,49 +112,42 @@ def category_text(c: str) -> Column:
 
 
 def fit_codes(df: DataFrame, spec: RecipeSpec) -> dict:
-    """Vocabulary per category column: sorted (binary string order) or by first appearance."""
+    """Code table per category column: 0, 1, ... in binary string order or by first appearance.
+
+    Returns where each table (``value``, ``code``) is written and how many values it has.
+    """
     if not spec.categorical:
         return {}
     rows = df.filter(_pred(spec.code_rows))
-    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column"), category_text(c).alias("value"))
-                                for c in spec.categorical]))
+    pairs = F.explode(F.array(*[F.struct(F.lit(i).alias("feature"), category_text(c).alias("value"))
+                                for i, c in enumerate(spec.categorical)])).alias("p")
     if spec.encode == "sorted":
-        vocab = rows.select(pairs.alias("p")).select("p.column", "p.value").distinct().collect()
-        out: dict[str, list[str]] = {c: [] for c in spec.categorical}
-        for r in vocab:
-            out[r["column"]].append(r["value"])
-        return {c: sorted(v, key=lambda s: s.encode("utf-8")) for c, v in out.items()}
-    key = F.struct(*[F.col(q(k)) for k in spec.first_seen_order])
-    firsts = (rows.select(key.alias("k"), pairs.alias("p"))
-              .groupBy("p.column", "p.value").agg(F.min("k").alias("first")).collect())
-    out = {c: [] for c in spec.categorical}
-    for r in firsts:
-        out[r["column"]].append((tuple(r["first"]), r["value"]))
-    return {c: [v for _, v in sorted(items)] for c, items in out.items()}
-
-
-def _code_expr(c: str, vocab: list[str], unseen: str) -> Column:
-    text = category_text(c)
-    mapping = F.create_map(*[x for i, v in enumerate(vocab) for x in (F.lit(v), F.lit(i))]) \
-        if vocab else F.create_map().cast("map<string,int>")
-    code = F.element_at(mapping, text) if vocab else F.lit(None).cast("int")
-    if unseen == "keep":
-        return F.coalesce(code, F.lit(len(vocab))).cast("double")
-    return F.when(code.isNull(), F.raise_error(F.concat(F.lit(f"unseen category in {c}: "), text))) \
-        .otherwise(code).cast("double")
-
-
-def _joined_codes(df: DataFrame, c: str, vocab: list[str], unseen: str, alias: str) -> DataFrame:
-    spark = df.sparkSession
-    table = spark.createDataFrame(list(enumerate(vocab)), f"_code int, _value string")
-    out = df.join(table, category_text(c) == F.col("_value"), "left")
-    code = F.col("_code")
-    if unseen == "keep":
-        code = F.coalesce(code, F.lit(len(vocab)))
+        values, order = rows.select(pairs).select("p.*").distinct(), [F.col("value")]
+    else:
+        first = F.struct(*[F.col(q(k)) for k in spec.first_seen_order]).alias("first")
+        values = rows.select(first, pairs).groupBy("p.feature", "p.value").agg(F.min("first").alias("first"))
+        order = [F.col("first"), F.col("value")]
+    ranked = key_positions(values, "feature", order, "rank")
+    sizes = {r["feature"]: r["n"] for r in ranked.groupBy("feature").agg(F.max("rank").alias("n")).collect()}
+    path = run_folder(df.sparkSession, "category_codes")
+    ranked.select("feature", "value", (F.col("rank") - 1).cast("int").alias("code")).write.partitionBy(
+        "feature").parquet(path)
+    return {c: {"n": sizes.get(i, 0), "path": f"{path}/feature={i}"} for i, c in enumerate(spec.categorical)}
+
+
+def _join_codes(df: DataFrame, c: str, codes: dict, unseen: str) -> tuple[DataFrame, Column]:
+    """``df`` joined to the code table of ``c``, and the code of each row as a double."""
+    if codes["n"]:
+        table = df.sparkSession.read.schema("value string, code int").parquet(codes["path"])
     else:
-        code = F.when(code.isNull(), F.raise_error(F.concat(F.lit(f"unseen category in {c}: "),
-                                                            category_text(c)))).otherwise(code)
-    return out.withColumn(alias, code.cast("double")).drop("_code", "_value")
+        table = df.sparkSession.createDataFrame([], "value string, code int")
+    value, name = f"_value_{len(df.columns)}", f"_code_{len(df.columns)}"
+    coded = df.join(table.toDF(value, name), category_text(c) == F.col(value), "left").drop(value)
+    code = F.col(name)
+    if unseen == "keep":
+        return coded, F.coalesce(code, F.lit(codes["n"])).cast("double")
+    fail = F.raise_error(F.concat(F.lit(f"unseen category in {c}: "), category_text(c)))
+    return coded, F.when(code.isNull(), fail).otherwise(code).cast("double")
 
 
 def prepared_columns(df: DataFrame, spec: RecipeSpec, fill: dict, codes: dict) -> tuple[DataFrame, dict]:
@@ -179,13 +174,7 @@ def prepared_columns(df: DataFrame, spec: RecipeSpec, fill: dict, codes: dict) -
         out[c] = v
     base = df
     for c in spec.categorical:
-        vocab = codes.get(c, [])
-        if len(vocab) > MAP_LITERAL_LIMIT:
-            alias = f"_code_{len(out)}"
-            base = _joined_codes(base, c, vocab, spec.unseen, alias)
-            out[c] = F.col(alias)
-        else:
-            out[c] = _code_expr(c, vocab, spec.unseen)
+        base, out[c] = _join_codes(base, c, codes[c], spec.unseen)
     return base, out
 
 

@@ -12,10 +12,10 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wearline.functions.expressions import finite_or_null, q
+from wearline.functions.expressions import finite_or_null, nan_to_null, q
 from wearline.session import ship_package
 
 
@@ -70,6 +70,38 @@ def profile_table(df: DataFrame) -> DataFrame:
                     F.col("_e.n_null").cast("long").alias("n_null")))
 
 
+def unseen_values(df: DataFrame, numeric: Sequence[str], categorical: Sequence[str], trained_on: Column,
+                  missing_category: str = "Unknown") -> DataFrame:
+    """Per feature: feature, n_rows, n_missing and n_unseen, compared with the rows in ``trained_on``.
+
+    A number is unseen outside the range of the training values (all are if there
+    are none), a category if no training row has it; a missing category counts as
+    ``missing_category``. NaN is a missing number. Categories are counted per value,
+    so their number does not matter.
+    """
+    trained = F.coalesce(trained_on, F.lit(False))
+    values = [nan_to_null(F.col(q(c)).cast("double")) for c in numeric]
+    seen = df.select(trained.alias("t"), *[v.alias(f"v{i}") for i, v in enumerate(values)]).filter("t").agg(
+        F.lit(None), *[f(f"v{i}").alias(f"{f.__name__}{i}") for i in range(len(values)) for f in (F.min, F.max)]).first()
+    outside = [v.isNotNull() if seen[f"min{i}"] is None else (v < seen[f"min{i}"]) | (v > seen[f"max{i}"])
+               for i, v in enumerate(values)]
+    counts = df.agg(F.count(F.lit(1)).alias("n"), *[F.count_if(v.isNull()).alias(f"m{i}") for i, v in enumerate(values)],
+                    *[F.count_if(o).alias(f"u{i}") for i, o in enumerate(outside)])
+    numbers = counts.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("feature"), F.col("n").alias("n_rows"), F.col(f"m{i}").alias("n_missing"),
+                 F.col(f"u{i}").alias("n_unseen")) for i, c in enumerate(numeric)])).alias("x")).select("x.*")
+    entries = F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(q(c)).cast("string").alias("value"))
+                                  for c in categorical])).alias("x")
+    per_value = (df.select(trained.alias("t"), entries).select("t", "x.*")
+                 .groupBy("feature", F.coalesce("value", F.lit(missing_category)).alias("value"))
+                 .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("value").isNull()).alias("n_missing"),
+                      F.bool_or("t").alias("seen")))
+    categories = per_value.groupBy("feature").agg(
+        F.sum("n").alias("n_rows"), F.sum("n_missing").alias("n_missing"),
+        F.sum(F.when(F.col("seen"), 0).otherwise(F.col("n"))).alias("n_unseen"))
+    return numbers.union(categories) if categorical else numbers
+
+
 def histogram(df: DataFrame, column: str, bins: int = 30) -> DataFrame:
     """Equal-width histogram over [min, max]: bin k covers [lower, upper), the last
     bin also holds max. Empty bins are listed with count 0; nulls are left out.

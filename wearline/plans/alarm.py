@@ -17,7 +17,7 @@ from wearline.operators import alarm as A
 from wearline.operators.episodes import DEFAULT_CHUNK_ROWS, next_episode, persistent_episodes, step_index
 from wearline.operators import profile
 from wearline.operators.labels import finalize_episode_rul, top_up_unlabeled
-from wearline.operators.ranking import range_rank
+from wearline.operators.ranking import key_positions, range_rank
 from wearline.session import checkpoint_root
 from wearline.sources.sinks import write_lines, write_table
 from wearline.sources.tables import ALARM_LOG, read_table
@@ -153,6 +153,33 @@ def alarm_episodes(spark: SparkSession, folder: str) -> DataFrame:
         "vehicle_id", "time_step", "raw_event", "degradation_event", "degradation_event_start")
 
 
+def episode_log(raw: DataFrame) -> DataFrame:
+    """One row per episode: vehicle, first and last step, readings, time span and its active alarms.
+
+    Within an episode the step less the reading's place among all episode readings of
+    its unit stays the same, so that difference names the episode.
+    """
+    chosen = A.select_alarm_columns(raw.columns)
+    rows = A.alarm_score(A.coerce_alarm_values(A.normalize_keys(raw), chosen), chosen)
+    active = F.array_compact(F.array(*[F.when(F.col(q(c)) > 0, F.lit(i)) for i, c in enumerate(chosen)]))
+    stepped = step_index(rows.select("record_id", "vehicle_id", "time", "raw_event", active.alias("active")))
+    events = persistent_episodes(stepped).filter("degradation_event")
+    placed = key_positions(events, "vehicle_id", [F.col("time_step")], "place")
+    episodes = placed.groupBy("vehicle_id", (F.col("time_step") - F.col("place")).alias("episode")).agg(
+        F.min("time_step").alias("start_step"), F.max("time_step").alias("end_step"),
+        F.count(F.lit(1)).alias("n_readings"), F.min("time").alias("start_time"), F.max("time").alias("end_time"),
+        *[F.bool_or(F.array_contains("active", i)).alias(f"active_{i}") for i in range(len(chosen))])
+    return episodes.select(
+        "vehicle_id", "start_step", "end_step", "n_readings", "start_time", "end_time",
+        F.array_compact(F.array(*[F.when(F.col(f"active_{i}"), F.lit(c)) for i, c in enumerate(chosen)]))
+        .alias("active_alarms"))
+
+
+def alarm_episode_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The degradation episodes of every unit, for maintenance reports; written."""
+    return write_table(episode_log(raw_alarms(spark, folder)), "alarm_episode_log")
+
+
 def next_episode_start(spark: SparkSession, folder: str) -> DataFrame:
     return episode_table(raw_alarms(spark, folder)).select(
         "vehicle_id", "time_step", "next_event_step", "next_event_time")

@@ -155,3 +155,13 @@ SELECT count(RUL) AS n, avg(RUL) AS mean, stddev_samp(RUL) AS std, min(RUL) AS m
        quantile_cont(RUL, 0.25) AS q25, quantile_cont(RUL, 0.5) AS q50, quantile_cont(RUL, 0.75) AS q75, max(RUL) AS max
 FROM ({ALARM_TOP_UP})
 """
+
+_ACTIVE = ", ".join(f"CASE WHEN max({c}) > 0 THEN '{c}' END" for c in ALARM_COLUMNS)
+ALARM_EPISODE_LOG = f"""
+WITH e AS (SELECT *, time_step - row_number() OVER (PARTITION BY vehicle_id ORDER BY time_step) AS episode
+           FROM ({ALARM_EPISODES_ALL}) WHERE degradation_event)
+SELECT vehicle_id, min(time_step) AS start_step, max(time_step) AS end_step, count(*) AS n_readings,
+       min(time) AS start_time, max(time) AS end_time,
+       list_filter([{_ACTIVE}], lambda x: x IS NOT NULL) AS active_alarms
+FROM e GROUP BY vehicle_id, episode
+"""

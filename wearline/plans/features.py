@@ -40,7 +40,7 @@ def fleet_recipe(kind: str, sensors: list[str], specs: list[str] = SPECS, unseen
                              unseen=unseen, scale="minmax", scale_rows="RUL = -1", dtype="double")
     if kind == "plain":
         return FE.RecipeSpec(numeric=sensors, categorical=specs, order=order, fill="mean",
-                             encode="sorted", scale="minmax")
+                             encode="sorted", unseen=unseen, scale="minmax")
     if kind == "eda":
         return FE.RecipeSpec(numeric=sensors, categorical=specs, order=order, nonfinite_to_missing=True,
                              fill=None, zero_after_fill=True, encode="first_seen",

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from wearline.functions.expressions import is_labeled, is_unlabeled, one_row
 from wearline.operators import metrics, profile, sampling
-from wearline.operators.joins import attach_outcomes, attach_specifications
-from wearline.operators.labels import censored_rul, fleet_labeled
+from wearline.operators.joins import attach_outcomes, attach_specifications, spec_columns
+from wearline.operators.labels import censored_rul, fleet_labeled, sensor_columns
 from wearline.sources.sinks import write_table
 from wearline.sources.tables import fleet_tables, read_table
 
@@ -147,6 +147,16 @@ def vehicle_life_summary(spark: SparkSession, folder: str) -> DataFrame:
         *[c for c in per.columns], F.coalesce(F.col("has_specs"), F.lit(False)).alias("has_specs"))
 
 
+def fleet_scoring_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Per feature: readouts that miss it, and readouts with a value no labeled row has.
+
+    Run it before scoring: many unseen values mean that the saved model guesses.
+    """
+    readouts, specs, _ = fleet_tables(spark, folder)
+    return profile.unseen_values(labeled(spark, folder), sensor_columns(readouts), spec_columns(specs),
+                                 is_labeled(F.col("RUL")))
+
+
 def fleet_coverage_report(spark: SparkSession, folder: str) -> DataFrame:
     """Data-quality counts for the fleet join."""
     readouts, specs, tte = fleet_tables(spark, folder)

@@ -207,3 +207,19 @@ ranked AS (
 SELECT readout_id, spec_rank, health FROM ranked, q
 WHERE r <= CASE WHEN health = 0 THEN q.qh ELSE q.qf END
 """
+
+_SENSORS = ["ctr_171", "ctr_666", "ctr_427", "hist_397_0", "hist_397_1", "hist_397_2", "hist_397_3", "hist_397_4",
+            "gauge_309", "gauge_837", "gauge_158", "gauge_835", "gauge_118"]
+_SENSOR_CHECK = """
+SELECT '{c}' AS feature, count(*) AS n_rows, count(*) FILTER (WHERE {c} IS NULL OR isnan({c})) AS n_missing,
+       count(*) FILTER (WHERE {c} IS NOT NULL AND NOT isnan({c}) AND NOT coalesce(
+         {c} BETWEEN (SELECT min({c}) FROM lab WHERE RUL >= 0 AND NOT isnan({c}))
+                 AND (SELECT max({c}) FROM lab WHERE RUL >= 0 AND NOT isnan({c})), false)) AS n_unseen
+FROM lab"""
+_SPEC_CHECK = """
+SELECT '{c}', count(*), count(*) FILTER (WHERE {c} IS NULL),
+       count(*) FILTER (WHERE coalesce({c}, 'Unknown') NOT IN
+         (SELECT coalesce({c}, 'Unknown') FROM lab WHERE RUL >= 0))
+FROM lab"""
+FLEET_SCORING_CHECK = f"WITH lab AS ({FLEET_LABELED_TABLE})" + " UNION ALL ".join(
+    [_SENSOR_CHECK.format(c=c) for c in _SENSORS] + [_SPEC_CHECK.format(c=f"Spec_{i}") for i in range(8)])

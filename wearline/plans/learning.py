@@ -9,7 +9,7 @@ networks and feature state are saved, so scoring can run as a separate job.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +23,7 @@ from wearline.models.training import TrainConfig, train
 from wearline.operators import features as FE
 from wearline.operators import metrics, sampling
 from wearline.operators.projection import project_pca as pca_scores
+from wearline.operators.ranking import range_rank
 from wearline.plans import alarm, cycle, fleet
 from wearline.plans import features as P
 from wearline.session import run_folder
@@ -30,6 +31,8 @@ from wearline.sources.cycle_text import CYCLE_FEATURES
 from wearline.sources.sinks import write_table
 
 SEED = 42
+# Fewer labeled readings than this are too few to train and test alarm models.
+MIN_ALARM_LABELS = 100
 
 
 @dataclass
@@ -82,6 +85,14 @@ class Domain:
     recipe: callable              # kind -> RecipeSpec
 
 
+@dataclass
+class Experiment:
+    """What an experiment leaves behind: test errors, and each encoder with the features it reads."""
+    comparison: DataFrame
+    encoders: dict
+    feats: dict
+
+
 def fleet_domain(spark: SparkSession, folder: str) -> Domain:
     lab = fleet.fleet_labeled_table(spark, folder)
     sensors = P.fleet_sensors(spark, folder)
@@ -114,6 +125,13 @@ def alarm_domain(spark: SparkSession, folder: str) -> Domain:
     return Domain("alarm", ["vehicle_id", "time_step"], table, recipe)
 
 
+def without_helpers(d: Domain) -> Domain:
+    """The alarm domain without the device and the columns that the labels were made from."""
+    table = d.labeled.drop("machine_id", *alarm.HELPERS)
+    spec = P.alarm_recipe(table.drop("label_state"))
+    return replace(d, name=f"{d.name}_no_helpers", labeled=table, recipe=lambda kind, unseen="keep": spec)
+
+
 def split_table(d: Domain, min_rows: int = 0) -> DataFrame:
     labeled = d.labeled.filter("RUL >= 0")
     split = sampling.assign_split(labeled, d.ids, seed=SEED, min_rows=min_rows).select(*d.ids, "split")
@@ -173,10 +191,21 @@ def start_at_mean(layers: list[N.Layer], feats: DataFrame) -> None:
 
 def fit_head(d: Domain, encoder: N.Model, feats: DataFrame, cfg: TrainConfig, presets: Presets,
              seed: int = SEED):
-    """A regression head on ``encoder`` (frozen when ``cfg.frozen`` names it), trained on train rows."""
+    """A regression head on ``encoder``, trained on train rows.
+
+    With a frozen encoder (``cfg.frozen``) the rows are encoded once and only the head is trained.
+    """
     model = N.with_head(encoder, seed=seed + 1, head_dropout=presets.head_dropout)
     start_at_mean(model.stacks["head"], feats)
-    return train(model, _rows(feats, "train"), _rows(feats, "validation"), cfg, d.ids, target="RUL")
+    if "enc" not in cfg.frozen:
+        return train(model, _rows(feats, "train"), _rows(feats, "validation"), cfg, d.ids, target="RUL")
+    latents = score_latent(feats.filter("split IN ('train', 'validation')"), encoder, [*d.ids, "RUL", "split"])
+    latents = latents.withColumnRenamed("latent", "features").checkpoint()
+    head = N.Model("mlp", {"n_in": int(encoder.config["latent"])}, {"net": model.stacks["head"]})
+    head, history = train(head, _rows(latents, "train"), _rows(latents, "validation"), replace(cfg, frozen=()),
+                          d.ids, target="RUL")
+    model.stacks["head"] = head.stacks["net"]
+    return model, history
 
 
 def fit_plain(d: Domain, feats: DataFrame, presets: Presets, seed: int = SEED):
@@ -194,90 +223,115 @@ def save(spark: SparkSession, model: N.Model, job: str) -> str:
     return save_model(spark, model, run_folder(spark, job))
 
 
-def run_experiment(spark: SparkSession, d: Domain, presets: Presets, min_rows: int = 0,
-                   latent_map: bool = False) -> DataFrame:
-    """Split, pretrain, fit heads, compare test MAE; every model and table is written."""
-    split = split_table(d, min_rows)
-    results = []
-    recipes = {"contrastive": "contrastive", "autoencoder": "ae", "variational": "vae", "plain": "plain"}
-    feats = {}
-    for kind, recipe in recipes.items():
-        if kind == "variational" and presets.variational is None:
-            continue
-        feats[kind] = feature_table(d, recipe, split)[0]
-    encoders = {}
-    # Contrastive encoder, fine-tuned (fleet, cycle) or under a frozen head (alarm).
-    enc, _ = pretrain(d, "contrastive", feats["contrastive"], presets)
-    save(spark, enc, f"{d.name}_contrastive_encoder")
-    encoders["contrastive"] = enc
-    head_cfg = presets.finetune_contrastive or presets.head
-    head, _ = fit_head(d, enc, feats["contrastive"], head_cfg, presets)
-    save(spark, head, f"{d.name}_contrastive_head")
-    results.append(metrics.test_mae(labeled_predictions(d, head, feats["contrastive"]), "contrastive"))
-    # Autoencoder with a frozen head.
-    enc, _ = pretrain(d, "autoencoder", feats["autoencoder"], presets)
-    save(spark, enc, f"{d.name}_autoencoder_encoder")
-    encoders["autoencoder"] = enc
-    head, _ = fit_head(d, enc, feats["autoencoder"], presets.head, presets)
-    save(spark, head, f"{d.name}_autoencoder_head")
-    results.append(metrics.test_mae(labeled_predictions(d, head, feats["autoencoder"]), "autoencoder"))
+def run_experiment(spark: SparkSession, d: Domain, presets: Presets, split: DataFrame) -> Experiment:
+    """Pretrain encoders, fit heads and compare test MAE; every model and table is written.
+
+    An encoder whose head was trained together with it ends up with the tuned weights.
+    """
+    plans = [("contrastive", "contrastive", presets.finetune_contrastive or presets.head),
+             ("autoencoder", "ae", presets.head)]
     if presets.variational is not None:
-        enc, _ = pretrain(d, "variational", feats["variational"], presets)
-        save(spark, enc, f"{d.name}_variational_encoder")
-        encoders["variational"] = enc
-        head, _ = fit_head(d, enc, feats["variational"], presets.finetune_variational, presets)
-        save(spark, head, f"{d.name}_variational_head")
-        results.append(metrics.test_mae(labeled_predictions(d, head, feats["variational"]), "variational"))
+        plans.append(("variational", "vae", presets.finetune_variational))
     if presets.noisy is not None:
-        enc, _ = pretrain(d, "noisy_autoencoder", feats["autoencoder"], presets)
-        save(spark, enc, f"{d.name}_noisy_autoencoder_encoder")
-        head, _ = fit_head(d, enc, feats["autoencoder"], presets.head, presets)
-        save(spark, head, f"{d.name}_noisy_autoencoder_head")
-        results.append(metrics.test_mae(labeled_predictions(d, head, feats["autoencoder"]),
-                                        "noisy_autoencoder"))
-    mlp, _ = fit_plain(d, feats["plain"], presets)
+        plans.append(("noisy_autoencoder", "ae", presets.head))
+    by_recipe, feats, encoders, results = {}, {}, {}, []
+    for kind, recipe, head_cfg in plans:
+        # The alarm models share one recipe, so their features are made once.
+        key = "all" if presets is ALARM_PRESETS else recipe
+        if key not in by_recipe:
+            by_recipe[key] = feature_table(d, recipe, split)[0]
+        feats[kind] = by_recipe[key]
+        encoder, _ = pretrain(d, kind, feats[kind], presets)
+        head, _ = fit_head(d, encoder, feats[kind], head_cfg, presets)
+        encoders[kind] = N.take_weights(encoder, head)
+        save(spark, encoders[kind], f"{d.name}_{kind}_encoder")
+        save(spark, head, f"{d.name}_{kind}_head")
+        results.append(metrics.test_mae(labeled_predictions(d, head, feats[kind]), kind))
+    plain = by_recipe["all"] if "all" in by_recipe else feature_table(d, "plain", split)[0]
+    mlp, _ = fit_plain(d, plain, presets)
     save(spark, mlp, f"{d.name}_plain_mlp")
-    results.append(metrics.test_mae(labeled_predictions(d, mlp, feats["plain"]), "plain_mlp"))
-    labeled = d.labeled.filter("RUL >= 0").join(split, d.ids)
-    results.append(metrics.mean_predictor_row(labeled))
-    table = write_table(metrics.compare_models(results), f"{d.name}_comparison")
-    if latent_map:
-        write_table(latent_map_table(encoders, feats), f"{d.name}_latent_map")
-    return table
+    results.append(metrics.test_mae(labeled_predictions(d, mlp, plain), "plain_mlp"))
+    results.append(metrics.mean_predictor_row(d.labeled.filter("RUL >= 0").join(split, d.ids)))
+    return Experiment(write_table(metrics.compare_models(results), f"{d.name}_comparison"), encoders, feats)
 
 
-def latent_map_table(encoders: dict, feats: dict) -> DataFrame:
-    """Per encoder: 2-D principal components of latents on a balanced labeled/unlabeled sample.
+def latent_map(encoders: dict, feats: dict, keep: list) -> DataFrame:
+    """Per encoder: the first two principal components of the latent of every row of its features.
 
-    Each encoder gets the features it was trained on (``feats``, by encoder).
+    ``feats`` holds the features that each encoder was trained on; ``is_labeled`` is 1 for labeled rows.
     """
     maps = []
-    for name, enc in encoders.items():
-        sample = sampling.balanced_sample(feats[name], "line_id", seed=SEED)
-        lat = score_latent(sample, enc, ["line_id", "is_labeled"], sample=(name == "variational"), seed=SEED)
-        pcs = pca_scores(lat, "latent", ["line_id", "is_labeled"])
-        maps.append(pcs.select(F.lit(name).alias("encoder"), F.col("line_id").alias("row_id"),
-                               "is_labeled", "pc1", "pc2"))
-    out = maps[0]
-    for m in maps[1:]:
-        out = out.unionByName(m)
-    return out
+    for name, encoder in encoders.items():
+        rows = feats[name].withColumn("is_labeled", (F.col("RUL") >= 0).cast("int"))
+        latents = score_latent(rows, encoder, [*keep, "is_labeled"], sample=(name == "variational"), seed=SEED)
+        maps.append(pca_scores(latents, "latent", [*keep, "is_labeled"]).select(
+            F.lit(name).alias("encoder"), *keep, "is_labeled", "pc1", "pc2"))
+    return metrics.compare_models(maps)
+
+
+def cycle_map(encoders: dict, feats: dict) -> DataFrame:
+    """The latent map of a balanced sample of labeled and unlabeled cycle readings."""
+    sampled = {name: sampling.balanced_sample(feats[name], "line_id", seed=SEED).drop("is_labeled") for name in encoders}
+    return latent_map(encoders, sampled, ["line_id"]).withColumnRenamed("line_id", "row_id")
+
+
+def fleet_experiment(spark: SparkSession, folder: str) -> Experiment:
+    d = fleet_domain(spark, folder)
+    return run_experiment(spark, d, FLEET_PRESETS, split_table(d))
+
+
+def alarm_experiment(spark: SparkSession, folder: str) -> Experiment:
+    d = alarm_domain(spark, folder)
+    return run_experiment(spark, d, ALARM_PRESETS, split_table(d, min_rows=MIN_ALARM_LABELS))
 
 
 def fleet_study(spark: SparkSession, folder: str) -> DataFrame:
     """The fleet experiment: five predictors' test MAE."""
-    return run_experiment(spark, fleet_domain(spark, folder), FLEET_PRESETS)
+    return fleet_experiment(spark, folder).comparison
 
 
 def cycle_study(spark: SparkSession, folder: str) -> DataFrame:
     """The run-to-failure experiment, with the readings and the latent map written alongside."""
     write_table(cycle.readings(spark, folder), "cycle_readings")
-    return run_experiment(spark, cycle_domain(spark, folder), FLEET_PRESETS, latent_map=True)
+    d = cycle_domain(spark, folder)
+    done = run_experiment(spark, d, FLEET_PRESETS, split_table(d))
+    write_table(cycle_map(done.encoders, done.feats), "cycle_latent_map")
+    return done.comparison
 
 
 def alarm_study(spark: SparkSession, folder: str) -> DataFrame:
     """The alarm experiment; fails below 100 labeled rows."""
-    return run_experiment(spark, alarm_domain(spark, folder), ALARM_PRESETS, min_rows=100)
+    return alarm_experiment(spark, folder).comparison
+
+
+def model_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Test errors of all three experiments, each beside its own mean predictor's; written."""
+    studies = {"fleet": fleet_study, "cycle": cycle_study, "alarm": alarm_study}
+    return write_table(metrics.compare_experiments({name: run(spark, folder) for name, run in studies.items()}),
+                       "model_comparison")
+
+
+def alarm_leak_study(spark: SparkSession, folder: str) -> DataFrame:
+    """The alarm experiment with and without the columns that tell the label, on one split; written."""
+    d = alarm_domain(spark, folder)
+    split = split_table(d, min_rows=MIN_ALARM_LABELS)
+    sets = {"with_helpers": d, "without_helpers": without_helpers(d)}
+    return write_table(metrics.compare_models([
+        run_experiment(spark, domain, ALARM_PRESETS, split).comparison.select(
+            F.lit(name).alias("feature_set"), "model", "test_mae", "n_test") for name, domain in sets.items()]),
+        "alarm_leak_study")
+
+
+def fleet_latent_map(spark: SparkSession, folder: str) -> DataFrame:
+    """Where the fleet encoders place labeled and unlabeled readouts, in two dimensions; written."""
+    done = fleet_experiment(spark, folder)
+    return write_table(latent_map(done.encoders, done.feats, ["readout_id", "spec_rank"]), "fleet_latent_map")
+
+
+def alarm_latent_map(spark: SparkSession, folder: str) -> DataFrame:
+    """Where the alarm encoders place labeled and unlabeled readings, in two dimensions; written."""
+    done = alarm_experiment(spark, folder)
+    return write_table(latent_map(done.encoders, done.feats, ["vehicle_id", "time_step"]), "alarm_latent_map")
 
 
 def cycle_latent_map(spark: SparkSession, folder: str) -> DataFrame:
@@ -288,7 +342,7 @@ def cycle_latent_map(spark: SparkSession, folder: str) -> DataFrame:
     for kind, recipe in (("autoencoder", "ae"), ("variational", "vae"), ("contrastive", "contrastive")):
         feats[kind] = feature_table(d, recipe, split)[0]
         encoders[kind] = pretrain(d, kind, feats[kind], FLEET_PRESETS)[0]
-    return write_table(latent_map_table(encoders, feats), "cycle_latent_map")
+    return write_table(cycle_map(encoders, feats), "cycle_latent_map")
 
 
 # Single stages on the fleet tables.
@@ -331,7 +385,7 @@ def fit_contrastive(spark: SparkSession, folder: str) -> DataFrame:
 
 def fit_noisy_autoencoder(spark: SparkSession, folder: str) -> DataFrame:
     d = alarm_domain(spark, folder)
-    split = split_table(d, min_rows=100)
+    split = split_table(d, min_rows=MIN_ALARM_LABELS)
     feats, _ = feature_table(d, "ae", split)
     enc, hist = pretrain(d, "noisy_autoencoder", feats, ALARM_PRESETS)
     save(spark, enc, "alarm_noisy_autoencoder_encoder")
@@ -433,27 +487,77 @@ def score_fleet_rul(spark: SparkSession, folder: str, unseen: str = "keep") -> D
     rows the state was fitted on; by default they get the reserved code one past the saved
     vocabulary so every readout is scored. ``unseen="error"`` fails the job on them instead.
     """
+    state_path, model_path = fit_scorer(spark, folder)
+    return score_saved(spark, folder, state_path, model_path, unseen=unseen)
+
+
+def fit_scorer(spark: SparkSession, folder: str) -> tuple[str, str]:
+    """Train the plain network; where its feature state and its weights are saved."""
     d, feats, fitted = _fleet_feats(spark, folder, "plain")
     model, _ = fit_plain(d, feats, FLEET_PRESETS)
     model_path = save(spark, model, "fleet_plain_mlp")
-    state_path = FE.save_fitted(spark, fitted, run_folder(spark, "fleet_plain_features"))
-    return score_saved(spark, folder, state_path, model_path, unseen=unseen)
+    return FE.save_fitted(spark, fitted, run_folder(spark, "fleet_plain_features")), model_path
 
 
-def score_saved(spark: SparkSession, folder: str, state_path: str, model_path: str,
-                unseen: str = "error") -> DataFrame:
-    """Apply saved feature state and a saved network to the current fleet readouts; written.
+def score_rows(rows: DataFrame, state_path: str, model_path: str, keep: list, unseen: str = "error") -> DataFrame:
+    """``keep`` columns and the ``prediction`` of a saved network for rows of the fleet labeled table.
 
     Nothing is refitted. A category value outside the saved codes fails the job, or with
     ``unseen="keep"`` takes the reserved code one past the saved vocabulary.
     """
-    fitted = FE.load_fitted(spark, state_path)
+    fitted = FE.load_fitted(rows.sparkSession, state_path)
     fitted.spec = {**fitted.spec, "unseen": unseen}
-    model = load_model(spark, model_path)
-    lab = fleet.labeled(spark, folder)
-    feats = FE.apply_features(lab, fitted, ["readout_id", "spec_rank", "label_state"])
-    out = score_rul(feats, model, ["readout_id", "spec_rank", "label_state"])
-    return write_table(out, "fleet_rul_scores")
+    return score_rul(FE.apply_features(rows, fitted, keep), load_model(rows.sparkSession, model_path), keep)
+
+
+def score_saved(spark: SparkSession, folder: str, state_path: str, model_path: str,
+                unseen: str = "error") -> DataFrame:
+    """Predictions of a saved network for all current fleet readouts; written."""
+    keep = ["readout_id", "spec_rank", "label_state"]
+    return write_table(score_rows(fleet.labeled(spark, folder), state_path, model_path, keep, unseen),
+                       "fleet_rul_scores")
+
+
+def newest_readouts(labeled: DataFrame) -> DataFrame:
+    """The newest readout of each vehicle not yet repaired: largest time step, then largest id."""
+    waiting = labeled.filter("spec_rank = 1 AND NOT (in_study_repair <=> 1)")
+    row = F.max_by(F.struct("*"), F.struct("time_step", "readout_id"))
+    return waiting.groupBy(F.col("vehicle_id").alias("_vehicle")).agg(row.alias("row")).select("row.*")
+
+
+def maintenance_list(labeled: DataFrame, state_path: str, model_path: str) -> DataFrame:
+    """Vehicles not yet repaired by the remaining life that a saved network predicts for their newest readout."""
+    scored = score_rows(newest_readouts(labeled), state_path, model_path, ["vehicle_id", "readout_id", "time_step"],
+                        unseen="keep")
+    order = [F.col("prediction").asc(), F.col("vehicle_id").asc()]
+    return range_rank(scored, order, "position").select("position", "vehicle_id", "readout_id", "time_step", "prediction")
+
+
+def fleet_maintenance_list(spark: SparkSession, folder: str) -> DataFrame:
+    """Which vehicles the workshop should expect next; written."""
+    return write_table(maintenance_list(fleet.labeled(spark, folder), *fit_scorer(spark, folder)),
+                       "fleet_maintenance_list")
+
+
+def fleet_unseen_vehicle_error(spark: SparkSession, folder: str) -> DataFrame:
+    """Per test vehicle, the error of a network that never saw it beside the train mean's.
+
+    Vehicles are split as a whole, and fills, codes and bounds come from train rows only.
+    """
+    d = fleet_domain(spark, folder)
+    labeled = d.labeled.filter("RUL >= 0")
+    rows = sampling.assign_split_by_asset(labeled, "vehicle_id", seed=SEED)
+    train_rows = rows.filter("split = 'train'")
+    if train_rows.isEmpty():
+        raise ValueError("no labeled vehicle is left to train on")
+    keep = [*d.ids, "vehicle_id", "RUL", "split"]
+    feats = FE.apply_features(rows, FE.fit_features(train_rows, d.recipe("plain")), keep).checkpoint()
+    model, _ = fit_plain(d, feats, FLEET_PRESETS)
+    save(spark, model, "fleet_unseen_vehicle_mlp")
+    mean = _rows(feats, "train").agg(F.avg("RUL")).first()[0]
+    return score_rul(_rows(feats, "test"), model, keep).groupBy("vehicle_id").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.avg(F.abs(F.col("prediction") - F.col("RUL"))).alias("mae"),
+        F.avg(F.abs(F.lit(mean) - F.col("RUL"))).alias("mean_predictor_mae"))
 
 
 def project_pca(spark: SparkSession, folder: str) -> DataFrame:
