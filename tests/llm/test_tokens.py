@@ -27,7 +27,8 @@ def library(ranks):
 
 
 TEXTS = [t or "" for _, t, *_ in documents()] + [
-    "a" * 999, "don't  stop\n\n\n now ", "12 34  5\t6", " \n \n", "x 　 y", "it's'll've" * 50, "<|endoftext|> x"]
+    "a" * 999, "don't  stop\n\n\n now ", "12 34  5\t6", " \n \n", "x 　 y", "it's'll've" * 50, "<|endoftext|> x",
+    "今日は晴れ。明日は雨、「多分」！" * 40, "3.14,15;x's.'ll(a)b?" * 40]
 
 
 @pytest.mark.parametrize("leaf", [2, 7, 64, 1000])

@@ -25,6 +25,8 @@ PIECE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 LEAF_CHARS = 1 << 15
 FIRST_WINDOW = 64
+# Characters that always start a new piece after a letter or digit.
+BREAKS = frozenset(" \n.,;:!?()、。，；：！？「」")
 
 
 class ByteBpe:
@@ -65,10 +67,11 @@ class ByteBpe:
 def _is_break(text: str, at: int) -> bool:
     """Whether a piece ends before ``at`` in every context.
 
-    The pattern takes a blank only as the first character of a piece or within
-    a run of white space, so none continues from a letter or digit into one.
+    A piece that holds a letter or digit holds nothing else after it, so it ends
+    before white space and before punctuation. The latter matters for scripts
+    that put no blanks between words.
     """
-    return text[at] in " \n" and text[at - 1].isalnum()
+    return text[at] in BREAKS and text[at - 1].isalnum()
 
 
 def _last_break(text: str, start: int, cut: int) -> int:
