@@ -51,6 +51,26 @@ def test_late_reading_moves_start_and_restart_keeps_result(spark):
     assert _starts(read_episode_starts(spark, sink)) == [("None", 12), ("a", 10)]
 
 
+def test_busy_device_spreads_over_stretches(spark):
+    """Starts whose run of alarms crosses stretches of six hours, moved by a reading 72 hours late."""
+    root = tempfile.mkdtemp(prefix="episode-stream-")
+    arrivals, sink, ckpt = (os.path.join(root, p) for p in ("arrivals", "sink", "checkpoint"))
+    # Made-up log: device a reads every hour, with alarms from 4 to 9 and from 20 to 28; b reads rarely, always with one.
+    busy = [_row(h, "a", h, h, float(4 <= h <= 9 or 20 <= h <= 28)) for h in range(78)]
+    rare = [_row(100 + k, "b", h, h, 1.0) for k, h in enumerate((1, 20, 50, 77))]
+    _deliver(spark, arrivals, busy + rare)
+    start_episode_starts(spark, arrivals, sink, ckpt).awaitTermination()
+    assert _starts(read_episode_starts(spark, sink)) == [("a", 6), ("a", 22), ("b", 102)]
+    stretches = {(r["vehicle_id"], r["stretch_us"]) for r in spark.read.parquet(sink).collect()}
+    assert sum(device == "a" for device, _ in stretches) == 13
+    # Quiet readings between 5 and 6 (exactly 72 hours behind the newest) and between 21 and 22; a copy changes nothing.
+    _deliver(spark, arrivals, [_row(200, "a", 5, 77, 0.0), _row(201, "a", 21.5, 77, 0.0), _row(30, "a", 30, 30, 0.0)])
+    start_episode_starts(spark, arrivals, sink, ckpt).awaitTermination()
+    got = read_episode_starts(spark, sink)
+    assert _starts(got) == [("a", 8), ("a", 24), ("b", 102)]
+    assert _starts(got) == _starts(batch_episode_starts(spark.read.parquet(arrivals)))
+
+
 def test_fleet_label_stream_equals_batch_across_restart(spark, small_dir):
     from pyspark.sql import functions as F
 

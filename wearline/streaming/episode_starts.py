@@ -2,25 +2,24 @@
 
 A reading is part of an episode when it and the two readings before it on the
 same device (by event time, then record id) all carry an active alarm; a start
-is an episode reading whose predecessor is not one. Readings may arrive late,
-up to a lateness bound (72 hours by default), and a late reading can create,
-retract or move a start.
-
-Plan: the alarm score is computed per row with built-in expressions, rows
-without an event time are left out, and the event-time watermark bounds the
-lateness. Per device, ``applyInPandasWithState`` keeps only the readings a late
-arrival could still reach (event time at or after the watermark), the alarm
-flags of the last two settled readings and whether the last settled reading
-was in an episode. Each micro-batch merges the new readings, recomputes the
-flags over that zone with numpy, and appends the difference to the starts it
-had emitted as a changelog (+1 adds a start, -1 retracts one). Readings that
-fall behind the watermark are settled and leave the state, so state per device
-is bounded by the lateness window, not by the device's history. Re-delivered
-record ids are dropped: within a batch the first arrival wins, and a copy
-arriving later finds the id in the zone or is behind the watermark.
-
-The Parquet file sink with its checkpoint makes the changelog exactly-once
-across restarts; ``read_episode_starts`` folds it into the current starts.
+is an episode reading whose predecessor is not one. So a reading starts an
+episode exactly when it and the two before it are active and the third before it
+is not. Readings may arrive late, up to a lateness bound (72 hours by default),
+and a late reading can create, retract or move a start.
+
+Plan: the alarm score is computed per row with built-in expressions, rows without
+an event time are left out, and the event-time watermark bounds the lateness.
+State is kept per device and stretch of time (six hours by default), so a device
+with very many readings is spread over several tasks, and a stretch is forgotten
+once the watermark has passed it. Whenever a stretch changes, the stream appends
+a new version of it: the starts that its own readings prove, and the readings at
+its two edges. ``read_episode_starts`` takes the newest version of each stretch
+and decides the first readings of a stretch by the last ones before it, which
+needs a few rows per stretch however many readings it had. Re-delivered readings
+are equal and count once.
+
+The Parquet file sink with its checkpoint makes the versions exactly-once across
+restarts.
 """
 
 from __future__ import annotations
@@ -39,10 +38,12 @@ from wearline.operators.episodes import persistent_episodes, step_index
 from wearline.session import ship_package
 
 RUN = 3
-CHANGES = "vehicle_id string, start_us long, record_id long, op int"
-STATE = ("ctx_raw2 boolean, ctx_raw1 boolean, ctx_event boolean, "
-         "times array<long>, ids array<long>, raws array<boolean>, "
-         "emitted_ids array<long>, emitted_times array<long>")
+STRETCH_HOURS = 6
+HOUR_US = 3_600_000_000
+STATE = "version int, times array<long>, ids array<long>, active array<boolean>"
+# Per stretch: the readings that matter. ``place`` is first, last (edges) or inner.
+VERSIONS = ("vehicle_id string, stretch_us long, version int, times array<long>, ids array<long>, "
+            "active array<boolean>, starts array<boolean>, places array<string>")
 
 
 def scored_readings(raw: DataFrame) -> DataFrame:
@@ -58,90 +59,85 @@ def scored_readings(raw: DataFrame) -> DataFrame:
                     received.alias("received_us"), "raw_event"))
 
 
-def _flags(ctx_raw2: bool, ctx_raw1: bool, ctx_event: bool, raws: np.ndarray):
-    """Episode and start flags of an ordered run of readings after the settled context."""
-    r = np.concatenate([[ctx_raw2, ctx_raw1], raws]).astype(bool)
-    event = r[2:] & r[1:-1] & r[:-2]
-    prev = np.concatenate([[ctx_event], event[:-1]]).astype(bool)
-    return r, event, event & ~prev
-
-
-def _update_device(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    device = key[0]
-    wm_us = state.getCurrentWatermarkMs() * 1000
-    if state.exists:
-        ctx_raw2, ctx_raw1, ctx_event, times, ids, raws, em_ids, em_times = state.get
-    else:
-        ctx_raw2 = ctx_raw1 = ctx_event = False
-        times, ids, raws, em_ids, em_times = [], [], [], [], []
-    zone = pd.DataFrame({"time_us": np.asarray(times, dtype="int64"), "record_id": np.asarray(ids, dtype="int64"),
-                         "raw_event": np.asarray(raws, dtype=bool)})
-    if not state.hasTimedOut:
-        new = pd.concat(list(batches), ignore_index=True)
-        new = new[new["time_us"] >= wm_us]
-        new = new.sort_values(["received_us", "record_id"], kind="stable", na_position="last")
-        new = new.drop_duplicates("record_id", keep="first")
-        new = new[~new["record_id"].isin(zone["record_id"])]
-        zone = pd.concat([zone, new[["time_us", "record_id", "raw_event"]].astype(zone.dtypes.to_dict())],
-                         ignore_index=True)
-    zone = zone.sort_values(["time_us", "record_id"], kind="stable", ignore_index=True)
-
-    r, event, start = _flags(ctx_raw2, ctx_raw1, ctx_event, zone["raw_event"].to_numpy())
-    now = dict(zip(zone["record_id"].to_numpy()[start].tolist(), zone["time_us"].to_numpy()[start].tolist()))
-    before = dict(zip(em_ids, em_times))
-    added = [(t, i, 1) for i, t in now.items() if i not in before]
-    dropped = [(t, i, -1) for i, t in before.items() if i not in now]
-
-    settled = int((zone["time_us"] < wm_us).sum())
-    if settled:
-        ctx_raw2, ctx_raw1, ctx_event = bool(r[settled]), bool(r[settled + 1]), bool(event[settled - 1])
-        gone = set(zone["record_id"].to_numpy()[:settled].tolist())
-        now = {i: t for i, t in now.items() if i not in gone}
-        zone = zone.iloc[settled:]
-    state.update((ctx_raw2, ctx_raw1, ctx_event, zone["time_us"].tolist(), zone["record_id"].tolist(),
-                  zone["raw_event"].tolist(), list(now.keys()), list(now.values())))
-    if len(zone):
-        state.setTimeoutTimestamp(int(zone["time_us"].max()) // 1000 + 1)
-    changes = added + dropped
-    if changes:
-        yield pd.DataFrame({"vehicle_id": device, "start_us": [c[0] for c in changes],
-                            "record_id": [c[1] for c in changes], "op": [c[2] for c in changes]})
-
-
-def start_changes(readings: DataFrame, lateness: str = "72 hours") -> DataFrame:
-    """The changelog of episode starts for a streaming DataFrame of ``scored_readings``.
+def proven_starts(active: np.ndarray) -> np.ndarray:
+    """Whether each of an ordered run of readings starts an episode, as far as the run itself tells."""
+    starts = np.zeros(len(active), dtype=bool)
+    starts[RUN:] = ~active[:-RUN]
+    for back in range(RUN):
+        starts[RUN:] &= active[RUN - back:len(active) - back]
+    return starts
+
+
+def _update_stretch(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    if state.hasTimedOut:
+        state.remove()
+        return
+    device, stretch_us, end_ms = key
+    version, *held = state.get if state.exists else (0, [], [], [])
+    known = dict(zip(held[1], zip(held[0], held[2])))
+    n_known = len(known)
+    for new in batches:
+        for i, t, active in zip(new["record_id"].tolist(), new["time_us"].tolist(), new["raw_event"].tolist()):
+            known.setdefault(i, (t, active))
+    state.setTimeoutTimestamp(int(end_ms))  # each call starts without one
+    if len(known) == n_known:
+        return
+    readings = sorted((t, i, active) for i, (t, active) in known.items())
+    times, ids, active = map(list, zip(*readings))
+    state.update((version + 1, times, ids, active))
+
+    starts, at = proven_starts(np.array(active, dtype=bool)), np.arange(len(ids))
+    places = np.where(at < RUN, "first", np.where(at >= len(ids) - RUN, "last", "inner"))
+    kept = np.flatnonzero((places != "inner") | starts).tolist()
+    yield pd.DataFrame({"vehicle_id": [device], "stretch_us": [stretch_us], "version": [version + 1],
+                        "times": [[times[k] for k in kept]], "ids": [[ids[k] for k in kept]],
+                        "active": [[active[k] for k in kept]], "starts": [starts[kept].tolist()],
+                        "places": [places[kept].tolist()]})
+
+
+def stretch_versions(readings: DataFrame, lateness: str = "72 hours", stretch_hours: int = STRETCH_HOURS) -> DataFrame:
+    """A new version of every stretch that changed, for a streaming DataFrame of ``scored_readings``.
 
     Spark drops rows at the watermark itself, so it trails by a second more than
-    ``lateness``: a reading exactly that late still counts.
+    ``lateness``: a reading exactly that late still counts. Choose shorter stretches
+    for devices with more readings than a task should hold.
     """
     ship_package(readings.sparkSession)
+    width = stretch_hours * HOUR_US
+    stretch = F.col("time_us") - F.pmod("time_us", F.lit(width))
     return (readings.withWatermark("time", f"{lateness} 1 second")
-            .groupBy("vehicle_id")
-            .applyInPandasWithState(_update_device, CHANGES, STATE, "append",
-                                    GroupStateTimeout.EventTimeTimeout))
+            .withColumns({"stretch_us": stretch, "end_ms": ((stretch + width) / 1000).cast("long")})
+            .groupBy("vehicle_id", "stretch_us", "end_ms")
+            .applyInPandasWithState(_update_stretch, VERSIONS, STATE, "append", GroupStateTimeout.EventTimeTimeout))
 
 
 def start_episode_starts(spark: SparkSession, arrivals_path: str, sink_path: str, checkpoint_path: str,
                          lateness: str = "72 hours", files_per_trigger: int | None = None,
-                         available_now: bool = True) -> StreamingQuery:
+                         available_now: bool = True, stretch_hours: int = STRETCH_HOURS) -> StreamingQuery:
     """Start detecting episode starts in the alarm files under ``arrivals_path``."""
     schema = spark.read.parquet(arrivals_path).schema
     reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    changes = start_changes(scored_readings(reader.parquet(arrivals_path)), lateness)
-    writer = (changes.writeStream.format("parquet").outputMode("append")
+    versions = stretch_versions(scored_readings(reader.parquet(arrivals_path)), lateness, stretch_hours)
+    writer = (versions.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint_path).option("path", sink_path))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def read_episode_starts(spark: SparkSession, sink_path: str) -> DataFrame:
-    """Fold the committed changelog into the current starts: one row per start."""
-    changes = spark.read.schema(CHANGES).parquet(sink_path)
-    return (changes.groupBy("vehicle_id", "record_id", "start_us").agg(F.sum("op").alias("n"))
-            .filter(F.col("n") > 0)
-            .select("vehicle_id", F.timestamp_micros("start_us").alias("start_time"), "record_id"))
+    """The current starts, one row each, from the newest version of every stretch."""
+    newest = (spark.read.schema(VERSIONS).parquet(sink_path).groupBy("vehicle_id", "stretch_us")
+              .agg(F.max_by(F.arrays_zip("times", "ids", "active", "starts", "places"), "version").alias("kept")))
+    kept = newest.select("vehicle_id", F.inline("kept"))
+    in_order = Window.partitionBy("vehicle_id").orderBy("times", "ids")
+    opened = ~F.lag("active", RUN, False).over(in_order) & F.col("active")
+    for back in range(1, RUN):
+        opened &= F.lag("active", back, False).over(in_order)
+    edges = kept.filter("places != 'inner'").withColumn("opened", opened).filter("places = 'first' AND opened")
+    columns = ["vehicle_id", F.timestamp_micros("times").alias("start_time"), F.col("ids").alias("record_id")]
+    return kept.filter("starts").select(*columns).union(edges.select(*columns))
 
 
 def batch_episode_starts(raw: DataFrame) -> DataFrame:
