@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wearline.llm.tables import SPACE_CLASS, broadcast_if_small, checkpointed, unused_name
+from wearline.llm.tables import SPACE_CLASS, broadcast_if_small, checkpointed, quoted, unused_name
 
 MAX_COPIES = 3
 WEIGHTS = (5.0, 2.0, 1.0)
@@ -106,10 +106,10 @@ def mix_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     cuts = checkpointed(per_source(targets, _last_bins(_draw(per_source(sized, targets), max_copies))))
 
     row = unused_name(docs, "_row")
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias(row), own.alias("own"))
+    rows = docs.select(F.struct(*map(quoted, docs.columns)).alias(row), own.alias("own"))
     drawn = _draw(per_source(rows.select(row, "own.*"), cuts), max_copies)
     copies = F.col("certain") + F.when(F.col("bin") <= F.col("last_bin"), 1).otherwise(0)
     added = {"size": F.col("size"), "source_size": F.col("source_size"), "target": F.col("target"),
              "copies": copies.cast("int")}
-    kept = [F.col(f"{row}.`{c}`") for c in docs.columns if c.lower() not in added]
+    kept = [F.col(f"{row}.{quoted(c)}") for c in docs.columns if c.lower() not in added]
     return drawn.select(*kept, *[c.alias(name) for name, c in added.items()])

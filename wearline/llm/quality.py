@@ -10,7 +10,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wearline.llm.tables import SPACE_CLASS, unused_name, words_of
+from wearline.llm.tables import SPACE_CLASS, quoted, unused_name, words_of
 
 WINDOW_WORDS = 8
 
@@ -139,5 +139,5 @@ def score_quality(docs: DataFrame, text_col: str = "text", rules: Sequence[Rule]
 def keep_good_documents(docs: DataFrame, text_col: str = "text", rules: Sequence[Rule] = STYLE_RULES) -> DataFrame:
     """The rows of ``docs`` that break no rule, with their columns unchanged."""
     row = unused_name(docs, "_row")
-    whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias(row), F.col(text_col).alias("text"))
+    whole = docs.select(F.struct(*map(quoted, docs.columns)).alias(row), F.col(text_col).alias("text"))
     return score_quality(whole, "text", rules).where("kept").select(f"{row}.*")

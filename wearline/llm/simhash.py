@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wearline.llm.components import connected_components
-from wearline.llm.tables import checkpointed
+from wearline.llm.tables import checkpointed, unused_name
 from wearline.session import ship_package
 
 BITS = 64
@@ -222,6 +222,6 @@ def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     Rows that repeat that id stay together; a group without any id stays whole.
     """
     groups = near_duplicate_groups(docs, id_col, text_col, shingle_words, max_distance)
-    row_id = F.col(id_col)
-    stays = groups.where(row_id.eqNullSafe(F.col("component_id"))).select(row_id.alias("_stays")).distinct()
-    return docs.join(stays, row_id.eqNullSafe(F.col("_stays")), "left_semi")
+    row_id, name = F.col(id_col), unused_name(docs, "_stays")
+    stays = groups.where(row_id.eqNullSafe(F.col("component_id"))).select(row_id.alias(name)).distinct()
+    return docs.join(stays, row_id.eqNullSafe(F.col(name)), "left_semi")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,23 @@ def unused_name(df: DataFrame, base: str) -> str:
     return base
 
 
+def quoted(name: str) -> str:
+    """``name`` as a column reference, whatever characters it holds."""
+    return f"`{name.replace('`', '``')}`"
+
+
+def with_others_set_aside(docs: DataFrame, used: Sequence[str], change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``change`` applied to the columns ``used`` of ``docs``; all others come back as they were.
+
+    The others travel in one struct, so their names cannot clash with columns
+    that ``change`` adds, which are left out of the result.
+    """
+    rest = [quoted(c) for c in docs.columns if c not in used]
+    others = [F.struct(*rest).alias("_others")] if rest else []
+    return change(docs.select(*used, *others)).select(
+        *[F.col(c if c in used else f"_others.{quoted(c)}") for c in docs.columns])
+
+
 def words_of(text: Column) -> Column:
     """The words of a text, in order; an empty array for null."""
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), f"[{SPACE_CLASS}]+"), "")
