@@ -16,7 +16,7 @@ from wearline.llm.mixing import mix_documents
 from wearline.llm.quality import keep_good_documents
 from wearline.llm.queries import BYTE_RANKS, tokenizer_file
 from wearline.llm.simhash import keep_one_per_group
-from wearline.llm.tables import read_corpus_table
+from wearline.llm.tables import read_corpus_table, with_others_set_aside
 from wearline.session import run_folder
 
 
@@ -27,8 +27,8 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_site_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the lines that their source repeats on many pages."""
-    cleaned = drop_boilerplate_lines(docs)
-    return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    return with_others_set_aside(docs, ["text", "source", "n_chars"], lambda d: drop_boilerplate_lines(d).withColumn(
+        "n_chars", F.length("text").cast("long")))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,8 +38,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mix takes them."""
-    return (mix_documents(docs).where("copies > 0")
-            .withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns))
+    return with_others_set_aside(docs, ["doc_id", "text", "source"], lambda d: mix_documents(d).where(
+        "copies > 0").withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
