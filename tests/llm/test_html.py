@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from rows import prose
+
 from wearline.llm.html_text import extract, extract_main_text
 
 SCHEMA = "page_id long, url string, html string, text int"
@@ -42,3 +44,21 @@ def test_site_templates_go_and_articles_stay(spark):
             f"Own text number {i}." if i < 40 else "One text on many pages.")
         assert r["text"] == want, i
     assert extract_main_text(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_what_near_copies_share_is_content(spark):
+    """30 near copies in articles and without one, alone on their host and among other pages."""
+    table = "<table><tr><td>Width</td><td>7 cm</td></tr></table><ul><li>Light</li><li>Cheap</li></ul>"
+    parts = [" ".join(prose(k, 60).split()) for k in range(4)]
+    want = "\n".join([parts[0], "Width", "7 cm", "Light", "Cheap", *parts[1:]])
+    rows = []
+    for host, tag, others in (("a", "article", 0), ("b", "div", 0), ("c", "article", 40), ("d", "div", 40)):
+        for i in range(30 + others):
+            text = f"<p>{parts[0]}</p>{table}" + "".join(f"<p>{p}</p>" for p in parts[1:]) + f"<p>Copy {i}</p>"
+            if i >= 30:
+                text = f"<p>{' '.join(prose(1000 + i, 80).split())}</p><p>Copy {i}</p>"
+            rows.append((i, f"https://{host}.example/{i}", page(f"<{tag}>{text}</{tag}><div>Call us</div>"), 1))
+    for r in extract_main_text(spark.createDataFrame(rows, SCHEMA)).collect():
+        i, host = r["page_id"], r["url"][8]
+        own = want if i < 30 else " ".join(prose(1000 + i, 80).split())
+        assert r["text"] == f"{own}\nCopy {i}" + "\nCall us" * (host == "b"), r["url"]

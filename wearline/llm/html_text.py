@@ -1,8 +1,9 @@
 """Main text of web pages, with the templates of each site removed.
 
 Every page is parsed into a tree. Hashes of its element subtrees are counted per
-host; subtrees that recur over many different pages of a host are its template
+host; subtrees that recur on most of a host's different pages are its template
 and are deleted, next to the parts that their tag or class marks as not content.
+Near copies of a page count as one, so what they share stays content.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ import re
 from collections.abc import Iterator
 from html import unescape
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +21,11 @@ from wearline.llm.tables import broadcast_if_small, checkpointed, unused_name
 from wearline.session import ship_package
 
 MIN_PAGES = 10
-MIN_SHARE = 0.001
+MIN_SHARE = 0.5
+# Pages are near copies if they agree on all ``BAND_ROWS`` smallest shingle hashes of one of ``BANDS`` bands: nearly
+# always from 90 % of common shingles on, hardly ever below 60 %.
+BANDS, BAND_ROWS = 16, 16
+SHINGLE_WORDS = 3
 # Elements nested deeper than this join their parent, as browsers do.
 MAX_DEPTH = 256
 
@@ -165,14 +171,39 @@ def main_text(root: Node, dropped: set[int]) -> str:
     return "\n".join(line for line in lines if line)
 
 
-def page_subtrees(html: str) -> tuple[int, list[int]]:
-    """A hash of the page's main text, and those of the subtrees that may be template parts."""
+def text_bands(text: str) -> list[int]:
+    """Hashes of a text's bands, of which near copies have at least one in common."""
+    import xxhash
+
+    words = np.array([xxhash.xxh64_intdigest(w) for w in text.split()] or [0], np.uint64)
+    n = max(len(words) - SHINGLE_WORDS + 1, 1)
+    shingles = np.zeros(n, np.uint64)
+    for i in range(min(SHINGLE_WORDS, len(words))):
+        shingles = _mixed(shingles + words[i:i + n])
+    shingles = shingles.astype(np.uint32)
+    factors = (_mixed(np.arange(1, BANDS * BAND_ROWS + 1, dtype=np.uint64)) | np.uint64(1)).astype(np.uint32)
+    least = np.full(len(factors), np.iinfo(np.uint32).max, np.uint32)
+    for at in range(0, len(shingles), 1024):
+        least = np.minimum(least, (factors[:, None] * shingles[at:at + 1024]).min(axis=1))
+    return [xxhash.xxh64_intdigest(band.tobytes()) >> 1 for band in least.reshape(BANDS, BAND_ROWS)]
+
+
+def _mixed(x: np.ndarray) -> np.ndarray:
+    """64-bit numbers with every bit depending on all bits of ``x``."""
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        x = (x ^ (x >> np.uint64(shift))) * np.uint64(factor)
+    return x ^ (x >> np.uint64(31))
+
+
+def page_subtrees(html: str) -> tuple[int, list[int], list[int]]:
+    """A hash of the page's main text, those of its bands, and those of the subtrees that may be template parts."""
     import xxhash
 
     root, digests = parse(html), {}
     _digests(root, digests)
-    page = xxhash.xxh64_intdigest(main_text(root, set())) >> 1
-    return page, list({digests[id(n)] for n in _template_candidates(root, False)})
+    text = main_text(root, set())
+    return (xxhash.xxh64_intdigest(text) >> 1, text_bands(text),
+            list({digests[id(n)] for n in _template_candidates(root, False)}))
 
 
 def extract(html: str, template: set[int]) -> str:
@@ -185,28 +216,48 @@ def extract(html: str, template: set[int]) -> str:
     return main_text(root, dropped)
 
 
+def page_weights(pages: DataFrame) -> DataFrame:
+    """One over the number of near copies of each page: ``host``, ``page``, ``weight``.
+
+    ``pages`` has ``host``, ``page`` and ``bands``. The near copies of a page are
+    the pages that share its most common band, itself included.
+    """
+    bands = (pages.select("host", "page", F.posexplode("bands").alias("at", "band"))
+             .dropDuplicates(["host", "page", "at"]))
+    shared = (bands.groupBy(F.col("host").alias("of_host"), F.col("at").alias("of_at"), F.col("band").alias("of_band"))
+              .agg(F.count("*").alias("n")).where("n > 1"))
+    same = F.col("host").eqNullSafe(F.col("of_host")) & (F.col("at") == F.col("of_at")) & (
+        F.col("band") == F.col("of_band"))
+    return (bands.join(shared, same, "left").groupBy("host", "page")
+            .agg((1 / F.coalesce(F.max("n"), F.lit(1))).alias("weight")))
+
+
 def site_templates(pages: DataFrame, host_col: str, html_col: str = "html", min_pages: int = MIN_PAGES,
                    min_share: float = MIN_SHARE) -> DataFrame:
     """Hashes of the subtrees that recur on each host: ``host``, ``template``.
 
     A subtree recurs if ``min_pages`` pages with different main texts have it, and
     at least ``min_share`` of the host's, which bounds the list by the mean number
-    of subtrees per page over ``min_share``. Pages with the same text count once.
+    of subtrees per page over ``min_share``. Pages with the same or nearly the same
+    text count as one.
     """
 
-    @F.arrow_udf("struct<page:long,subtrees:array<long>>")
+    @F.arrow_udf("struct<page:long,bands:array<long>,subtrees:array<long>>")
     def hashed(htmls: pa.Array) -> pa.Array:
         rows = [page_subtrees(h.as_py() or "") for h in htmls]
-        return pa.StructArray.from_arrays([pa.array([p for p, _ in rows], pa.int64()),
-                                           pa.array([s for _, s in rows], pa.list_(pa.int64()))],
-                                          names=["page", "subtrees"])
+        longs = pa.list_(pa.int64())
+        return pa.StructArray.from_arrays([pa.array([r[0] for r in rows], pa.int64()),
+                                           pa.array([r[1] for r in rows], longs), pa.array([r[2] for r in rows], longs)],
+                                          names=["page", "bands", "subtrees"])
 
     seen = checkpointed(pages.select(F.col(host_col).alias("host"), hashed(F.col(html_col)).alias("x"))
-                        .select("host", "x.page", "x.subtrees"))
-    totals = (seen.select("host", "page").distinct().groupBy(F.col("host").alias("of_host"))
-              .agg(F.count("*").alias("n_pages")))
+                        .select("host", "x.*"))
+    weights = checkpointed(page_weights(seen))
+    totals = weights.groupBy(F.col("host").alias("of_host")).agg(F.sum("weight").alias("n_pages"))
+    w = weights.select(F.col("host").alias("of_host"), F.col("page").alias("of_page"), "weight")
     counts = (seen.select("host", "page", F.explode("subtrees").alias("subtree")).distinct()
-              .groupBy("host", "subtree").agg(F.count("*").alias("n")).where(F.col("n") >= min_pages))
+              .join(w, F.col("host").eqNullSafe(F.col("of_host")) & (F.col("page") == F.col("of_page")))
+              .groupBy("host", "subtree").agg(F.sum("weight").alias("n")).where(F.col("n") >= min_pages))
     return (counts.join(totals, F.col("host").eqNullSafe(F.col("of_host")))
             .where(F.col("n") >= F.col("n_pages") * min_share)
             .groupBy("host").agg(F.collect_set("subtree").alias("template")))
