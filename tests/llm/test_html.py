@@ -27,6 +27,20 @@ def test_article_of_a_page():
     assert extract("<p>" + "word " * 50_000, set()) == ("word " * 50_000).strip()
 
 
+def test_wrapped_articles_stay():
+    article = "<article><h1>Title</h1><p>A text of some length.</p></article>"
+    side = "<div class='sidebar'>Side</div><div class='comments'><article>Nice, and a long comment at that!</article></div>"
+    for start, end in (("<form id=f>", "</form>"), ("<div class='has-sidebar'>", "</div>"),
+                       ("<div class='content no-sidebar'>", "</div>"), ("<main class='with-sidebar'>", "</main>"),
+                       ("<main class='sidebar-left'><form>", "</form></main>"), ("<div class='page has-comments'>", "</div>"),
+                       ("<article class='teaser'>Read on</article><div class='sidebar-left'>", "</div>")):
+        want = "Read on\n" * ("Read on" in start) + "Title\nA text of some length."
+        assert extract(page(f"{start}<nav>Menu</nav>{article}{side}{end}"), set()) == want, start
+    assert extract(page("<main class='with-sidebar'><p>Text</p></main>"), set()) == "Text"
+    assert extract(page(f"<p>Text</p>{side}"), set()) == "Text"
+    assert extract(page(f"{article}<div class='promo'><article>Buy</article></div>"), set()) == "Title\nA text of some length."
+
+
 def test_site_templates_go_and_articles_stay(spark):
     rows = []
     for i in range(60):

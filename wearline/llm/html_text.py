@@ -50,6 +50,11 @@ CLUTTER_TAGS = set("nav aside footer form button select dialog menu head object
 CLUTTER_LABELS = set("""ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent
 cookie cookies disqus footer masthead menu modal nav navbar navigation newsletter notice notices pager pagination popup
 promo related replies respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split())
+# Words by which a class name tells of another element, such as has-sidebar.
+ELSEWHERE = {"has", "no", "with", "without"}
+# Elements whose articles are never the main one: teasers and comments.
+ASIDE_TAGS = set("nav aside footer dialog menu".split())
+ASIDE_LABELS = set("comment comments disqus related replies respond".split())
 # Elements that may be a template part even within an article.
 CONTAINERS = set("aside details dialog div dl fieldset figure footer form header menu nav ol section table ul".split())
 
@@ -57,10 +62,11 @@ CONTAINERS = set("aside details dialog div dl fieldset figure footer form header
 class Node:
     """An element: its tag, the words that label it, and its children (nodes and strings)."""
 
-    __slots__ = ("tag", "labels", "children")
+    __slots__ = ("tag", "labels", "children", "holds_article")
 
     def __init__(self, tag: str, labels: frozenset[str] = frozenset()):
         self.tag, self.labels, self.children = tag, labels, []
+        self.holds_article = False
 
     @property
     def is_main(self) -> bool:
@@ -68,7 +74,8 @@ class Node:
 
     @property
     def is_clutter(self) -> bool:
-        return self.tag in CLUTTER_TAGS or self.tag not in ("html", "body") and bool(self.labels & CLUTTER_LABELS)
+        return not self.holds_article and (
+            self.tag in CLUTTER_TAGS or self.tag not in ("html", "body") and bool(self.labels & CLUTTER_LABELS))
 
 
 def parse(html: str) -> Node:
@@ -91,16 +98,24 @@ def parse(html: str) -> Node:
             at = close.end() if close else len(html)
             continue
         _end_implied(stack, tag)
-        labels = frozenset(w for a in _LABELS.findall(found[3]) for w in re.findall("[a-z]+", "".join(a).lower()))
-        node = Node(tag, labels)
+        node = Node(tag, _label_words(found[3]))
         stack[-1].children.append(node)
         if tag not in VOID and not found[3].endswith("/") and len(stack) < MAX_DEPTH:
             stack.append(node)
     if at < len(html):
         stack[-1].children.append(unescape(html[at:]))
+    _free_main_article(root)
     return root
 
 
+def _label_words(attributes: str) -> frozenset[str]:
+    """The words in class, id and role, without names that tell of another element."""
+    if not attributes:
+        return frozenset()
+    names = (re.findall("[a-z]+", name) for a in _LABELS.findall(attributes) for name in "".join(a).lower().split())
+    return frozenset(w for words in names if ELSEWHERE.isdisjoint(words) for w in words)
+
+
 def _end_implied(stack: list[Node], tag: str) -> None:
     """Ends the elements that a start tag ``tag`` ends: an open paragraph, or an earlier sibling."""
     ends = next((s for s in SIBLINGS if tag in s), {"p"} if tag in BLOCKS else set())
@@ -160,13 +175,42 @@ def _main_nodes(node: Node) -> Iterator[Node]:
                 yield from _main_nodes(child)
 
 
+def _covered_articles(node: Node, path: tuple[Node, ...] = (), covered: bool = False) -> Iterator[tuple[Node, ...]]:
+    """Articles that are clutter by a label of theirs or of an element around them, each with the path to it."""
+    for child in node.children:
+        if isinstance(child, Node) and child.tag not in ASIDE_TAGS and not child.labels & ASIDE_LABELS:
+            way, hidden = (*path, child), covered or child.is_clutter
+            if child.is_main and hidden:
+                yield way
+            if child.tag != "article":
+                yield from _covered_articles(child, way, hidden)
+
+
+def _free_main_article(root: Node) -> None:
+    """Marks what holds the main article, so that it is not taken for clutter.
+
+    A covered article is the main one if the page has no other, or if it is longer
+    than all that the page gives without it.
+    """
+    while covered := list(_covered_articles(root)):
+        size, _, path = max((len(_text_of([way[-1]], set(), True)), -i, way) for i, way in enumerate(covered))
+        if not size or any(_main_nodes(root)) and size <= len(main_text(root, set())):
+            return
+        for node in path:
+            node.holds_article = True
+
+
 def main_text(root: Node, dropped: set[int]) -> str:
     """Text of the page's articles, or of its whole body if it marks none, without ``dropped`` subtrees."""
-    out: list[list[str]] = [[]]
     tops = list(_main_nodes(root))
-    for top in tops or [root]:
+    return _text_of(tops or [root], dropped, bool(tops))
+
+
+def _text_of(tops: list[Node], dropped: set[int], in_main: bool) -> str:
+    out: list[list[str]] = [[]]
+    for top in tops:
         out.append([])
-        _blocks(top, dropped, bool(tops), out)
+        _blocks(top, dropped, in_main, out)
     lines = (_SPACE.sub(" ", "".join(parts)).strip() for parts in out)
     return "\n".join(line for line in lines if line)
 
