@@ -55,6 +55,18 @@ def test_taken_words_meet_the_targets(spark):
     assert odd > 1.2 * sum(r["copies"] * r["size"] for r in liked if r["doc_id"] % 2 == 0)
 
 
+def test_one_document_with_half_of_the_words(spark):
+    """The long document is taken or not as the rest allows, and the target is met either way."""
+    rows = [(i, " ".join(["word"] * (2000 if i == 0 else 20)), None, source, None, None, None)
+            for source in "abcdefghi" for i in range(101)]
+    for seed in range(3):
+        taken = {}
+        for r in mix_documents(frame(spark, rows), seed=seed).collect():
+            total, _ = taken.get(r["source"], (0, 0))
+            taken[r["source"]] = total + r["copies"] * r["size"], r["target"]
+        assert all(abs(total - target) <= 20 for total, target in taken.values()), taken
+
+
 def test_odd_rows(spark):
     out = mix_documents(frame(spark))
     assert out.count() == len(documents()) and out.columns.count("size") == 1

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wearline.llm.tables import SPACE_CLASS, broadcast_if_small, checkpointed, quoted, unused_name
+from wearline.session import ship_package
 
 MAX_COPIES = 3
 WEIGHTS = (5.0, 2.0, 1.0)
@@ -53,18 +55,51 @@ def _draw(rows: DataFrame, max_copies: int) -> DataFrame:
                                       F.floor(odds / (1 + odds) * RANK_BINS).cast("int"))))
 
 
-def _last_bins(drawn: DataFrame) -> DataFrame:
-    """Per source, the last rank bin whose documents get one more copy."""
+def fill_gap(sizes: list[int], gap: float) -> list[tuple[int, int]]:
+    """Runs (first, last) of the places in ``sizes`` that together come near ``gap``.
+
+    Sizes are taken in order, leaving out those larger than the gap that is left.
+    In the end the one left out that comes nearest to the rest is taken too, if
+    that is nearer than going without. Where the others cannot fill the gap, one
+    left out is taken ahead of them, as long as that brings the sum nearer.
+    """
+    best, taken, ahead = None, [], set()
+    while True:
+        room = left = gap - sum(sizes[i] for i in ahead)
+        now = []
+        for i, size in enumerate(sizes):
+            now.append(i in ahead or size <= left)
+            left -= size if now[i] and i not in ahead else 0
+        left_out = [i for i, is_taken in enumerate(now) if not is_taken]
+        nearest = min(left_out, key=lambda i: abs(sizes[i] - left), default=None)
+        if nearest is not None and abs(sizes[nearest] - left) < left:
+            now[nearest], left = True, abs(sizes[nearest] - left)
+        if best is not None and left >= best:
+            break
+        best, taken = left, now
+        fitting = next((i for i in left_out if sizes[i] <= room), None)
+        if fitting is None or left <= 0:
+            break
+        ahead.add(fitting)
+    edges = [i for i in range(len(sizes) + 1) if (i > 0 and taken[i - 1]) != (i < len(sizes) and taken[i])]
+    return [(first, end - 1) for first, end in zip(edges[::2], edges[1::2])]
+
+
+def _taken_bins(drawn: DataFrame) -> DataFrame:
+    """Per source, the runs of rank bins whose documents get one more copy (``source``, ``runs``)."""
     binned = (drawn.groupBy("source", "bin")
               .agg(F.sum("size").alias("bin_size"), F.sum(F.col("certain") * F.col("size")).alias("certain_size"),
                    F.first("target").alias("target")))
-    whole = Window.partitionBy("source")
-    upto = whole.orderBy("bin").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    filled = F.sum(F.when(F.col("bin").isNotNull(), F.col("bin_size")).otherwise(0)).over(upto)
-    wanted = F.col("target") - F.sum("certain_size").over(whole)
-    # A bin is taken when that brings the sum nearer to the target than leaving it out.
-    return (binned.withColumn("taken_bin", F.when(filled - F.col("bin_size") / 2 <= wanted, F.col("bin")))
-            .groupBy("source").agg(F.max("taken_bin").alias("last_bin")))
+
+    def choose(table: pa.Table) -> pa.Table:
+        gap = table["target"][0].as_py() - sum(table["certain_size"].to_pylist())
+        ranked = sorted((b, n) for b, n in zip(table["bin"].to_pylist(), table["bin_size"].to_pylist()) if b is not None)
+        runs = [{"first": ranked[i][0], "last": ranked[j][0]} for i, j in fill_gap([n for _, n in ranked], gap)]
+        kind = pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())]))
+        return pa.table({"source": table["source"][:1], "runs": pa.array([runs], kind)})
+
+    ship_package(drawn.sparkSession)
+    return binned.groupBy("source").applyInArrow(choose, "source string, runs array<struct<first:int,last:int>>")
 
 
 def mix_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
@@ -77,10 +112,11 @@ def mix_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     ``max_copies``). The whole part is taken for certain; the rest is the chance
     p of one more copy. Documents are ranked by the odds of a random number over
     the odds of p, and the first ones that together fill the source's target get
-    that copy. The random number is a hash of the id and text, so reruns agree.
+    that copy; one larger than what is left to fill is passed over for later ones that fit. The random number is a hash of the id and text, so reruns agree.
 
-    Ranks are cut at one of ``RANK_BINS`` bins of each source, so the target is
-    met to one document or to one part in ``RANK_BINS``, whichever is larger.
+    Documents are taken by ``RANK_BINS`` bins of ranks in each source, so a target
+    is met to the smallest document passed over or to one part in ``RANK_BINS``,
+    whichever is larger.
     Empty and null texts have size 0 and only certain copies; repeated rows are
     drawn alike; rows without a source form one. Texts are not shuffled: only
     sizes are, and one row per source comes back. Input columns named like an
@@ -103,12 +139,13 @@ def mix_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     targets = per_source(source_targets(totals.select("source", "source_size"), weights, max_copies),
                          totals.drop("source_size"))
-    cuts = checkpointed(per_source(targets, _last_bins(_draw(per_source(sized, targets), max_copies))))
+    cuts = checkpointed(per_source(targets, _taken_bins(_draw(per_source(sized, targets), max_copies))))
 
     row = unused_name(docs, "_row")
     rows = docs.select(F.struct(*map(quoted, docs.columns)).alias(row), own.alias("own"))
     drawn = _draw(per_source(rows.select(row, "own.*"), cuts), max_copies)
-    copies = F.col("certain") + F.when(F.col("bin") <= F.col("last_bin"), 1).otherwise(0)
+    copies = F.col("certain") + F.when(
+        F.exists("runs", lambda r: F.col("bin").between(r["first"], r["last"])), 1).otherwise(0)
     added = {"size": F.col("size"), "source_size": F.col("source_size"), "target": F.col("target"),
              "copies": copies.cast("int")}
     kept = [F.col(f"{row}.{quoted(c)}") for c in docs.columns if c.lower() not in added]
