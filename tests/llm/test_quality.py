@@ -43,6 +43,16 @@ def test_rules_reject_junk_and_keep_prose(spark):
     assert [(r["doc_id"], r["size"]) for r in kept.collect()] == [(0, "clash")]
 
 
+def test_clean_texts_of_other_languages_stay(spark):
+    texts = ["Лодка пришла с озера поздно вечером, и мы сели у огня с хлебом и супом. Никто не спешил уходить в деревню этой ночью.",
+             "Η βάρκα ήρθε από τη λίμνη αργά το βράδυ και καθίσαμε δίπλα στη φωτιά με ψωμί και σούπα, κανείς δεν βιαζόταν να φύγει.",
+             "Łódka przypłynęła z jeziora późnym wieczorem, usiedliśmy przy ogniu z chlebem i zupą, nikt nie spieszył się, żeby wracać już do wsi.",
+             "Vene tuli järveltä myöhään illalla ja me istuimme tulen ääressä, mutta kukaan ei halunnut lähteä kylään, kun yö oli niin lämmin ja tyyni."]
+    listed = " ".join(f"item{i}" for i in range(40))
+    rows = [(i, t, None, None, None, None, None) for i, t in enumerate([*texts, listed])]
+    assert {r["doc_id"] for r in keep_good_documents(frame(spark, rows)).collect()} == {0, 1, 2, 3}
+
+
 def test_no_shuffle_and_no_python(spark):
     plan = score_quality(frame(spark))._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "Python" not in plan

@@ -14,24 +14,35 @@ from wearline.llm.tables import SPACE_CLASS, quoted, unused_name, words_of
 
 WINDOW_WORDS = 8
 
-# Frequent function words of English, German, French and Spanish.
+# Frequent function words of English, German, French and Spanish, then of Dutch, Italian, Portuguese, Swedish, Danish,
+# Finnish, Hungarian, Indonesian and Swahili, which are written with (nearly) the same letters.
 STOP_WORDS = """
 the of and to in is that for it with as was be by this are or from an at not have has but
 der die das und ist den von zu mit ein eine im auf nicht des dem sich auch als
 le la les de du un une et est en que qui dans pour par sur au avec il ne pas plus
 el los las y es del con para se su no lo al como
+het een van dat te met voor niet zijn op aan di che il non una della sono não uma os com do da em
+och att det som på för av är med till og til af ja ei että oli hän mutta kun ovat az és hogy nem egy
+yang dan dengan untuk ini itu dari pada tidak akan ya wa na kwa ni za katika
 """.split()
+# Letters of the languages whose function words are listed first; texts with many others are in further languages.
+KNOWN_LETTERS = "a-zA-ZäöüßÄÖÜàâæçéèêëîïôœùûÿÀÂÆÇÉÈÊËÎÏÔŒÙÛŸñáíóúÑÁÍÓÚªº"
 
 
 @dataclass(frozen=True)
 class Rule:
-    """Bounds for ``part`` per 100 of ``whole``, or for ``part`` itself without a ``whole``."""
+    """Bounds for ``part`` per 100 of ``whole``, or for ``part`` itself without a ``whole``.
+
+    With ``max_other_letters``, only for texts with at most so many letters per 100
+    characters that are not among ``KNOWN_LETTERS``.
+    """
 
     name: str
     part: str
     whole: str | None = None
     low: float | None = None
     high: float | None = None
+    max_other_letters: float | None = None
 
     def broken(self, measures: Column) -> Column:
         part, whole = measures[self.part], F.lit(1)
@@ -39,7 +50,10 @@ class Rule:
             part, whole = part * 100, measures[self.whole]
         tests = [part < whole * self.low] if self.low is not None else []
         tests += [part > whole * self.high] if self.high is not None else []
-        return reduce(or_, tests)
+        broken = reduce(or_, tests)
+        if self.max_other_letters is not None:
+            broken &= measures["n_other_letters"] * 100 <= measures["word_chars"] * self.max_other_letters
+        return broken
 
 
 #: What every document must pass, whatever its style.
@@ -52,13 +66,13 @@ BASE_RULES = (
 STYLE_RULES = (
     Rule("word_length", "word_chars", "n_words", low=200, high=1200),
     Rule("symbols", "n_symbols", "n_words", high=10),
-    Rule("stop_words", "n_stop_words", "n_words", low=5),
+    Rule("stop_words", "n_stop_words", "n_words", low=5, max_other_letters=1),
     Rule("echoed_words", "n_echoes", "n_words", high=20),
     Rule("duplicate_lines", "n_dup_lines", "n_lines", high=50),
 )
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words",
-            "n_stop_words", "n_echoes")
+            "n_stop_words", "n_echoes", "n_other_letters")
 
 
 def _let(value: Column, body) -> Column:
@@ -107,6 +121,7 @@ def _measures(text: Column, words: Column, lines: Column) -> Column:
         "n_repeat_words": _repeated_window_words(words),
         "n_stop_words": F.size(F.filter(bare, lambda w: w.isin(*STOP_WORDS))),
         "n_echoes": _let(words, lambda ws: F.size(F.filter(ws, lambda w, i: w == F.get(ws, i - 1)))),
+        "n_other_letters": F.length(F.regexp_replace(text, rf"[\P{{L}}{KNOWN_LETTERS}]+", "")),
     }
     return F.struct(*[values[m].cast("long").alias(m) for m in MEASURES])
 
