@@ -24,6 +24,13 @@ def model_of(spark) -> LanguageModel:
     return fit_language_model(frame(spark, [*rows, (1, "x", None, *[None] * 4), (2, None, "en", *[None] * 4)]))
 
 
+def test_copies_of_a_text_teach_once(spark):
+    rows = [(i, invented(lang, i, 60), lang, *[None] * 4) for lang in SYLLABLES for i in range(60)]
+    copies = [(1000 + i, rows[k][1], "de", *[None] * 4) for k in range(60, 120, 3) for i in range(40)]
+    alone, copied = (fit_language_model(frame(spark, r), sample_per_language=40) for r in (rows, rows + copies))
+    assert np.array_equal(alone.log_share, copied.log_share)
+
+
 def test_held_out_and_mixed_texts(spark):
     model = model_of(spark)
     assert model.languages == ["de", "en", "ru"]

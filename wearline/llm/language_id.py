@@ -136,20 +136,21 @@ def fit_language_model(labelled: DataFrame, text_col: str = "text", lang_col: st
                        switch_penalty: float = SWITCH_PENALTY) -> LanguageModel:
     """Learns trigram and script shares from whole texts of ``labelled``.
 
-    Of each language about ``sample_per_language`` texts are read, chosen by a
-    hash of the text, all of them if there are fewer. Rows without a language or
-    text teach nothing. The counts (``BUCKETS`` a language) are summed in Spark.
+    Of each language about ``sample_per_language`` different texts are read, chosen
+    by a hash of the text, all of them if there are fewer; copies of a text teach
+    once. Rows without a language or text teach nothing. The counts (``BUCKETS`` a language) are summed in Spark.
     """
     ship_package(labelled.sparkSession)
     rows = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()).select(
         F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
-    sizes = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    sizes = {r["lang"]: r["n"] for r in rows.select("lang", F.xxhash64("text").alias("text")).distinct()
+             .groupBy("lang").agg(F.count("*").alias("n")).collect()}
     languages = sorted(sizes)
     if not languages:
         return LanguageModel([UNKNOWN], np.zeros((BUCKETS, 1), np.float32), np.ones((len(SCRIPTS), 1), bool))
     share = F.element_at(F.create_map(*[x for lang in languages for x in (
         F.lit(lang), F.lit(min(1.0, sample_per_language / sizes[lang])))]), F.col("lang"))
-    drawn = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
+    drawn = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000).distinct()
 
     def count(batches):
         sums: dict[str, np.ndarray] = {}
