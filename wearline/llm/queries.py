@@ -14,13 +14,16 @@ from wearline.llm.language_id import fit_language_model, label_languages
 from wearline.llm.line_dedup import drop_boilerplate_lines
 from wearline.llm.mixing import mix_documents
 from wearline.llm.quality import score_quality
+from wearline.llm.resampling import draw_like_target
 from wearline.llm.secret_scan import KINDS, scan_secrets, span_text
 from wearline.llm.simhash import near_duplicate_groups
 from wearline.llm.tables import read_corpus_table
 from wearline.llm.token_count import count_tokens
+from wearline.llm.word_bpe import decode_words, encode_as_words
 
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
 PIECE_MODEL = "piece_bpe_32k.model"
+WORD_VOCABULARY = "word_bpe_49k.json"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -98,3 +101,17 @@ def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
     return score_quality(read_corpus_table(spark, folder, "documents").select("doc_id", "text")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
         "broken_rules")
+
+
+def draw_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """Weight, score and place in the draw of every document, by its likeness to the benchmark texts."""
+    return draw_like_target(read_corpus_table(spark, folder, "documents"), read_corpus_table(spark, folder, "benchmark"))
+
+
+def encode_corpus_words(spark: SparkSession, folder: str) -> DataFrame:
+    """Token ids of every document by the vocabulary of words, and the text they decode to, as digests."""
+    vocabulary = tokenizer_file(WORD_VOCABULARY)
+    docs = read_corpus_table(spark, folder, "documents").select("doc_id", "text")
+    return decode_words(encode_as_words(docs, vocabulary), vocabulary).select(
+        "doc_id", "n_tokens", F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
