@@ -31,6 +31,7 @@ COSTS = {KEEP: 0, REROLE: 2, DELETE: 3, INSERT: 2}
 CUT_OFF_COST = 1
 ROLES = {"u": "user", "a": "assistant"}  # those that a repair may give, by initial
 BLOCK_ROWS = 1 << 17
+START_CHARS = 8  # of the text, to order turns of one number and role
 WHITE_SPACE = " \t\n\x0b\f\r"
 FAULTS = ("blank", "duplicate", "truncated")
 
@@ -222,7 +223,7 @@ def _messages(turns: DataFrame) -> DataFrame:
     """Distinct turns without their texts: how often each occurs, its fault, and a digest of its role and text."""
     body = F.rtrim("text", F.lit(WHITE_SPACE))
     fault = F.when(body == "", "blank").when(~F.substring(body, -1, 1).isin(".", "!", "?"), "truncated")
-    rows = turns.select("conv", "turn", "role", "message", F.substring("text", 1, 64).alias("start"), fault.alias("fault"))
+    rows = turns.select("conv", "turn", "role", "message", F.substring("text", 1, START_CHARS).alias("start"), fault.alias("fault"))
     rows = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
     # Null turns come first, also in the minimum of a struct.
     first = rows.groupBy(F.col("conv").alias("of_conv"), F.col("message").alias("of_message")).agg(
@@ -243,7 +244,7 @@ def repair_conversations(turns: DataFrame, conv_col: str = "conv_id", turn_col:
     inserted) ``turn``, ``old_role`` and ``fault`` (blank, duplicate, truncated or null). The rows that are not deleted
     are the repaired conversation.
 
-    Turns are taken by number, those without one first, then by role and text. A null role or text counts as one blank.
+    Turns are taken by number, those without one first, then by role and the start of the text. A null role or text counts as one blank.
     Turns without a visible character and repetitions of an earlier role and text must go; a turn that doesn't end in a
     full stop, question or exclamation mark costs more to keep. Rows without a conversation id form one conversation.
     An empty table gives an empty result; other columns are ignored.

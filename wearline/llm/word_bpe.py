@@ -17,6 +17,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,12 +25,24 @@ from wearline.session import ship_package
 
 WORD_END = "</w>"
 # So many encodings are remembered between batches; then the memory starts anew.
-REMEMBERED = 1 << 19
+REMEMBERED = 1 << 20
+# Texts are encoded together up to about this size.
+BATCH_CHARS = 1 << 22
 # Control characters that str.split takes for white space, but vocabulary files do not.
 SEPARATORS = re.compile(r"[\x1c-\x1f]")
 CHUNK = re.compile(r"(?:\S|[\x1c-\x1f])+")
 
 
+def byte_letters() -> list[str]:
+    """The letter that stands for each byte in vocabularies: itself if it is visible, else one from U+0100 on."""
+    visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = iter(range(0x100, 0x200))
+    return [chr(b if b in visible else next(others)) for b in range(256)]
+
+
+LETTERS = byte_letters()
+
+
 class WordBpe:
     """Encoder and decoder for one vocabulary file of the tokenizers library.
 
@@ -47,6 +60,7 @@ class WordBpe:
         if spec["model"]["end_of_word_suffix"] != WORD_END or spec["decoder"] or self._words("a \t\nb") != self._words(
                 "a\n \nb"):
             raise ValueError("the vocabulary file must mark word ends and drop white space")
+        self._pieces = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
         self._special: dict[str, int] = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self._split_special = re.compile("|".join(f"({re.escape(t)})" for t in self._special)).split
         self._names = {i: t for t, i in (vocabulary | self._special).items()}
@@ -57,7 +71,6 @@ class WordBpe:
         if len(self._parts) < len(merges) or any(
                 self._rank[self._parts[p]] > n for n, pair in enumerate(merges) for p in pair if p in self._parts):
             raise ValueError("every token must come from one merge, learned after those of its parts")
-        self._longest = max(len(t.removesuffix(WORD_END)) for t in vocabulary)
         self._edges: tuple[dict, dict] = {}, {}
         self._apart: dict[tuple[str, str], bool] = {}
         #: Ids of the tokens that their own letters end up as, parts first.
@@ -65,6 +78,11 @@ class WordBpe:
         for token in sorted(vocabulary, key=lambda t: self._rank.get(self._parts.get(t), -1)):
             if self._stays_whole(token):
                 self._whole[token] = vocabulary[token]
+        #: Tokens and their beginnings: whether a longer token, or one that ends a word, starts so.
+        self._begins: dict[str, bool] = dict.fromkeys(self._whole, False)
+        for token in self._whole:
+            letters = token.removesuffix(WORD_END)
+            self._begins |= {letters[:n]: True for n in range(1, len(letters) + (letters != token))}
         self._known_words: dict[str, tuple[int, ...]] = {}
         self._known_chunks: dict[str, tuple[int, ...]] = {}
 
@@ -104,42 +122,48 @@ class WordBpe:
         return parts is None or parts[0] in self._whole and parts[1] in self._whole and (
             self._first_meeting(*parts) == parts)
 
-    def _last_token(self, word: str, end: int, last: list[str], suffix: str = "") -> str:
-        """The last token of the first ``end`` letters of ``word``, given those of all shorter prefixes."""
-        whole, apart = self._whole, self._apart
-        for start in range(max(0, end - self._longest), end):
-            token = word[start:end] + suffix
-            if token not in whole:
-                continue
-            if not start:
-                return token
-            pair = last[start], token
-            fits = apart.get(pair)
-            if fits is None:
-                fits = apart[pair] = self._first_meeting(*pair) is None
-            if fits:
-                return token
-        raise ValueError(f"no token ends {word[:end]!r}")
+    def _fits(self, pair: tuple[str, str]) -> bool:
+        fits = self._apart[pair] = self._first_meeting(*pair) is None
+        return fits
 
     def encode_words(self, words: Iterable[str]) -> Iterator[tuple[str, tuple[int, ...]]]:
         """Each distinct word (in the vocabulary's letters) with its token ids.
 
         In sorted order words follow each other as in a depth-first walk of their
-        trie, so ``last`` always holds the states of the path from the root to the
-        current node, and a word starts where its path leaves the one before.
+        trie. ``last`` and ``open_at`` hold the states of the path from the root to
+        the current node, and a word starts where its path leaves the one before:
+        the last token of each prefix, and the places where a token may have begun
+        that goes on.
         """
-        path, last = "", [""]
+        begins, whole, apart, fits = self._begins.get, self._whole, self._apart.get, self._fits
+        path, last, open_at = "", [""], [()]
         for word in sorted(set(words)):
             shared, most = 0, min(len(last), len(word)) - 1
             while shared < most and path[shared] == word[shared]:
                 shared += 1
-            del last[shared + 1:]
+            del last[shared + 1:], open_at[shared + 1:]
             for end in range(shared + 1, len(word)):
-                last.append(self._last_token(word, end, last))
-            token = self._last_token(word, len(word), last, WORD_END)
-            ids, end, path = [self._whole[token]], len(word) - len(token) + len(WORD_END), word
+                found, still_open = None, []
+                for start in (*open_at[-1], end - 1):
+                    stretch = word[start:end]
+                    goes_on = begins(stretch)
+                    if goes_on:
+                        still_open.append(start)
+                    if found is None and goes_on is not None and stretch in whole:
+                        pair = last[start], stretch
+                        if not start or (fits(pair) if (known := apart(pair)) is None else known):
+                            found = stretch
+                last.append(found)
+                open_at.append(still_open)
+            for start in (*open_at[-1], len(word) - 1):
+                token = word[start:] + WORD_END
+                if token in whole:
+                    pair = last[start], token
+                    if not start or (fits(pair) if (known := apart(pair)) is None else known):
+                        break
+            ids, end, path = [whole[token]], start, word
             while end:
-                ids.append(self._whole[last[end]])
+                ids.append(whole[last[end]])
                 end -= len(last[end])
             yield word, tuple(ids[::-1])
 
@@ -150,11 +174,22 @@ class WordBpe:
             return split(text)
         return list(chain.from_iterable([p] if p in self._special else split(p) for p in self._split_special(text) if p))
 
+    def _prepare(self, chunk: str) -> list[str]:
+        """The words of a chunk in the vocabulary's letters.
+
+        The library does it, except for letters whose properties all versions of Unicode agree on.
+        """
+        if max(chunk) >= "\u0250":
+            return [w for w, _ in self._words(self._normalize(chunk))]
+        words = self._pieces(chunk.lower())
+        return words if chunk.isascii() and chunk.isprintable() else [
+            "".join([LETTERS[b] for b in word.encode()]) for word in words]
+
     def _learn(self, chunks: Iterable[str]) -> None:
         """Remembers the ids of ``chunks`` and of the words in them."""
         if len(self._known_chunks) > REMEMBERED:
             self._known_chunks, self._known_words, self._apart = {}, {}, {}
-        words = {c: [w for w, _ in self._words(self._normalize(c))] for c in chunks if c not in self._known_chunks}
+        words = {c: self._prepare(c) for c in chunks if c not in self._known_chunks}
         known = self._known_words
         known.update(self.encode_words(set(chain.from_iterable(words.values())) - known.keys()))
         for chunk, parts in words.items():
@@ -167,6 +202,20 @@ class WordBpe:
         self._learn(set().union(*split))
         return [list(chain.from_iterable(map(self._known_chunks.__getitem__, chunks))) for chunks in split]
 
+    def encode_array(self, texts: pa.Array) -> pa.Array:
+        """Token ids of a column of texts, a bounded part at a time; null counts as empty."""
+        parts, some, size = [], [], 0
+        for i, text in enumerate(texts, 1):
+            some.append(text.as_py() or "")
+            size += len(some[-1])
+            if size >= BATCH_CHARS or i == len(texts):
+                rows = self.encode(some)
+                ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
+                ids = np.fromiter(chain.from_iterable(rows), np.int32, ends[-1])
+                parts.append(pa.ListArray.from_arrays(ends, pa.array(ids)))
+                some, size = [], 0
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
+
     def decode(self, ids: Iterable[int]) -> str:
         """The tokens of ``ids`` with a blank between each two, special ones included."""
         return " ".join(map(self._names.__getitem__, ids))
@@ -192,9 +241,7 @@ def encode_as_words(docs: DataFrame, vocabulary_path: str, text_col: str = "text
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        rows = _codec(file.value).encode(t or "" for t in texts.to_pylist())
-        ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
-        return pa.ListArray.from_arrays(ends, pa.array(np.fromiter(chain.from_iterable(rows), np.int32, ends[-1])))
+        return _codec(file.value).encode_array(texts)
 
     return docs.withColumn("token_ids", encode(F.col(text_col))).withColumn("n_tokens", F.size("token_ids").cast("long"))
 
@@ -212,6 +259,6 @@ def decode_words(docs: DataFrame, vocabulary_path: str, ids_col: str = "token_id
 
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
-        return pa.array([_codec(file.value).decode(row or ()) for row in ids.to_pylist()], pa.string())
+        return pa.array([_codec(file.value).decode(row.as_py() or ()) for row in ids], pa.string())
 
     return docs.withColumn("decoded", decode(F.col(ids_col)))
