@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import time
+
 from rows import prose
 
-from wearline.llm.html_text import extract, extract_main_text
+from wearline.llm.html_text import extract, extract_main_text, page_subtrees
 
 SCHEMA = "page_id long, url string, html string, text int"
 
@@ -27,6 +29,26 @@ def test_article_of_a_page():
     assert extract("<p>" + "word " * 50_000, set()) == ("word " * 50_000).strip()
 
 
+def test_stray_quotes_lose_no_text():
+    assert extract("<p title='it's here'>Hello world, one.</p><p>Second, don't stop.</p><p>Third</p>", set()) == (
+        "Hello world, one.\nSecond, don't stop.\nThird")
+    assert extract('<p class=x">One</p><p class = "a>b">Two</p><p data-x="never closed>Three</p>', set()) == "One\nTwo\nThree"
+
+
+def test_broken_pages_take_time_in_proportion():
+    """Pages of a megabyte whose tags, quotes or elements are never closed."""
+    for part in ("<a ", "<a href='", '<a x="1', "<b>", "<!", "</p>", "<li><b>", "<div>x</p>"):
+        started = time.process_time()
+        extract("<p>Text</p>" + part * (1_000_000 // len(part)), set())
+        assert time.process_time() - started < 60, part
+
+
+def test_menus_are_found_at_any_depth():
+    deep = "<div>" * 5000 + "<nav>Menu</nav><p>Text</p>" + "</div>" * 5000
+    assert extract(page(deep), set()) == "Text"
+    assert page_subtrees(page(deep))[2]
+
+
 def test_wrapped_articles_stay():
     article = "<article><h1>Title</h1><p>A text of some length.</p></article>"
     side = "<div class='sidebar'>Side</div><div class='comments'><article>Nice, and a long comment at that!</article></div>"

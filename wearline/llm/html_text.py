@@ -9,7 +9,8 @@ Near copies of a page count as one, so what they share stays content.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
 from html import unescape
 
 import numpy as np
@@ -26,10 +27,10 @@ MIN_SHARE = 0.5
 # always from 90 % of common shingles on, hardly ever below 60 %.
 BANDS, BAND_ROWS = 16, 16
 SHINGLE_WORDS = 3
-# Elements nested deeper than this join their parent, as browsers do.
-MAX_DEPTH = 256
 
-_MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
+_MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*+>?|<(/?)([a-zA-Z][^\s/>]*)", re.S)
+# Attributes up to the tag's end. A quote opens a value only after an equals sign, and only if it is closed again.
+_ATTRIBUTES = re.compile(r"""((?:[^>=]|=\s*(?:"[^"]*"|'[^']*')|=)*+)>?""")
 _LABELS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 HOST = r"^[a-z][a-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)"
 _SPACE = re.compile(r"\s+")
@@ -62,11 +63,23 @@ CONTAINERS = set("aside details dialog div dl fieldset figure footer form header
 class Node:
     """An element: its tag, the words that label it, and its children (nodes and strings)."""
 
-    __slots__ = ("tag", "labels", "children", "holds_article")
+    __slots__ = ("tag", "labels", "children", "parent", "holds_article", "below")
 
-    def __init__(self, tag: str, labels: frozenset[str] = frozenset()):
-        self.tag, self.labels, self.children = tag, labels, []
+    def __init__(self, tag: str, labels: frozenset[str] = frozenset(), parent: Node | None = None):
+        self.tag, self.labels, self.children, self.parent = tag, labels, [], parent
         self.holds_article = False
+        self.below: list[Node] = []  # of a page's root: all its elements in page order
+
+    def walk(self, enter: Callable[[Node], bool]) -> Iterator[Node]:
+        """The elements below this one in page order, without what is inside those that ``enter`` refuses."""
+        waiting = [self]
+        while waiting:
+            node = waiting.pop()
+            if node is not self:
+                yield node
+                if not enter(node):
+                    continue
+            waiting += [c for c in reversed(node.children) if isinstance(c, Node)]
 
     @property
     def is_main(self) -> bool:
@@ -81,27 +94,40 @@ class Node:
 def parse(html: str) -> Node:
     """The element tree of a page, however broken its markup is."""
     root = Node("html")
-    stack, at = [root], 0
+    stack, n_open, at = [root], Counter(), 0
+
+    def close(depth: int) -> None:
+        n_open.subtract(node.tag for node in stack[depth:])
+        del stack[depth:]
+
     while found := _MARKUP.search(html, at):
         if found.start() > at:
             stack[-1].children.append(unescape(html[at:found.start()]))
         at, tag = found.end(), (found[2] or "").lower()
         if not tag:
             continue
+        if html.startswith(">", at):
+            at, attributes = at + 1, ""
+        else:
+            rest = _ATTRIBUTES.match(html, at)
+            at, attributes = rest.end(), rest[1]
         if found[1]:
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag), 0)
-            if depth:
-                del stack[depth:]
+            if n_open[tag]:
+                close(next(i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag))
             continue
         if tag in RAW:
-            close = re.compile(rf"</{tag}\s*>", re.I).search(html, at)
-            at = close.end() if close else len(html)
+            end = re.compile(rf"</{tag}\s*>", re.I).search(html, at)
+            at = end.end() if end else len(html)
             continue
-        _end_implied(stack, tag)
-        node = Node(tag, _label_words(found[3]))
+        ends = next((s for s in SIBLINGS if tag in s), {"p"} if tag in BLOCKS else ())
+        if any(n_open[t] for t in ends):
+            _end_implied(stack, ends, close)
+        node = Node(tag, _label_words(attributes), stack[-1])
         stack[-1].children.append(node)
-        if tag not in VOID and not found[3].endswith("/") and len(stack) < MAX_DEPTH:
+        root.below.append(node)
+        if tag not in VOID and not attributes.endswith("/"):
             stack.append(node)
+            n_open[tag] += 1
     if at < len(html):
         stack[-1].children.append(unescape(html[at:]))
     _free_main_article(root)
@@ -116,74 +142,78 @@ def _label_words(attributes: str) -> frozenset[str]:
     return frozenset(w for words in names if ELSEWHERE.isdisjoint(words) for w in words)
 
 
-def _end_implied(stack: list[Node], tag: str) -> None:
-    """Ends the elements that a start tag ``tag`` ends: an open paragraph, or an earlier sibling."""
-    ends = next((s for s in SIBLINGS if tag in s), {"p"} if tag in BLOCKS else set())
+def _end_implied(stack: list[Node], ends: set[str], close: Callable[[int], None]) -> None:
+    """Ends the elements that a start tag ends: an open paragraph, or an earlier sibling."""
     for i in range(len(stack) - 1, 0, -1):
         if stack[i].tag in ends:
-            del stack[i:]
+            close(i)
             return
         if stack[i].tag in BLOCKS and stack[i].tag != "p":
             return
 
 
-def _digests(node: Node, found: dict[int, int]) -> str:
-    """Hashes ``node`` and all below it into ``found`` by object id."""
+def _digests(root: Node) -> dict[int, int]:
+    """Hashes of all elements with what is in them, by object id."""
     import xxhash
 
-    inner = "\x01".join(_digests(c, found) if isinstance(c, Node) else _SPACE.sub(" ", c) for c in node.children)
-    value = xxhash.xxh64_intdigest(f"{node.tag}\x02{' '.join(sorted(node.labels))}\x02{inner}")
-    found[id(node)] = value - (1 << 64) if value >> 63 else value
-    return str(value)
-
+    found: dict[int, int] = {}
+    for node in reversed(root.below):
+        inner = "\x01".join(str(found[id(c)]) if isinstance(c, Node) else _SPACE.sub(" ", c) for c in node.children)
+        value = xxhash.xxh64_intdigest(f"{node.tag}\x02{' '.join(sorted(node.labels))}\x02{inner}")
+        found[id(node)] = value - (1 << 64) if value >> 63 else value
+    return found
 
-def _holds_main(node: Node) -> bool:
-    return node.is_main or any(isinstance(c, Node) and _holds_main(c) for c in node.children)
 
-
-def _template_candidates(node: Node, in_main: bool) -> Iterator[Node]:
+def _template_candidates(root: Node) -> Iterator[Node]:
     """Subtrees that may belong to a template: whole blocks outside the article, containers within it."""
-    for child in node.children:
-        if isinstance(child, Node):
-            inside = in_main or child.is_main
-            if (child.tag in CONTAINERS or not in_main and child.tag in BLOCKS) and not _holds_main(child):
-                yield child
-            yield from _template_candidates(child, inside)
-
-
-def _blocks(node: Node, dropped: set[int], in_main: bool, out: list[list[str]]) -> None:
-    """Appends the text of ``node`` to ``out``, one list of strings for each block."""
-    for child in node.children:
-        if isinstance(child, str):
+    nodes, in_main, holds_main = root.below, set(), set()
+    for node in reversed(nodes):
+        if node.is_main or id(node) in holds_main:
+            holds_main |= {id(node), id(node.parent)}
+    for node in nodes:
+        if id(node.parent) in in_main or node.parent.is_main and node.parent is not root:
+            in_main.add(id(node))
+        if id(node) not in holds_main and (node.tag in CONTAINERS or id(node) not in in_main and node.tag in BLOCKS):
+            yield node
+
+
+def _blocks(top: Node, dropped: set[int], in_main: bool, out: list[list[str]]) -> None:
+    """Appends the text of ``top`` to ``out``, one list of strings for each block."""
+    waiting: list = [(c, in_main) for c in reversed(top.children)]
+    while waiting:
+        child, in_main = waiting.pop()
+        if child is None:
+            out.append([])
+        elif isinstance(child, str):
             out[-1].append(child)
         elif child.tag == "br":
             out[-1].append(" ")
         elif id(child) not in dropped and not child.is_clutter and not (child.tag == "header" and not in_main):
             if child.tag in BLOCKS:
                 out.append([])
-            _blocks(child, dropped, in_main or child.is_main, out)
-            if child.tag in BLOCKS:
-                out.append([])
+                waiting.append((None, in_main))
+            inside = in_main or child.is_main
+            waiting += [(c, inside) for c in reversed(child.children)]
+
+
+def _main_nodes(root: Node) -> Iterator[Node]:
+    """The outermost articles that are not inside clutter."""
+    return (n for n in root.walk(lambda n: not n.is_clutter and not n.is_main) if n.is_main and not n.is_clutter)
 
 
-def _main_nodes(node: Node) -> Iterator[Node]:
-    for child in node.children:
-        if isinstance(child, Node) and not child.is_clutter:
-            if child.is_main:
-                yield child
-            else:
-                yield from _main_nodes(child)
+def _covered_articles(root: Node) -> list[Node]:
+    """Articles that are clutter by a label of theirs or of an element around them."""
+    found, covered = [], set()
 
+    def may_hold(node: Node) -> bool:
+        return node.tag not in ASIDE_TAGS and not node.labels & ASIDE_LABELS
 
-def _covered_articles(node: Node, path: tuple[Node, ...] = (), covered: bool = False) -> Iterator[tuple[Node, ...]]:
-    """Articles that are clutter by a label of theirs or of an element around them, each with the path to it."""
-    for child in node.children:
-        if isinstance(child, Node) and child.tag not in ASIDE_TAGS and not child.labels & ASIDE_LABELS:
-            way, hidden = (*path, child), covered or child.is_clutter
-            if child.is_main and hidden:
-                yield way
-            if child.tag != "article":
-                yield from _covered_articles(child, way, hidden)
+    for node in root.walk(lambda n: may_hold(n) and n.tag != "article"):
+        if may_hold(node) and (id(node.parent) in covered or node.is_clutter):
+            covered.add(id(node))
+            if node.is_main:
+                found.append(node)
+    return found
 
 
 def _free_main_article(root: Node) -> None:
@@ -192,12 +222,12 @@ def _free_main_article(root: Node) -> None:
     A covered article is the main one if the page has no other, or if it is longer
     than all that the page gives without it.
     """
-    while covered := list(_covered_articles(root)):
-        size, _, path = max((len(_text_of([way[-1]], set(), True)), -i, way) for i, way in enumerate(covered))
+    while covered := _covered_articles(root):
+        size, _, node = max((len(_text_of([n], set(), True)), -i, n) for i, n in enumerate(covered))
         if not size or any(_main_nodes(root)) and size <= len(main_text(root, set())):
             return
-        for node in path:
-            node.holds_article = True
+        while node is not root:
+            node.holds_article, node = True, node.parent
 
 
 def main_text(root: Node, dropped: set[int]) -> str:
@@ -243,20 +273,19 @@ def page_subtrees(html: str) -> tuple[int, list[int], list[int]]:
     """A hash of the page's main text, those of its bands, and those of the subtrees that may be template parts."""
     import xxhash
 
-    root, digests = parse(html), {}
-    _digests(root, digests)
+    root = parse(html)
+    digests = _digests(root)
     text = main_text(root, set())
     return (xxhash.xxh64_intdigest(text) >> 1, text_bands(text),
-            list({digests[id(n)] for n in _template_candidates(root, False)}))
+            list({digests[id(n)] for n in _template_candidates(root)}))
 
 
 def extract(html: str, template: set[int]) -> str:
     """Main text of one page, without the subtrees whose hashes are in ``template``."""
     root, dropped = parse(html), set()
     if template:
-        digests: dict[int, int] = {}
-        _digests(root, digests)
-        dropped = {id(n) for n in _template_candidates(root, False) if digests[id(n)] in template}
+        digests = _digests(root)
+        dropped = {id(n) for n in _template_candidates(root) if digests[id(n)] in template}
     return main_text(root, dropped)
 
 
