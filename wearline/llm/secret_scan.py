@@ -10,10 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wearline.llm.tables import checkpointed
+from wearline.llm.tables import checkpointed, computed_once
 
 SCOPE_CHARS = 400
 MIN_VALUE_CHARS = 8
+# Matches whose positions are added up at a time, so that lists grow a bounded number of times.
+BLOCK_MATCHES = 256
 
 ASSIGNMENT = (r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 
@@ -55,7 +57,22 @@ def _spans(text: Column, kind: str) -> Column:
         return F.struct(end.alias("at"), kept.alias("spans"))
 
     none = F.array().cast(f"array<{SPAN}>")
-    walk = F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda done: done["spans"])
+    origin = F.struct(F.lit(0).alias("at"), none.alias("spans"))
+
+    def in_blocks(parts: Column) -> Column:
+        """Spans and length of each block of matches, counted from the block's own start."""
+        starts = F.sequence(F.lit(1), F.size(parts), F.lit(BLOCK_MATCHES))
+        return F.transform(starts, lambda i: F.aggregate(F.slice(parts, i, F.lit(BLOCK_MATCHES)), origin, step))
+
+    def joined(blocks: Column) -> Column:
+        """The spans of all blocks, moved to where each block starts."""
+        starts = F.aggregate(blocks, F.array(F.lit(0)), lambda done, b: F.concat(
+            done, F.array(F.element_at(done, -1) + b["at"])))
+        return computed_once(starts, lambda at: F.flatten(F.transform(blocks, lambda b, i: F.transform(
+            b["spans"], lambda s: F.struct((s["start"] + F.get(at, i)).alias("start"), s["kind_no"].alias("kind_no"),
+                                           (s["end"] + F.get(at, i)).alias("end"))))))
+
+    walk = computed_once(computed_once(parts, in_blocks), joined)
     return F.when(text.rlike(pattern), walk).otherwise(none)
 
 
@@ -66,23 +83,30 @@ def _role(kind_no: Column) -> Column:
 def link_parts(found: DataFrame, scope: int = SCOPE_CHARS) -> DataFrame:
     """Weak spans of ``found`` (``key``, ``strong``, ``weak``) whose complements are in scope: ``key``, ``linked``.
 
-    An interval join over stretches of ``scope`` characters. Per text, role and
-    stretch only the first and last part are kept, which is enough to tell
-    whether one is near, so many parts in one place make no pairs.
+    An interval join over stretches of ``scope`` characters, which hold a bounded number of
+    spans. Spans that overlap say nothing for each other: a value is not its own partner.
+    A weak secret inside a strong one is the same secret and not reported again.
     """
     texts = found.where(F.size("weak") > 0).dropDuplicates(["key"])
-    stretch = F.floor(F.col("span.start") / F.lit(scope)).cast("int")
-    parts = (texts.select("key", F.explode(F.concat("strong", "weak")).alias("span"))
-             .groupBy("key", stretch.alias("stretch"), _role(F.col("span.kind_no")).alias("role"))
-             .agg(F.min("span.start").alias("first"), F.max("span.start").alias("last")))
-    weak = (texts.select("key", F.explode("weak").alias("span"))
-            .withColumn("stretch", F.explode(F.array(stretch - 1, stretch, stretch + 1))))
-    near = (F.col("last") >= F.col("span.start") - scope) & (F.col("first") <= F.col("span.start") + scope)
-    role = _role(F.col("span.kind_no"))
+
+    def stretch(at: Column) -> Column:
+        return F.floor(at / F.lit(scope)).cast("int")
+
+    def each(column: str) -> DataFrame:
+        return texts.select("key", F.explode(column).alias("part"), F.lit(column == "strong").alias("is_strong"))
+
+    parts = each("strong").union(each("weak")).withColumn(
+        "stretch", F.explode(F.sequence(stretch(F.col("part.start")), stretch(F.col("part.end") - 1))))
+    at = stretch(F.col("span.start"))
+    weak = texts.select("key", F.explode("weak").alias("span")).withColumn("stretch", F.explode(F.array(at - 1, at, at + 1)))
+    role, part_role = _role(F.col("span.kind_no")), _role(F.col("part.kind_no"))
+    overlap = (F.col("part.start") < F.col("span.end")) & (F.col("span.start") < F.col("part.end"))
+    near = F.abs(F.col("part.start") - F.col("span.start")) <= scope
     needed = F.create_map(*[x for r, need in COMPLEMENTS.items() for x in (F.lit(r), F.array(*map(F.lit, need)))])
-    return (weak.join(parts, ["key", "stretch"]).where(near)
-            .groupBy("key", "span").agg(F.collect_set("role").alias("roles"))
-            .where(F.size(F.array_except(needed[role], "roles")) == 0)
+    return (weak.join(parts, ["key", "stretch"]).groupBy("key", "span")
+            .agg(F.collect_set(F.when(near & ~overlap, part_role)).alias("roles"),
+                 F.max(F.col("is_strong") & overlap & (part_role == role)).alias("is_known"))
+            .where(~F.col("is_known") & (F.size(F.array_except(needed[role], "roles")) == 0))
             .groupBy("key").agg(F.collect_list("span").alias("linked")))
 
 

@@ -48,6 +48,11 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), f"[{SPACE_CLASS}]+"), "")
 
 
+def computed_once(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with ``value`` computed once however often ``body`` reads it."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """``df`` written to the shared checkpoint folder and read from there, its lineage cut."""
     checkpoint_root(df.sparkSession)
