@@ -48,9 +48,12 @@ def test_clean_texts_of_other_languages_stay(spark):
              "Η βάρκα ήρθε από τη λίμνη αργά το βράδυ και καθίσαμε δίπλα στη φωτιά με ψωμί και σούπα, κανείς δεν βιαζόταν να φύγει.",
              "Łódka przypłynęła z jeziora późnym wieczorem, usiedliśmy przy ogniu z chlebem i zupą, nikt nie spieszył się, żeby wracać już do wsi.",
              "Vene tuli järveltä myöhään illalla ja me istuimme tulen ääressä, mutta kukaan ei halunnut lähteä kylään, kun yö oli niin lämmin ja tyyni."]
+    # Japanese, Chinese and Thai put blanks between sentences at most.
+    texts += [" ".join(f"今日は湖から船が{n}時に戻ってきました。" for n in range(25)), " ".join(f"第{n}天晚上我们坐在火边喝汤吃面包。" for n in range(25)),
+              " ".join(f"เรือกลับมาจากทะเลสาบตอน{n}ทุ่ม" for n in range(25))]
     listed = " ".join(f"item{i}" for i in range(40))
     rows = [(i, t, None, None, None, None, None) for i, t in enumerate([*texts, listed])]
-    assert {r["doc_id"] for r in keep_good_documents(frame(spark, rows)).collect()} == {0, 1, 2, 3}
+    assert {r["doc_id"] for r in keep_good_documents(frame(spark, rows)).collect()} == set(range(len(texts)))
 
 
 def test_no_shuffle_and_no_python(spark):

@@ -64,7 +64,8 @@ BASE_RULES = (
 
 #: Ratios of running text.
 STYLE_RULES = (
-    Rule("word_length", "word_chars", "n_words", low=200, high=1200),
+    # Scripts without blanks between words have no word length.
+    Rule("word_length", "word_chars", "n_words", low=200, high=1200, max_other_letters=50),
     Rule("symbols", "n_symbols", "n_words", high=10),
     Rule("stop_words", "n_stop_words", "n_words", low=5, max_other_letters=1),
     Rule("echoed_words", "n_echoes", "n_words", high=20),
