@@ -45,6 +45,34 @@ def test_head_learns_over_a_frozen_encoder(spark, per_shard):
     assert np.abs(scored["prediction"] - scored["RUL"]).mean() < np.abs(scored["RUL"] - scored["RUL"].mean()).mean()
 
 
+def test_many_shards_learn_as_fast_as_one(spark):
+    """Twenty shards come close to the validation loss of one in as many epochs."""
+    data, held, best = rows(spark, 16_000), rows(spark, 500, 1), {}
+    for per_shard in (16_000, 800):
+        cfg = TrainConfig(epochs=8, lr=2e-3, patience=None, rows_per_shard=per_shard, batch=16)
+        _, history = train(N.build("mlp", 4, seed=1, hidden=(16, 8)), data, held, cfg, ["id"], "RUL")
+        best[per_shard] = min(h["val_loss"] for h in history)
+    variance = held.selectExpr("var_pop(RUL)").first()[0]
+    assert best[800] - best[16_000] < 0.05 * variance, best
+
+
+@pytest.mark.parametrize("per_shard", [1000, 60])
+def test_interrupted_training_goes_on(spark, tmp_path, per_shard):
+    cfg = TrainConfig(epochs=30, lr=3e-2, patience=2, halve_after=1, rows_per_shard=per_shard, batch=16, rounds=2)
+    data, held = rows(spark, 200), rows(spark, 50, 1)
+
+    def run(**resume):
+        return train(N.build("mlp", 4, seed=1, hidden=(8,)), data, held, cfg, ["id"], "RUL", **resume)
+
+    whole, history = run()
+    path = str(tmp_path / "state")
+    assert len(run(state_path=path, stop_after=3)[1]) == 3
+    for _ in range(2):  # the second call finds a training that has ended
+        model, resumed = run(state_path=path)
+        assert len(resumed) == len(history) and np.allclose(model.flat(), whole.flat())
+        assert np.allclose([list(h.values()) for h in resumed], [list(h.values()) for h in history])
+
+
 def test_schedule_keeps_the_best_weights():
     s, state = Schedule(TrainConfig(epochs=9, lr=1.0, patience=2)), {"lr": 1.0, "vec": np.zeros(1)}
     for epoch, (score, stop) in enumerate([(3.0, False), (2.0, False), (2.5, False), (2.1, True)]):

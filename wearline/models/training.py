@@ -1,9 +1,14 @@
 """Data-parallel training on Spark: local updates with periodic weight averaging.
 
 Training rows are hashed into shards (``rows_per_shard`` each at most, so the
-shard count grows with the data) and checkpointed once. Every epoch is one
-Spark job: the weights and Adam moments are broadcast, each ``mapInArrow``
-task streams its shard through NumPy in mini-batches (reshuffled per epoch
+shard count grows with the data) and checkpointed once. One shard is trained as a
+whole. Several are cut into ``rounds`` slices, one Spark job each: so often per
+epoch the shards agree on common weights, and the step from one agreement to the
+next carries momentum, which makes up for what averaging takes from each shard's
+own progress (Chen and Huo, 2016).
+
+In each job the weights and Adam moments are broadcast, each ``mapInArrow``
+task streams its slice through NumPy in mini-batches (reshuffled per epoch
 inside a bounded buffer, seeded by seed, epoch and shard so a retried task
 repeats itself), and emits its updated state weighted by its row count in
 fixed-size chunks. The chunks are summed per chunk index by a Spark aggregate
@@ -14,10 +19,14 @@ McMahan et al., 2017).
 After each epoch a second job scores the validation rows with the new weights,
 streamed in batches, so the loss, the early stop and the learning rate follow
 the same schedule for one shard and for many. The best weights are restored.
+
+With a folder for its state a training can be interrupted: everything that the next
+epoch depends on is appended there after each epoch, and a later call goes on from it.
 """
 
 from __future__ import annotations
 
+import json
 import math
 import pickle
 from collections.abc import Iterator, Sequence
@@ -25,12 +34,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wearline.models import networks as N
 from wearline.session import checkpoint_root, ship_package
+from wearline.sources.files import list_files
 
 FAN_IN = 32
 OUT_SCHEMA = T.StructType([
@@ -55,6 +65,8 @@ class TrainConfig:
     frozen: tuple = ()
     shuffle_buffer: int = 10000
     min_batch: int = 1              # a smaller last batch joins the one before
+    rounds: int = 8                 # agreements per epoch of several shards
+    momentum: float = 0.7           # share of the last common step that the next one carries on
 
 
 def _matrix(col: pa.Array, width: int) -> np.ndarray:
@@ -62,16 +74,20 @@ def _matrix(col: pa.Array, width: int) -> np.ndarray:
     return values.to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, width)
 
 
-def prepare_shards(df: DataFrame, id_cols: Sequence[str], target: str | None, rows_per_shard: int,
-                   n_rows: int) -> DataFrame:
+def prepare_shards(df: DataFrame, id_cols: Sequence[str], target: str | None, n_shards: int) -> DataFrame:
     """Hash rows into shards by their identity, sort within shards and checkpoint."""
     checkpoint_root(df.sparkSession)
-    k = max(1, math.ceil(n_rows / rows_per_shard))
     h = F.xxhash64(*[F.col(c) for c in id_cols])
     cols = [F.col("features"), F.col("_h").alias("_seed")]
     if target:
         cols.append(F.col(target).cast("double").alias("_y"))
-    return df.withColumn("_h", h).repartition(k, "_h").sortWithinPartitions("_h").select(*cols).checkpoint()
+    return df.withColumn("_h", h).repartition(n_shards, "_h").sortWithinPartitions("_h").select(*cols).checkpoint()
+
+
+def prepare_slices(df: DataFrame, id_cols: Sequence[str], target: str | None, n_shards: int, rounds: int) -> list[DataFrame]:
+    """The shards of ``df``, cut into ``rounds`` slices of other rows each."""
+    part = F.pmod(F.xxhash64(F.lit("slice"), *[F.col(c) for c in id_cols]), F.lit(rounds))
+    return [prepare_shards(df.where(part == r) if rounds > 1 else df, id_cols, target, n_shards) for r in range(rounds)]
 
 
 def batch_edges(n: int, batch: int, least: int = 1) -> list[int]:
@@ -86,7 +102,7 @@ def _targets(batch: pa.RecordBatch, has_target: bool) -> np.ndarray | None:
     return batch.column("_y").to_numpy(zero_copy_only=False).astype(np.float64) if has_target else None
 
 
-def _train_fn(model_json: str, width: int, cfg: TrainConfig, state_bc, epoch: int, has_target: bool):
+def _train_fn(model_json: str, width: int, cfg: TrainConfig, state_bc, epoch: tuple[int, int], has_target: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
@@ -95,7 +111,7 @@ def _train_fn(model_json: str, width: int, cfg: TrainConfig, state_bc, epoch: in
         model = N.Model.from_json(model_json, state["vec"])
         m1, m2, t = state["m1"].copy(), state["m2"].copy(), state["t"]
         mask = N.trainable_mask(model, cfg.frozen)
-        rng = np.random.default_rng([cfg.seed, epoch, shard])
+        rng = np.random.default_rng([cfg.seed, *epoch, shard])
         vec, n_rows, loss_sum = model.flat(), 0, 0.0
         for b in batches:
             x, y = _matrix(b.column("features"), width), _targets(b, has_target)
@@ -164,21 +180,36 @@ def reduce_states(out: DataFrame, n_shards: int) -> list:
     return level.collect()
 
 
-def _train_epoch(rows: DataFrame, model: N.Model, width: int, cfg: TrainConfig, state: dict, epoch: int,
-                 has_target: bool, n_shards: int) -> tuple[dict, float]:
-    """One pass over the shards: the averaged state (frozen weights as they were) and the mean loss."""
+def _train_slice(rows: DataFrame, model: N.Model, width: int, cfg: TrainConfig, state: dict, at: tuple[int, int],
+                 has_target: bool, n_shards: int) -> tuple[dict, float, int]:
+    """One pass over a slice of the shards: the averaged state (frozen weights as they were), summed loss and rows."""
     sent = rows.sparkSession.sparkContext.broadcast(pickle.dumps(state))
-    parts = reduce_states(rows.mapInArrow(_train_fn(model.to_json(), width, cfg, sent, epoch, has_target), OUT_SCHEMA),
+    parts = reduce_states(rows.mapInArrow(_train_fn(model.to_json(), width, cfg, sent, at, has_target), OUT_SCHEMA),
                           n_shards)
     sent.unpersist()
     n = sum(r["n_rows"] for r in parts)
     if not n:
-        raise ValueError("no training rows")
+        return state, 0.0, 0
     total = sum(np.frombuffer(r["state"], dtype=np.float64) for r in parts) / n
     p, mask = len(state["vec"]), N.trainable_mask(model, cfg.frozen)
-    vec = total[:p] if mask is None else np.where(mask > 0, total[:p], state["vec"])
-    new = {"vec": vec, "m1": total[p:2 * p], "m2": total[2 * p:3 * p], "t": int(round(total[3 * p])), "lr": state["lr"]}
-    return new, sum(r["loss_sum"] for r in parts) / n
+    step = total[:p] - state["vec"]
+    if mask is not None:
+        step = np.where(mask > 0, step, 0.0)
+    if n_shards > 1:
+        step = step + cfg.momentum * state["step"]
+    new = {"vec": state["vec"] + step, "step": step, "m1": total[p:2 * p], "m2": total[2 * p:3 * p],
+           "t": int(round(total[3 * p])), "lr": state["lr"]}
+    return new, sum(r["loss_sum"] for r in parts), n
+
+
+def _train_epoch(slices: list[DataFrame], model: N.Model, width: int, cfg: TrainConfig, state: dict, epoch: int,
+                 has_target: bool, n_shards: int) -> tuple[dict, float]:
+    """One pass over all slices: the new state and the mean loss."""
+    loss, n = 0.0, 0
+    for r, rows in enumerate(slices):
+        state, slice_loss, n_rows = _train_slice(rows, model, width, cfg, state, (epoch, r), has_target, n_shards)
+        loss, n = loss + slice_loss, n + n_rows
+    return state, loss / n
 
 
 def _validation_loss(rows: DataFrame, model: N.Model, width: int, cfg: TrainConfig, state: dict,
@@ -214,34 +245,68 @@ class Schedule:
         return cfg.patience is not None and self.wait >= cfg.patience
 
 
+def save_state(spark: SparkSession, path: str, epoch: int, done: bool, state: dict, schedule: Schedule,
+               history: list[dict]) -> None:
+    """Appends all that the next epoch depends on to the table at ``path``."""
+    kept = {"state": state, "schedule": {k: v for k, v in vars(schedule).items() if k != "cfg"}, "history": history}
+    arrays = {f"{part}.{k}": v for part in ("state", "schedule") for k, v in kept[part].items() if isinstance(v, np.ndarray)}
+    rest = {part: {k: v for k, v in kept[part].items() if not isinstance(v, np.ndarray)} for part in ("state", "schedule")}
+    row = (epoch, done, json.dumps(rest | {"history": history}), {k: bytearray(v.astype("<f8").tobytes()) for k, v in arrays.items()})
+    spark.createDataFrame([row], "epoch int, done boolean, numbers string, arrays map<string,binary>").coalesce(
+        1).write.mode("append").parquet(path)
+
+
+def load_state(spark: SparkSession, path: str, cfg: TrainConfig) -> tuple[int, bool, dict, Schedule, list[dict]] | None:
+    """What ``save_state`` wrote last: epoch, whether the training has ended, state, schedule and history."""
+    if not list_files(spark, path, "*.parquet"):
+        return None
+    row = spark.read.parquet(path).orderBy(F.col("epoch").desc()).first()
+    kept, schedule = json.loads(row["numbers"]), Schedule(cfg)
+    for name, data in row["arrays"].items():
+        part, key = name.split(".")
+        kept[part][key] = np.frombuffer(bytes(data), "<f8").copy()
+    vars(schedule).update(kept["schedule"])
+    return row["epoch"], row["done"], kept["state"], schedule, kept["history"]
+
+
 def train(model: N.Model, train_df: DataFrame, val_df: DataFrame | None, cfg: TrainConfig,
-          id_cols: Sequence[str], target: str | None = None) -> tuple[N.Model, list[dict]]:
+          id_cols: Sequence[str], target: str | None = None, state_path: str | None = None,
+          stop_after: int | None = None) -> tuple[N.Model, list[dict]]:
     """Fit on ``train_df`` rows, validating on ``val_df`` rows (both with ``features``).
 
     Returns the model with its best weights (the last ones if it has no patience
     and watches the training loss) and one history entry per epoch, with its rate.
+
+    With ``state_path`` the training goes on from the last epoch saved there, if any, and
+    saves each of its own; one that had ended trains no further. The rows, settings and
+    network must be those it began with. ``stop_after`` interrupts it after that epoch.
     """
+    spark = train_df.sparkSession
     width, has_target = int(model.config["n_in"]), target is not None
-    n_train = train_df.count()
-    if n_train < 1:
-        raise ValueError("no training rows")
-    ship_package(train_df.sparkSession)
-    rows = prepare_shards(train_df, id_cols, target, cfg.rows_per_shard, n_train)
-    held = None
-    if val_df is not None:
-        held = prepare_shards(val_df, id_cols, target, cfg.rows_per_shard, val_df.count())
     vec = model.flat()
-    state = {"vec": vec, "m1": np.zeros_like(vec), "m2": np.zeros_like(vec), "t": 0, "lr": cfg.lr}
-    watches_train = held is None or cfg.monitor == "train"
-    n_shards = rows.rdd.getNumPartitions()
-    schedule, history = Schedule(cfg), []
-    for epoch in range(1, cfg.epochs + 1):
-        lr = state["lr"]
-        state, train_loss = _train_epoch(rows, model, width, cfg, state, epoch, has_target, n_shards)
+    state = {"vec": vec, "step": np.zeros_like(vec), "m1": np.zeros_like(vec), "m2": np.zeros_like(vec), "t": 0, "lr": cfg.lr}
+    last_epoch, done, schedule, history = 0, False, Schedule(cfg), []
+    if state_path and (saved := load_state(spark, state_path, cfg)):
+        last_epoch, done, state, schedule, history = saved
+    watches_train = val_df is None or cfg.monitor == "train"
+    if not done:
+        n_train = train_df.count()
+        if n_train < 1:
+            raise ValueError("no training rows")
+        ship_package(spark)
+        n_shards = math.ceil(n_train / cfg.rows_per_shard)
+        slices = prepare_slices(train_df, id_cols, target, n_shards, cfg.rounds if n_shards > 1 else 1)
+        held = None
+        if val_df is not None:
+            held = prepare_shards(val_df, id_cols, target, max(1, math.ceil(val_df.count() / cfg.rows_per_shard)))
+    while not done and last_epoch < min(cfg.epochs, stop_after or cfg.epochs):
+        last_epoch, lr = last_epoch + 1, state["lr"]
+        state, train_loss = _train_epoch(slices, model, width, cfg, state, last_epoch, has_target, n_shards)
         val_loss = math.nan if held is None else _validation_loss(held, model, width, cfg, state, has_target)
-        history.append({"epoch": epoch, "train_loss": train_loss, "val_loss": val_loss, "lr": lr})
-        if schedule.step(train_loss if watches_train else val_loss, state):
-            break
+        history.append({"epoch": last_epoch, "train_loss": train_loss, "val_loss": val_loss, "lr": lr})
+        done = schedule.step(train_loss if watches_train else val_loss, state) or last_epoch == cfg.epochs
+        if state_path:
+            save_state(spark, state_path, last_epoch, done, state, schedule, history)
     last = schedule.best_vec is None or cfg.patience is None and watches_train
     model.set_flat(state["vec"] if last else schedule.best_vec)
     return model, history

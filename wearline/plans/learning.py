@@ -64,6 +64,9 @@ FLEET_PRESETS = Presets(
     finetune_variational=TrainConfig(epochs=50, lr=1e-4, patience=3),
 )
 
+# A predictor that is trained by itself learns more slowly than those that a study compares.
+FLEET_MLP = replace(FLEET_PRESETS, mlp=TrainConfig(epochs=50, lr=1e-4, patience=3))
+
 ALARM_PRESETS = Presets(
     latent=32, mlp_hidden=(256, 128, 64),
     mlp=TrainConfig(epochs=30, lr=1e-4, patience=5),
@@ -208,10 +211,11 @@ def fit_head(d: Domain, encoder: N.Model, feats: DataFrame, cfg: TrainConfig, pr
     return model, history
 
 
-def fit_plain(d: Domain, feats: DataFrame, presets: Presets, seed: int = SEED):
+def fit_plain(d: Domain, feats: DataFrame, presets: Presets, seed: int = SEED, **resume):
     model = N.build("mlp", width(feats), seed=seed, hidden=presets.mlp_hidden)
     start_at_mean(model.stacks["net"], feats)
-    return train(model, _rows(feats, "train"), _rows(feats, "validation"), presets.mlp, d.ids, target="RUL")
+    return train(model, _rows(feats, "train"), _rows(feats, "validation"), presets.mlp, d.ids, target="RUL",
+                 **resume)
 
 
 def labeled_predictions(d: Domain, model: N.Model, feats: DataFrame) -> DataFrame:
@@ -357,11 +361,27 @@ def _fleet_feats(spark, folder, recipe):
 def fit_mlp(spark: SparkSession, folder: str) -> DataFrame:
     """The plain network on fleet train rows; predictions for every labeled row; model saved."""
     d, feats, _ = _fleet_feats(spark, folder, "plain")
-    model, _ = fit_plain(d, feats, FLEET_PRESETS)
+    model, _ = fit_plain(d, feats, FLEET_MLP)
     save(spark, model, "fleet_plain_mlp")
     return labeled_predictions(d, model, feats).select(*d.ids, "split", "prediction")
 
 
+def fleet_training_resume(spark: SparkSession, folder: str, stop_after: int = 3) -> DataFrame:
+    """Validation losses of a training that ran through and of one that was interrupted and continued.
+
+    The second goes on from its saved state alone, as another session would.
+    """
+    d, feats, _ = _fleet_feats(spark, folder, "plain")
+    _, whole = fit_plain(d, feats, FLEET_MLP)
+    path = run_folder(spark, "fleet_plain_mlp_state")
+    fit_plain(d, feats, FLEET_MLP, state_path=path, stop_after=stop_after)
+    model, resumed = fit_plain(d, feats, FLEET_MLP, state_path=path)
+    save(spark, model, "fleet_plain_mlp")
+    rows = [(epoch, *(h[epoch - 1]["val_loss"] if epoch <= len(h) else None for h in (whole, resumed)))
+            for epoch in range(1, max(len(whole), len(resumed)) + 1)]
+    return spark.createDataFrame(rows, "epoch int, val_loss double, resumed_val_loss double")
+
+
 def fit_autoencoder(spark: SparkSession, folder: str) -> DataFrame:
     d, feats, _ = _fleet_feats(spark, folder, "ae")
     enc, hist = pretrain(d, "autoencoder", feats, FLEET_PRESETS)
@@ -427,7 +447,7 @@ def encode_latent(spark: SparkSession, folder: str) -> DataFrame:
 def predict_rul(spark: SparkSession, folder: str) -> DataFrame:
     """Predictions for every plain-recipe feature row from the saved plain network."""
     d, feats, _ = _fleet_feats(spark, folder, "plain")
-    model, _ = fit_plain(d, feats, FLEET_PRESETS)
+    model, _ = fit_plain(d, feats, FLEET_MLP)
     path = save(spark, model, "fleet_plain_mlp")
     return score_rul(feats, load_model(spark, path), d.ids)
 
@@ -494,7 +514,7 @@ def score_fleet_rul(spark: SparkSession, folder: str, unseen: str = "keep") -> D
 def fit_scorer(spark: SparkSession, folder: str) -> tuple[str, str]:
     """Train the plain network; where its feature state and its weights are saved."""
     d, feats, fitted = _fleet_feats(spark, folder, "plain")
-    model, _ = fit_plain(d, feats, FLEET_PRESETS)
+    model, _ = fit_plain(d, feats, FLEET_MLP)
     model_path = save(spark, model, "fleet_plain_mlp")
     return FE.save_fitted(spark, fitted, run_folder(spark, "fleet_plain_features")), model_path
 
@@ -552,7 +572,7 @@ def fleet_unseen_vehicle_error(spark: SparkSession, folder: str) -> DataFrame:
         raise ValueError("no labeled vehicle is left to train on")
     keep = [*d.ids, "vehicle_id", "RUL", "split"]
     feats = FE.apply_features(rows, FE.fit_features(train_rows, d.recipe("plain")), keep).checkpoint()
-    model, _ = fit_plain(d, feats, FLEET_PRESETS)
+    model, _ = fit_plain(d, feats, FLEET_MLP)
     save(spark, model, "fleet_unseen_vehicle_mlp")
     mean = _rows(feats, "train").agg(F.avg("RUL")).first()[0]
     return score_rul(_rows(feats, "test"), model, keep).groupBy("vehicle_id").agg(
