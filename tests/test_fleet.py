@@ -31,6 +31,7 @@ CASES = [
     (fleet.regression_metrics, fleet_sql.REGRESSION_METRICS, None),
     (fleet.vehicle_life_summary, fleet_sql.VEHICLE_LIFE_SUMMARY, None),
     (fleet.fleet_coverage_report, fleet_sql.FLEET_COVERAGE_REPORT, None),
+    (fleet.fleet_survival_curves, fleet_sql.FLEET_SURVIVAL_CURVES, None),
     (fleet.fleet_scoring_check, fleet_sql.FLEET_SCORING_CHECK, None),
     (fleet.stratified_sample, fleet_sql.STRATIFIED_SAMPLE, None),
 ]
@@ -77,3 +78,14 @@ def test_stratified_sample_draws_quotas_on_mid_tables(spark, mid_dir):
 def test_stratified_quotas(h, f, cap, want):
     from wearline.operators.sampling import stratified_quotas
     assert stratified_quotas(h, f, cap) == want
+
+
+def test_survival_of_a_small_fleet(spark):
+    """The running product over ages, with conflicting, repeated and missing specifications."""
+    outcomes = spark.createDataFrame([(1, 2.0, 1), (2, 3.0, 0), (3, 5.0, 1), (4, float("nan"), 1), (5, None, 1)],
+                                     "vehicle_id long, length_of_study_time_step double, in_study_repair int")
+    specs = spark.createDataFrame([(1, "a"), (1, "b"), (1, "a"), (2, None)], "vehicle_id long, Spec_0 string")
+    rows = {(r["value"], r["time_step"]): (r["n_at_risk"], round(r["survival"], 9))
+            for r in fleet.survival_curves(specs, outcomes).collect()}
+    assert rows == {("all", 2.0): (3, round(2 / 3, 9)), ("all", 3.0): (2, round(2 / 3, 9)), ("all", 5.0): (1, 0.0),
+                    ("a", 2.0): (1, 0.0), ("b", 2.0): (1, 0.0), ("Unknown", 3.0): (2, 1.0), ("Unknown", 5.0): (1, 0.0)}

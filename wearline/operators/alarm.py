@@ -38,10 +38,10 @@ def find_column(columns: Sequence[str], names: Sequence[str]) -> str | None:
     return columns[min(matches)[-1]] if matches else None
 
 
-def utc_time(df: DataFrame, name: str) -> F.Column:
+def utc_time(df: DataFrame, name: str, time_format: str | None = None) -> F.Column:
     """The column as a UTC timestamp; unreadable values are null.
 
-    Text is parsed per value; numbers are epoch nanoseconds.
+    Text is parsed per value, by ``time_format`` if it is given; numbers are epoch nanoseconds.
     """
     dtype = df.schema[name].dataType
     c = col(name)
@@ -50,7 +50,7 @@ def utc_time(df: DataFrame, name: str) -> F.Column:
     if isinstance(dtype, (T.TimestampNTZType, T.DateType)):
         return c.cast("timestamp")
     if isinstance(dtype, T.StringType):
-        return F.try_to_timestamp(c)
+        return F.try_to_timestamp(c, F.lit(time_format)) if time_format else F.try_to_timestamp(c)
     if isinstance(dtype, T.IntegralType):
         return F.timestamp_micros(F.call_function("div", c - F.pmod(c, F.lit(1000)), F.lit(1000)))
     if isinstance(dtype, T.NumericType):
@@ -58,13 +58,19 @@ def utc_time(df: DataFrame, name: str) -> F.Column:
     return F.lit(None).cast("timestamp")
 
 
-def normalize_keys(df: DataFrame, device_col: str | None = None, time_col: str | None = None) -> DataFrame:
-    """Add text ``vehicle_id`` (null as 'None'; 'device_0' with no device column) and UTC ``time``."""
+def normalize_keys(df: DataFrame, device_col: str | None = None, time_col: str | None = None,
+                   time_format: str | None = None) -> DataFrame:
+    """Add text ``vehicle_id`` (null as 'None'; 'device_0' with no device column) and UTC ``time``.
+
+    The two columns are found by name unless they are given; a given one that is missing is an error.
+    """
+    if missing := [c for c in (device_col, time_col) if c and c not in df.columns]:
+        raise ValueError(f"the alarm table has no column {', '.join(missing)}")
     device_col = device_col or find_column(df.columns, DEVICE_CANDIDATES)
     time_col = time_col or find_column(df.columns, TIME_CANDIDATES)
     device = (F.coalesce(col(device_col).cast("string"), F.lit("None")) if device_col
               else F.lit("device_0"))
-    time = utc_time(df, time_col) if time_col else F.lit(None).cast("timestamp")
+    time = utc_time(df, time_col, time_format) if time_col else F.lit(None).cast("timestamp")
     rest = [q(c) for c in df.columns if c.lower() not in ("vehicle_id", "time")]
     return df.select(*rest, device.alias("vehicle_id"), time.alias("time"))
 

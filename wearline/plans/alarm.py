@@ -30,20 +30,23 @@ def raw_alarms(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, ALARM_LOG)
 
 
-def scored(raw: DataFrame) -> DataFrame:
-    """What the episode rules need of each reading: record, device, time and alarm score."""
+def scored(raw: DataFrame, keys: dict | None = None) -> DataFrame:
+    """What the episode rules need of each reading: record, device, time and alarm score.
+
+    ``keys`` names the device column, the time column and the format of text times, where they aren't found by name.
+    """
     chosen = A.select_alarm_columns(raw.columns)
-    rows = A.alarm_score(A.coerce_alarm_values(A.normalize_keys(raw), chosen), chosen)
+    rows = A.alarm_score(A.coerce_alarm_values(A.normalize_keys(raw, **keys or {}), chosen), chosen)
     return rows.select("record_id", "vehicle_id", "time", "raw_event_score", "raw_event")
 
 
 def episode_table(raw: DataFrame, run: int = 3, ignore_time: bool = False,
-                  chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+                  chunk_rows: int = DEFAULT_CHUNK_ROWS, keys: dict | None = None) -> DataFrame:
     """Score, step, episode and next start of each reading, by record id.
 
     Only these narrow columns are sorted and windowed; ``attach_readings`` adds the rest.
     """
-    rows = scored(raw)
+    rows = scored(raw, keys)
     if ignore_time:
         rows = rows.withColumn("time", F.lit(None).cast("timestamp"))
     stepped = step_index(rows, "vehicle_id", "time", "record_id")
@@ -69,13 +72,13 @@ def label_episodes(ep: DataFrame, time_mode: bool) -> DataFrame:
 
 
 def label_alarms(raw: DataFrame, run: int = 3, target: float = 0.35,
-                 chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+                 chunk_rows: int = DEFAULT_CHUNK_ROWS, keys: dict | None = None) -> DataFrame:
     """Labels of each reading: episodes, time to next start, unlabeled top-up to ``target``.
 
     ``masked`` marks rows that the top-up turned unlabeled.
     """
-    time_mode = has_any_time(A.normalize_keys(raw))
-    labels, helper = label_episodes(episode_table(raw, run=run, chunk_rows=chunk_rows), time_mode)
+    time_mode = has_any_time(A.normalize_keys(raw, **keys or {}))
+    labels, helper = label_episodes(episode_table(raw, run=run, chunk_rows=chunk_rows, keys=keys), time_mode)
     labels = labels.select(*KEYS, "record_id", "time", *HELPERS, helper)
     checkpoint_root(raw.sparkSession)
     return top_up_unlabeled(labels.checkpoint(), target, ("vehicle_id", "time_step"))
@@ -98,6 +101,16 @@ def labeled(spark: SparkSession, folder: str) -> DataFrame:
     return attach_readings(label_alarms(raw).drop("masked"), raw)
 
 
+def label_export(raw: DataFrame, device_col: str | None = None, time_col: str | None = None,
+                 time_format: str | None = None) -> DataFrame:
+    """The labeled table of an export whose device and time columns have names of their own; written.
+
+    ``time_format`` is the pattern of times stored as text, such as ``dd.MM.yyyy HH:mm:ss``.
+    """
+    keys = {"device_col": device_col, "time_col": time_col, "time_format": time_format}
+    return write_table(attach_readings(label_alarms(raw, keys=keys).drop("masked"), raw), "alarm_labeled_export")
+
+
 def alarm_labeled_table(spark: SparkSession, folder: str) -> DataFrame:
     """The alarm labeled table; written."""
     return write_table(labeled(spark, folder), "alarm_labeled_table")

@@ -8,10 +8,10 @@ under the session's shared checkpoint folder and return the written table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wearline.functions.expressions import is_labeled, is_unlabeled, one_row
+from wearline.functions.expressions import finite_or_null, is_labeled, is_unlabeled, one_row, q
 from wearline.operators import metrics, profile, sampling
 from wearline.operators.joins import attach_outcomes, attach_specifications, spec_columns
 from wearline.operators.labels import censored_rul, fleet_labeled, sensor_columns
@@ -176,3 +176,35 @@ def fleet_coverage_report(spark: SparkSession, folder: str) -> DataFrame:
     resent = readouts.groupBy(*content).agg(F.count(F.lit(1)).alias("_n")).agg(
         F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("long").alias("resent_readouts"))
     return one_row(spark, no_specs, no_outcome, orphans, repeated, resent)
+
+
+def survival_curves(specs: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Share of vehicles still without repair at each age: for all, and for every value of every specification.
+
+    Product-limit estimate; vehicles without a repair leave the curve at their last age. A vehicle with several
+    specification rows counts once for each of its values, one without a value as Unknown. Vehicles are counted per
+    distinct age first, so the running product goes over ages, not vehicles.
+    """
+    length = F.col("length_of_study_time_step")
+    lives = outcomes.where(finite_or_null(length).isNotNull()).select(
+        "vehicle_id", length.alias("time_step"), F.coalesce(F.col("in_study_repair") == 1, F.lit(False)).alias("repaired"))
+    names = [c for c in specs.columns if c != "vehicle_id"]
+    pairs = [F.struct(F.lit(c).alias("spec"), F.coalesce(F.col(q(c)).cast("string"), F.lit("Unknown")).alias("value"))
+             for c in names]
+    groups = lives.join(specs, "vehicle_id", "left").select(
+        "vehicle_id", "time_step", "repaired", F.explode(F.array(*pairs)).alias("of")).distinct().select(
+        "of.spec", "of.value", "time_step", "repaired")
+    everyone = lives.select(F.lit("all").alias("spec"), F.lit("all").alias("value"), "time_step", "repaired")
+    ages = groups.unionByName(everyone).groupBy("spec", "value", "time_step").agg(
+        F.count_if("repaired").alias("n_repaired"), F.count_if(~F.col("repaired")).alias("n_censored"))
+    curve = Window.partitionBy("spec", "value").orderBy("time_step")
+    later = Window.partitionBy("spec", "value").orderBy(F.col("time_step").desc())
+    return (ages.withColumn("n_at_risk", F.sum(F.col("n_repaired") + F.col("n_censored")).over(later))
+            .withColumn("survival", F.product(1 - F.col("n_repaired") / F.col("n_at_risk")).over(curve))
+            .select("spec", "value", "time_step", "n_at_risk", "n_repaired", "n_censored", "survival"))
+
+
+def fleet_survival_curves(spark: SparkSession, folder: str) -> DataFrame:
+    """How long vehicles go without repair, by specification."""
+    _, specs, outcomes = fleet_tables(spark, folder)
+    return survival_curves(specs, outcomes)

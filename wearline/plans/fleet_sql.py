@@ -223,3 +223,26 @@ SELECT '{c}', count(*), count(*) FILTER (WHERE {c} IS NULL),
 FROM lab"""
 FLEET_SCORING_CHECK = f"WITH lab AS ({FLEET_LABELED_TABLE})" + " UNION ALL ".join(
     [_SENSOR_CHECK.format(c=c) for c in _SENSORS] + [_SPEC_CHECK.format(c=f"Spec_{i}") for i in range(8)])
+
+FLEET_SURVIVAL_CURVES = """
+WITH lives AS (
+  SELECT vehicle_id, length_of_study_time_step AS time_step, coalesce(in_study_repair = 1, false) AS repaired
+  FROM fleet_tte WHERE isfinite(length_of_study_time_step)
+), specs AS (
+  SELECT vehicle_id, unnest(['Spec_0', 'Spec_1', 'Spec_2', 'Spec_3', 'Spec_4', 'Spec_5', 'Spec_6', 'Spec_7']) AS spec,
+         unnest([Spec_0, Spec_1, Spec_2, Spec_3, Spec_4, Spec_5, Spec_6, Spec_7]) AS value
+  FROM lives LEFT JOIN fleet_specs USING (vehicle_id)
+), members AS (
+  SELECT DISTINCT spec, coalesce(value, 'Unknown') AS value, vehicle_id FROM specs
+  UNION ALL SELECT 'all', 'all', vehicle_id FROM lives
+), ages AS (
+  SELECT spec, value, time_step, count(*) FILTER (repaired) AS n_repaired, count(*) FILTER (NOT repaired) AS n_censored
+  FROM members JOIN lives USING (vehicle_id) GROUP BY ALL
+), risks AS (
+  SELECT *, CAST(sum(n_repaired + n_censored) OVER (PARTITION BY spec, value ORDER BY time_step DESC) AS BIGINT) AS n_at_risk
+  FROM ages
+)
+SELECT spec, value, time_step, n_at_risk, n_repaired, n_censored,
+       product(1 - n_repaired / n_at_risk) OVER (PARTITION BY spec, value ORDER BY time_step) AS survival
+FROM risks
+"""
