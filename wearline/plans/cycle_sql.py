@@ -80,3 +80,24 @@ SELECT line_id, 1 AS is_labeled FROM a, k WHERE a.r <= k.k
 UNION ALL
 SELECT line_id, 0 AS is_labeled FROM b, k WHERE b.r <= k.k
 """
+
+CYCLE_LINE_AUDIT = """
+WITH fields AS (
+  SELECT source_file, line_id, regexp_extract_all(line, '[^ \\t]+') AS f FROM cycle_lines
+), judged AS (
+  SELECT source_file, line_id, CASE
+    WHEN len(f) = 0 THEN 'blank' WHEN len(f) < 26 THEN 'short'
+    WHEN NOT (regexp_full_match(f[1], '[0-9]+') AND regexp_full_match(f[2], '[0-9]+')) THEN 'bad_key'
+    WHEN len(list_filter(f[3:26], lambda x: coalesce(isfinite(TRY_CAST(x AS DOUBLE)), false))) < 24 THEN 'bad_value'
+    END AS fault, TRY_CAST(f[1] AS BIGINT) AS unit, TRY_CAST(f[2] AS BIGINT) AS cycle
+  FROM fields
+), placed AS (
+  SELECT *, row_number() OVER (PARTITION BY source_file, fault, unit, cycle ORDER BY line_id) AS place FROM judged
+)
+SELECT source_file, count(*) AS n_lines, count(*) FILTER (fault = 'blank') AS n_blank,
+       count(*) FILTER (fault = 'short') AS n_short, count(*) FILTER (fault = 'bad_key') AS n_bad_key,
+       count(*) FILTER (fault = 'bad_value') AS n_bad_value,
+       count(*) FILTER (fault IS NULL AND place > 1) AS n_repeated,
+       count(*) FILTER (fault IS NULL AND place = 1) AS n_accepted
+FROM placed GROUP BY source_file
+"""
