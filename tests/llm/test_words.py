@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 import pytest
 from rows import documents, frame
 from tokenizers import Tokenizer
@@ -47,3 +48,16 @@ def test_frame(spark, library):
         assert r["token_ids"] == ids and r["n_tokens"] == len(ids) and r["size"] == "clash"
         assert r["decoded"] == library.decode(ids, skip_special_tokens=False)
     assert word_bpe.encode_as_words(frame(spark, []), path).count() == 0
+
+
+def test_decoding_in_parts(codec, library, monkeypatch):
+    texts = ["one two", "", "three <|endoftext|> four", "five"]
+    ids = codec.encode(texts)
+    rows = pa.array([[1], *ids, None, []], pa.list_(pa.int32())).slice(1)
+    expected = [library.decode(i, skip_special_tokens=False) for i in ids] + ["", ""]
+    for part in (1 << 22, 3):
+        monkeypatch.setattr(word_bpe, "BATCH_IDS", part)
+        assert codec.decode_array(rows).to_pylist() == expected
+    assert codec.decode_array(rows.slice(0, 0)).to_pylist() == []
+    with pytest.raises(LookupError):
+        codec.decode_array(pa.array([[1 << 30]], pa.list_(pa.int32())))

@@ -17,6 +17,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +29,8 @@ WORD_END = "</w>"
 REMEMBERED = 1 << 20
 # Texts are encoded together up to about this size.
 BATCH_CHARS = 1 << 22
+# Ids are decoded together up to about this number.
+BATCH_IDS = 1 << 22
 # Control characters that str.split takes for white space, but vocabulary files do not.
 SEPARATORS = re.compile(r"[\x1c-\x1f]")
 CHUNK = re.compile(r"(?:\S|[\x1c-\x1f])+")
@@ -63,7 +66,8 @@ class WordBpe:
         self._pieces = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
         self._special: dict[str, int] = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self._split_special = re.compile("|".join(f"({re.escape(t)})" for t in self._special)).split
-        self._names = {i: t for t, i in (vocabulary | self._special).items()}
+        names = {i: t for t, i in (vocabulary | self._special).items()}
+        self._names = pa.array(map(names.get, range(max(names) + 1)), pa.string())
         merges = [tuple(m.split(" ") if isinstance(m, str) else m) for m in spec["model"]["merges"]]
         self._rank = {pair: n for n, pair in enumerate(merges)}
         #: How each token came about: its two parts. Single letters have none.
@@ -216,9 +220,22 @@ class WordBpe:
                 some, size = [], 0
         return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
 
-    def decode(self, ids: Iterable[int]) -> str:
-        """The tokens of ``ids`` with a blank between each two, special ones included."""
-        return " ".join(map(self._names.__getitem__, ids))
+    def decode_array(self, rows: pa.ListArray) -> pa.Array:
+        """The tokens of each row's ids with a blank between each two, special ones included; null counts as no ids.
+
+        Goes through a bounded part at a time; an id outside the vocabulary raises LookupError.
+        """
+        ends = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(rows), 0).to_numpy(), dtype=np.int64)])
+        parts, row = [], 0
+        while row < len(rows):
+            stop = max(row + 1, int(np.searchsorted(ends, ends[row] + BATCH_IDS, side="right")) - 1)
+            names = self._names.take(rows.slice(row, stop - row).flatten())
+            if names.null_count:
+                raise KeyError("an id is not in the vocabulary")
+            offsets = pa.array((ends[row:stop + 1] - ends[row]).astype(np.int32))
+            parts.append(pc.binary_join(pa.ListArray.from_arrays(offsets, names), " "))
+            row = stop
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.string())
 
 
 @lru_cache(maxsize=2)
@@ -250,7 +267,7 @@ def decode_words(docs: DataFrame, vocabulary_path: str, ids_col: str = "token_id
     """Adds ``decoded``, the tokens of each row's ids as text, to ``docs``; null counts as no ids.
 
     Case and white space do not come back, for the vocabulary keeps neither. An id
-    outside the vocabulary raises KeyError.
+    outside the vocabulary raises LookupError.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -259,6 +276,6 @@ def decode_words(docs: DataFrame, vocabulary_path: str, ids_col: str = "token_id
 
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
-        return pa.array([_codec(file.value).decode(row.as_py() or ()) for row in ids], pa.string())
+        return _codec(file.value).decode_array(ids)
 
     return docs.withColumn("decoded", decode(F.col(ids_col)))
