@@ -1,22 +1,28 @@
 """Summaries of labeled tables: label counts, RUL statistics, table shape,
 histograms and kernel density curves.
 
-Each summary is one aggregate pass; statistics for all columns are fitted in
-the same ``agg``.
+Statistics for all columns are fitted in the same ``agg``; only exact quartiles
+and density curves read their one column more than once.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from functools import reduce
+from operator import mul
 
-import numpy as np
-import pandas as pd
+from numpy.polynomial.hermite_e import herme2poly
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wearline.functions.expressions import finite_or_null, nan_to_null, q
-from wearline.session import ship_package
+from wearline.operators.selection import exact_quantiles
+from wearline.sources.sinks import WorkTables
+
+# Density curves: cells per bandwidth, terms of the series in a cell, and the bandwidths
+# beyond which the kernel is too small for a double.
+CELLS_PER_BANDWIDTH, KERNEL_TERMS, KERNEL_REACH = 2, 14, 39
 
 
 def label_distribution(df: DataFrame, rul: str = "RUL") -> DataFrame:
@@ -39,21 +45,24 @@ def describe(df: DataFrame, column: str = "RUL", approximate: bool = False,
              accuracy: int = 100000) -> DataFrame:
     """n, mean, sample std, min, quartiles and max of the non-null values.
 
-    Exact quartiles interpolate linearly at position p (n - 1); the exact
-    aggregate keeps a count per distinct value, so it scales with the number
-    of distinct values. ``approximate`` uses a quantile sketch instead.
+    Exact quartiles interpolate linearly at position p (n - 1). They are found by
+    counting, so the number of distinct values does not matter; the column is
+    stored for that while this runs. ``approximate`` uses a quantile sketch in
+    one pass instead.
     """
-    c = F.col(q(column))
-    probs = [0.25, 0.5, 0.75]
-    quart = (F.percentile_approx(c, probs, accuracy) if approximate
-             else F.percentile(c, F.array(*[F.lit(p) for p in probs])))
-    agg = df.agg(F.count(c).alias("n"), F.avg(c).alias("mean"), F.stddev_samp(c).alias("std"),
-                 F.min(c).alias("min"), quart.alias("_q"), F.max(c).alias("max"))
-    return agg.select("n", "mean", "std", F.col("min").cast("double").alias("min"),
-                      F.col("_q")[0].cast("double").alias("q25"),
-                      F.col("_q")[1].cast("double").alias("q50"),
-                      F.col("_q")[2].cast("double").alias("q75"),
-                      F.col("max").cast("double").alias("max"))
+    c = F.col(q(column)).cast("double").alias("v")
+    shares = [0.25, 0.5, 0.75]
+    figures = [F.count("v").alias("n"), F.avg("v").alias("mean"), F.stddev_samp("v").alias("std"), F.min("v").alias("min")]
+    if approximate:
+        return df.select(c).agg(*figures, F.percentile_approx("v", shares, accuracy).alias("_q"), F.max("v").alias("max")).select(
+            "n", "mean", "std", "min", *[F.col("_q")[i].alias(f"q{int(100 * p)}") for i, p in enumerate(shares)], "max")
+    with WorkTables(df.sparkSession) as work:
+        values = work.keep(df.select(c).where("v IS NOT NULL"))
+        row = values.agg(*figures, F.max("v").alias("max")).first()
+        quartiles = exact_quantiles(values, "v", shares, row["n"])
+    return df.sparkSession.createDataFrame(
+        [(row["n"], row["mean"], row["std"], row["min"], *quartiles, row["max"])],
+        "n long, mean double, std double, min double, q25 double, q50 double, q75 double, max double")
 
 
 def profile_table(df: DataFrame) -> DataFrame:
@@ -135,43 +144,56 @@ def histogram(df: DataFrame, column: str, bins: int = 30) -> DataFrame:
 
 
 def density_curve(df: DataFrame, column: str, points: int = 200, bins: int = 30) -> DataFrame:
-    """Gaussian kernel density over [min, max] of the finite values.
+    """Gaussian kernel density over [min, max] of the finite values, at ``points`` places.
 
-    Bandwidth h = s n^(-1/5) (s the sample deviation). Each partition sums the
-    kernel over its own values for all grid points with NumPy and emits one
-    partial vector; the partials are then summed per point, so no value is
-    paired with the grid outside its own task.
+    Bandwidth h = s n^(-1/5) (s the sample deviation). Values are not paired with
+    the places: each cell of half a bandwidth sums the powers of its values'
+    distances from its middle, and a Hermite series over those sums gives what the
+    cell adds to a place, within rounding of the direct sum.
     """
     spark = df.sparkSession
     v = df.select(finite_or_null(F.col(q(column)).cast("double")).alias("v")).filter(F.col("v").isNotNull())
     st = v.agg(F.count("v").alias("n"), F.stddev_samp("v").alias("s"),
                F.min("v").alias("lo"), F.max("v").alias("hi")).first()
     n = int(st["n"])
-    grid_df = spark.range(points).select(F.col("id").cast("int").alias("point"))
+    grid = spark.range(points).select(F.col("id").cast("int").alias("point"))
     if n < 2 or not st["s"]:
-        return grid_df.select("point", F.lit(None).cast("double").alias("x"),
-                              F.lit(None).cast("double").alias("density"),
-                              F.lit(None).cast("double").alias("scaled"))
+        return grid.select("point", F.lit(None).cast("double").alias("x"),
+                           F.lit(None).cast("double").alias("density"),
+                           F.lit(None).cast("double").alias("scaled"))
     lo, hi, s = float(st["lo"]), float(st["hi"]), float(st["s"])
     h = s * n ** (-0.2)
-    xs = lo + np.arange(points) * (hi - lo) / (points - 1)
-
-    def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        acc = np.zeros(points)
-        for b in batches:
-            vals = b["v"].to_numpy(dtype=np.float64)
-            for start in range(0, len(vals), 4096):
-                z = (xs[None, :] - vals[start:start + 4096, None]) / h
-                acc += np.exp(-0.5 * z * z).sum(axis=0)
-        yield pd.DataFrame({"point": np.arange(points, dtype=np.int32), "k": acc})
-
-    ship_package(v.sparkSession)
-    sums = v.mapInPandas(partial, "point int, k double").groupBy("point").agg(F.sum("k").alias("k"))
-    norm = 1.0 / (n * h * math.sqrt(2 * math.pi))
-    scale = n * (hi - lo) / bins
-    return (sums.select("point", (F.lit(lo) + F.col("point") * F.lit((hi - lo) / (points - 1))).alias("x"),
-                        (F.col("k") * F.lit(norm)).alias("density"))
-            .withColumn("scaled", F.col("density") * F.lit(scale)).orderBy("point"))
+    step = (hi - lo) / (points - 1)
+
+    away = (F.col("v") - lo) / h
+    cell = F.floor(away * CELLS_PER_BANDWIDTH)
+    placed = v.select(cell.alias("cell"), (away - (cell + 0.5) / CELLS_PER_BANDWIDTH).alias("t"))
+    sums = placed.groupBy("cell").agg(*[F.sum(_power(F.col("t"), k) / math.factorial(k)).alias(f"m{k}")
+                                        for k in range(KERNEL_TERMS)])
+    # The series sum_k m_k He_k(u), sorted by powers of u.
+    hermite = [herme2poly([0] * k + [1]) for k in range(KERNEL_TERMS)]
+    series = [sum((F.col(f"m{k}") * float(hermite[k][p]) for k in range(p, KERNEL_TERMS, 2)), F.lit(0.0)).alias(f"c{p}")
+              for p in range(KERNEL_TERMS)]
+    middle = (F.col("cell") + 0.5) * (h / CELLS_PER_BANDWIDTH)
+    reach = KERNEL_REACH * h
+    first = F.greatest(F.ceil((middle - reach) / step), F.lit(0))
+    last = F.least(F.floor((middle + reach) / step), F.lit(points - 1))
+    near = sums.select(middle.alias("middle"), *series, first.alias("first"), last.alias("last")).where("first <= last").select(
+        "*", F.explode(F.sequence("first", "last")).alias("point")).withColumn("u", (F.col("point") * step - F.col("middle")) / h)
+    total = F.lit(0.0)
+    for p in reversed(range(KERNEL_TERMS)):
+        total = total * F.col("u") + F.col(f"c{p}")
+    kernel = near.groupBy(F.col("point").cast("int").alias("point")).agg(
+        F.sum(total * F.exp(-0.5 * F.col("u") * F.col("u"))).alias("k"))
+    density = F.coalesce("k", F.lit(0.0)) / (n * h * math.sqrt(2 * math.pi))
+    return (grid.join(kernel, "point", "left")
+            .select("point", (F.lit(lo) + F.col("point") * step).alias("x"), density.alias("density"))
+            .withColumn("scaled", F.col("density") * (n * (hi - lo) / bins)).orderBy("point"))
+
+
+def _power(c: Column, k: int) -> Column:
+    """``c`` to the power ``k`` by multiplication."""
+    return F.lit(1.0) if k == 0 else reduce(mul, [c] * k)
 
 
 def split_sizes(df: DataFrame, split_col: str = "split",
