@@ -111,10 +111,11 @@ def category_text(c: str) -> Column:
     return F.coalesce(F.col(q(c)).cast("string"), F.lit(UNKNOWN))
 
 
-def fit_codes(df: DataFrame, spec: RecipeSpec) -> dict:
+def fit_codes(df: DataFrame, spec: RecipeSpec, codes_path: str | None = None) -> dict:
     """Code table per category column: 0, 1, ... in binary string order or by first appearance.
 
     Returns where each table (``value``, ``code``) is written and how many values it has.
+    They go to ``codes_path``, or to a new folder that stays.
     """
     if not spec.categorical:
         return {}
@@ -129,7 +130,7 @@ def fit_codes(df: DataFrame, spec: RecipeSpec) -> dict:
         order = [F.col("first"), F.col("value")]
     ranked = key_positions(values, "feature", order, "rank")
     sizes = {r["feature"]: r["n"] for r in ranked.groupBy("feature").agg(F.max("rank").alias("n")).collect()}
-    path = run_folder(df.sparkSession, "category_codes")
+    path = codes_path or run_folder(df.sparkSession, "category_codes")
     ranked.select("feature", "value", (F.col("rank") - 1).cast("int").alias("code")).write.partitionBy(
         "feature").parquet(path)
     return {c: {"n": sizes.get(i, 0), "path": f"{path}/feature={i}"} for i, c in enumerate(spec.categorical)}
@@ -199,11 +200,15 @@ def fit_scale(prepared: DataFrame, names: Sequence[str], spec: RecipeSpec) -> tu
     return offset, divisor
 
 
-def fit_features(df: DataFrame, spec: RecipeSpec) -> FittedFeatures:
-    """Fit fill values, vocabularies and scaling on the rows each recipe names."""
+def fit_features(df: DataFrame, spec: RecipeSpec, codes_path: str | None = None) -> FittedFeatures:
+    """Fit fill values, vocabularies and scaling on the rows each recipe names.
+
+    ``df`` is read once for each of them, so it should be a stored table.
+    ``codes_path`` is where the vocabularies go (see ``fit_codes``).
+    """
     order = spec.order or [*spec.numeric, *spec.boolean, *spec.categorical]
     fill = fit_fill(df, spec)
-    codes = fit_codes(df, spec)
+    codes = fit_codes(df, spec, codes_path)
     base, exprs = prepared_columns(df, spec, fill, codes)
     keep = [c for c in base.columns if c not in exprs]
     prepared = base.select(*[q(c) for c in keep], *[exprs[c].alias(c) for c in order])

@@ -16,6 +16,7 @@ from wearline.operators.labels import sensor_columns
 from wearline.plans import alarm, cycle, fleet
 from wearline.plans.alarm import KEYS, normalize_temporal
 from wearline.sources.cycle_text import CYCLE_FEATURES
+from wearline.sources.sinks import WorkTables, write_table
 from wearline.sources.tables import read_table
 
 FLEET_ID = ["readout_id", "spec_rank"]
@@ -57,8 +58,20 @@ def contrastive_recipe(lab: DataFrame, specs: list[str] = SPECS) -> FE.RecipeSpe
                          fill="mean", encode="sorted", scale="minmax", scale_rows="RUL = -1")
 
 
-def fleet_feature_rows(spark: SparkSession, folder: str, kind: str, unseen: str = "error"):
-    """(rows to featurize, fitted state) for a fleet recipe."""
+def write_features(lab: DataFrame, spec: FE.RecipeSpec, keep: list[str], job: str, rows: str | None = None) -> DataFrame:
+    """Features of ``lab`` by the recipe ``spec``, with the columns ``keep``; written.
+
+    The table is stored once and fitted and transformed from there. ``rows`` names the
+    rows that get features (None: all).
+    """
+    with WorkTables(lab.sparkSession) as work:
+        stored = work.keep(lab)
+        fitted = FE.fit_features(stored, spec, work.place())
+        return write_table(FE.apply_features(stored if rows is None else stored.filter(rows), fitted, keep), job)
+
+
+def fleet_features(spark: SparkSession, folder: str, kind: str, unseen: str = "error") -> DataFrame:
+    """The feature table of a fleet recipe."""
     lab = fleet.labeled(spark, folder)
     if kind == "plain":
         lab = lab.filter("RUL >= 0")
@@ -69,16 +82,8 @@ def fleet_feature_rows(spark: SparkSession, folder: str, kind: str, unseen: str
         spec = contrastive_recipe(lab)
     else:
         spec = fleet_recipe(kind, fleet_sensors(spark, folder), unseen=unseen)
-    fitted = FE.fit_features(lab, spec)
-    if kind in ("ae", "contrastive"):
-        lab = lab.filter(LABELED_OR_UNLABELED)
-    return lab, fitted
-
-
-def fleet_features(spark: SparkSession, folder: str, kind: str, unseen: str = "error") -> DataFrame:
-    rows, fitted = fleet_feature_rows(spark, folder, kind, unseen)
     keep = [*FLEET_ID, "RUL"] + ([] if kind in ("plain", "eda") else ["label_state"])
-    return FE.apply_features(rows, fitted, keep)
+    return write_features(lab, spec, keep, f"features_{kind}", LABELED_OR_UNLABELED if kind in ("ae", "contrastive") else None)
 
 
 def features_ae(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,9 +112,8 @@ def features_eda(spark: SparkSession, folder: str) -> DataFrame:
 
 def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
     """The ae features for every labeled-table row, neither rows included."""
-    lab = fleet.labeled(spark, folder)
-    fitted = FE.fit_features(lab, fleet_recipe("ae", fleet_sensors(spark, folder)))
-    return FE.apply_features(lab, fitted, [*FLEET_ID, "RUL"])
+    return write_features(fleet.labeled(spark, folder), fleet_recipe("ae", fleet_sensors(spark, folder)),
+                          [*FLEET_ID, "RUL"], "features_assembled")
 
 
 def _prepared(df: DataFrame, spec: FE.RecipeSpec, keep: list[str]) -> DataFrame:
@@ -182,15 +186,10 @@ def alarm_recipe(lab: DataFrame) -> FE.RecipeSpec:
                          cleanup=False, dtype="float")
 
 
-def alarm_feature_rows(lab: DataFrame):
-    table = normalize_temporal(lab)
-    fitted = FE.fit_features(table, alarm_recipe(lab))
-    return table.filter("RUL >= 0 OR RUL = -1"), fitted
-
-
 def features_alarm(spark: SparkSession, folder: str) -> DataFrame:
-    rows, fitted = alarm_feature_rows(alarm.labeled(spark, folder))
-    return FE.apply_features(rows, fitted, [*ALARM_ID, "RUL"])
+    lab = alarm.labeled(spark, folder)
+    return write_features(normalize_temporal(lab), alarm_recipe(lab), [*ALARM_ID, "RUL"], "features_alarm",
+                          "RUL >= 0 OR RUL = -1")
 
 
 def features_alarm_no_helpers(spark: SparkSession, folder: str) -> DataFrame:
@@ -200,8 +199,7 @@ def features_alarm_no_helpers(spark: SparkSession, folder: str) -> DataFrame:
     a model that sees them looks better than it is.
     """
     lab = normalize_temporal(alarm.labeled(spark, folder).drop("machine_id", *alarm.HELPERS))
-    fitted = FE.fit_features(lab, alarm_recipe(lab))
-    return FE.apply_features(lab, fitted, [*ALARM_ID, "RUL"])
+    return write_features(lab, alarm_recipe(lab), [*ALARM_ID, "RUL"], "features_alarm_no_helpers")
 
 
 def latent_view_recipe() -> FE.RecipeSpec:
@@ -210,7 +208,6 @@ def latent_view_recipe() -> FE.RecipeSpec:
 
 
 def features_latent_view(spark: SparkSession, folder: str) -> DataFrame:
-    lab = cycle.labeled(spark, folder)
-    fitted = FE.fit_features(lab, latent_view_recipe())
-    rows = lab.filter("RUL >= 0 OR RUL = -1").withColumn("is_labeled", F.col("RUL") >= 0)
-    return FE.apply_features(rows, fitted, ["line_id", "is_labeled", "RUL"])
+    lab = cycle.labeled(spark, folder).withColumn("is_labeled", F.col("RUL") >= 0)
+    return write_features(lab, latent_view_recipe(), ["line_id", "is_labeled", "RUL"], "features_latent_view",
+                          "RUL >= 0 OR RUL = -1")

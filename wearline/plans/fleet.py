@@ -15,7 +15,7 @@ from wearline.functions.expressions import finite_or_null, is_labeled, is_unlabe
 from wearline.operators import metrics, profile, sampling
 from wearline.operators.joins import attach_outcomes, attach_specifications, spec_columns
 from wearline.operators.labels import censored_rul, fleet_labeled, sensor_columns
-from wearline.sources.sinks import write_table
+from wearline.sources.sinks import WorkTables, write_table
 from wearline.sources.tables import fleet_tables, read_table
 
 ROW_ID = ("readout_id", "spec_rank")
@@ -94,13 +94,18 @@ def sensor_density_curve(spark: SparkSession, folder: str, column: str = "gauge_
 
 
 def split_frame(spark: SparkSession, folder: str) -> DataFrame:
-    lab = labeled(spark, folder).filter(is_labeled(F.col("RUL")))
-    return sampling.assign_split(lab, ROW_ID, seed=42, test=0.2, validation=0.2)
+    """The identity, RUL and split of every labeled row; written.
+
+    The rows are joined and labeled once, then counted and ranked from a work table.
+    """
+    with WorkTables(spark) as work:
+        lab = work.keep(labeled(spark, folder).filter(is_labeled(F.col("RUL"))).select(*ROW_ID, "RUL"))
+        return write_table(sampling.assign_split(lab, ROW_ID, seed=42, test=0.2, validation=0.2), "fleet_split")
 
 
 def assign_split(spark: SparkSession, folder: str) -> DataFrame:
     """Reproducible train/validation/test split of labeled rows; written."""
-    return write_table(split_frame(spark, folder).select(*ROW_ID, "split"), "fleet_split")
+    return split_frame(spark, folder).select(*ROW_ID, "split")
 
 
 def assign_split_by_asset(spark: SparkSession, folder: str) -> DataFrame:
