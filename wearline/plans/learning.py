@@ -9,7 +9,7 @@ networks and feature state are saved, so scoring can run as a separate job.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,7 +49,12 @@ class Presets:
     finetune_contrastive: TrainConfig | None
     finetune_variational: TrainConfig | None
     head_dropout: float = 0.0
-    extra: dict = field(default_factory=dict)
+
+    def changed(self, latent: int | None = None, epochs: int | None = None) -> Presets:
+        """These settings with another latent size, or with at most ``epochs`` epochs in every stage."""
+        stages = {} if epochs is None else {
+            name: replace(cfg, epochs=min(epochs, cfg.epochs)) for name, cfg in vars(self).items() if isinstance(cfg, TrainConfig)}
+        return replace(self, latent=latent or self.latent, **stages)
 
 
 FLEET_PRESETS = Presets(
@@ -86,6 +91,7 @@ class Domain:
     ids: list
     labeled: DataFrame            # the labeled table, with label_state
     recipe: callable              # kind -> RecipeSpec
+    one_recipe: bool = False      # whether all models share the recipe, so that features are made once
 
 
 @dataclass
@@ -125,7 +131,7 @@ def alarm_domain(spark: SparkSession, folder: str) -> Domain:
 
     def recipe(kind, unseen="keep"):
         return spec
-    return Domain("alarm", ["vehicle_id", "time_step"], table, recipe)
+    return Domain("alarm", ["vehicle_id", "time_step"], table, recipe, one_recipe=True)
 
 
 def without_helpers(d: Domain) -> Domain:
@@ -145,7 +151,7 @@ def feature_table(d: Domain, kind: str, split: DataFrame) -> DataFrame:
     """Features of a recipe with label_state and split (null for unlabeled rows); checkpointed."""
     lab = d.labeled
     rows = lab
-    if kind == "plain" and d.name != "alarm":  # the alarm models share one recipe over all rows
+    if kind == "plain" and not d.one_recipe:
         rows = lab.filter("RUL >= 0")
     elif kind == "vae":
         rows = lab.filter("label_state IN ('labeled', 'unlabeled')")
@@ -240,8 +246,7 @@ def run_experiment(spark: SparkSession, d: Domain, presets: Presets, split: Data
         plans.append(("noisy_autoencoder", "ae", presets.head))
     by_recipe, feats, encoders, results = {}, {}, {}, []
     for kind, recipe, head_cfg in plans:
-        # The alarm models share one recipe, so their features are made once.
-        key = "all" if presets is ALARM_PRESETS else recipe
+        key = "all" if d.one_recipe else recipe
         if key not in by_recipe:
             by_recipe[key] = feature_table(d, recipe, split)[0]
         feats[kind] = by_recipe[key]
@@ -279,33 +284,33 @@ def cycle_map(encoders: dict, feats: dict) -> DataFrame:
     return latent_map(encoders, sampled, ["line_id"]).withColumnRenamed("line_id", "row_id")
 
 
-def fleet_experiment(spark: SparkSession, folder: str) -> Experiment:
+def fleet_experiment(spark: SparkSession, folder: str, presets: Presets = FLEET_PRESETS) -> Experiment:
     d = fleet_domain(spark, folder)
-    return run_experiment(spark, d, FLEET_PRESETS, split_table(d))
+    return run_experiment(spark, d, presets, split_table(d))
 
 
-def alarm_experiment(spark: SparkSession, folder: str) -> Experiment:
+def alarm_experiment(spark: SparkSession, folder: str, presets: Presets = ALARM_PRESETS) -> Experiment:
     d = alarm_domain(spark, folder)
-    return run_experiment(spark, d, ALARM_PRESETS, split_table(d, min_rows=MIN_ALARM_LABELS))
+    return run_experiment(spark, d, presets, split_table(d, min_rows=MIN_ALARM_LABELS))
 
 
-def fleet_study(spark: SparkSession, folder: str) -> DataFrame:
+def fleet_study(spark: SparkSession, folder: str, presets: Presets = FLEET_PRESETS) -> DataFrame:
     """The fleet experiment: five predictors' test MAE."""
-    return fleet_experiment(spark, folder).comparison
+    return fleet_experiment(spark, folder, presets).comparison
 
 
-def cycle_study(spark: SparkSession, folder: str) -> DataFrame:
+def cycle_study(spark: SparkSession, folder: str, presets: Presets = FLEET_PRESETS) -> DataFrame:
     """The run-to-failure experiment, with the readings and the latent map written alongside."""
     write_table(cycle.readings(spark, folder), "cycle_readings")
     d = cycle_domain(spark, folder)
-    done = run_experiment(spark, d, FLEET_PRESETS, split_table(d))
+    done = run_experiment(spark, d, presets, split_table(d))
     write_table(cycle_map(done.encoders, done.feats), "cycle_latent_map")
     return done.comparison
 
 
-def alarm_study(spark: SparkSession, folder: str) -> DataFrame:
+def alarm_study(spark: SparkSession, folder: str, presets: Presets = ALARM_PRESETS) -> DataFrame:
     """The alarm experiment; fails below 100 labeled rows."""
-    return alarm_experiment(spark, folder).comparison
+    return alarm_experiment(spark, folder, presets).comparison
 
 
 def model_comparison(spark: SparkSession, folder: str) -> DataFrame:
@@ -358,10 +363,10 @@ def _fleet_feats(spark, folder, recipe):
     return d, feats, fitted
 
 
-def fit_mlp(spark: SparkSession, folder: str) -> DataFrame:
+def fit_mlp(spark: SparkSession, folder: str, presets: Presets = FLEET_MLP) -> DataFrame:
     """The plain network on fleet train rows; predictions for every labeled row; model saved."""
     d, feats, _ = _fleet_feats(spark, folder, "plain")
-    model, _ = fit_plain(d, feats, FLEET_MLP)
+    model, _ = fit_plain(d, feats, presets)
     save(spark, model, "fleet_plain_mlp")
     return labeled_predictions(d, model, feats).select(*d.ids, "split", "prediction")
 
@@ -382,42 +387,42 @@ def fleet_training_resume(spark: SparkSession, folder: str, stop_after: int = 3)
     return spark.createDataFrame(rows, "epoch int, val_loss double, resumed_val_loss double")
 
 
-def fit_autoencoder(spark: SparkSession, folder: str) -> DataFrame:
+def fit_autoencoder(spark: SparkSession, folder: str, presets: Presets = FLEET_PRESETS) -> DataFrame:
     d, feats, _ = _fleet_feats(spark, folder, "ae")
-    enc, hist = pretrain(d, "autoencoder", feats, FLEET_PRESETS)
+    enc, hist = pretrain(d, "autoencoder", feats, presets)
     save(spark, enc, "fleet_autoencoder_encoder")
     return _history(spark, hist)
 
 
-def fit_vae(spark: SparkSession, folder: str) -> DataFrame:
+def fit_vae(spark: SparkSession, folder: str, presets: Presets = FLEET_PRESETS) -> DataFrame:
     d, feats, _ = _fleet_feats(spark, folder, "vae")
-    enc, hist = pretrain(d, "variational", feats, FLEET_PRESETS)
+    enc, hist = pretrain(d, "variational", feats, presets)
     save(spark, enc, "fleet_variational_encoder")
     return _history(spark, hist)
 
 
-def fit_contrastive(spark: SparkSession, folder: str) -> DataFrame:
+def fit_contrastive(spark: SparkSession, folder: str, presets: Presets = FLEET_PRESETS) -> DataFrame:
     d, feats, _ = _fleet_feats(spark, folder, "contrastive")
-    enc, hist = pretrain(d, "contrastive", feats, FLEET_PRESETS)
+    enc, hist = pretrain(d, "contrastive", feats, presets)
     save(spark, enc, "fleet_contrastive_encoder")
     return _history(spark, hist, with_val=False)
 
 
-def fit_noisy_autoencoder(spark: SparkSession, folder: str) -> DataFrame:
+def fit_noisy_autoencoder(spark: SparkSession, folder: str, presets: Presets = ALARM_PRESETS) -> DataFrame:
     d = alarm_domain(spark, folder)
     split = split_table(d, min_rows=MIN_ALARM_LABELS)
     feats, _ = feature_table(d, "ae", split)
-    enc, hist = pretrain(d, "noisy_autoencoder", feats, ALARM_PRESETS)
+    enc, hist = pretrain(d, "noisy_autoencoder", feats, presets)
     save(spark, enc, "alarm_noisy_autoencoder_encoder")
     return _history(spark, hist)
 
 
-def fit_frozen_head(spark: SparkSession, folder: str) -> DataFrame:
+def fit_frozen_head(spark: SparkSession, folder: str, presets: Presets = FLEET_PRESETS) -> DataFrame:
     """A head on the frozen, pretrained fleet autoencoder; predictions for every labeled row."""
     d, feats, _ = _fleet_feats(spark, folder, "ae")
-    enc, _ = pretrain(d, "autoencoder", feats, FLEET_PRESETS)
+    enc, _ = pretrain(d, "autoencoder", feats, presets)
     path = save(spark, enc, "fleet_autoencoder_encoder")
-    head, _ = fit_head(d, load_model(spark, path), feats, FLEET_PRESETS.head, FLEET_PRESETS)
+    head, _ = fit_head(d, load_model(spark, path), feats, presets.head, presets)
     save(spark, head, "fleet_autoencoder_head")
     return labeled_predictions(d, head, feats).select(*d.ids, "split", "prediction")
 
