@@ -78,6 +78,14 @@ def test_common_lines_inside_pages_stay(spark):
         assert r["text"].strip("\n") == own.get(r["doc_id"], "") and r["n_dropped_lines"] == 2
 
 
+def test_common_lines_between_own_ones_go(spark):
+    """A notice inside every page goes; lines that open or close an indented block stay."""
+    own = {i: f"First {i}\n{{0}}try:\n    run({i})\n}}}}\n\n{{0}}Last {i}" for i in range(40)}
+    rows = [(i, text.format("Share this page\n"), None, "a", None, None, None) for i, text in own.items()]
+    for r in drop_boilerplate_lines(frame(spark, rows)).collect():
+        assert r["text"] == own[r["doc_id"]].format("") and r["n_dropped_lines"] == 2
+
+
 def plain_fingerprint(text: str | None) -> int:
     words = re.findall(r"[^\x20\x09-\x0D]+", ascii_lower(text or ""))
     shingles = [" ".join(words[i:i + 3]) for i in range(len(words) - 2)] or ([" ".join(words)] if words else [])

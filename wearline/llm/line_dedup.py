@@ -1,7 +1,8 @@
-"""Removal of headers and footers: lines that a site repeats on many of its pages, at their start and end.
+"""Removal of lines that a site repeats on many of its pages, wherever they stand: menus, notices, footers.
 
-Lines between a page's own ones stay however common they are, and so do indented lines,
-which belong to the one above: ``return None`` is no footer of the code that it ends.
+Indented lines stay, for they belong to the one above: ``return None`` is no footer of the
+code that it ends. So do common lines next to an indented one between a page's own lines,
+which open or close its block, such as ``try:`` and ``}``.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wearline.llm.tables import SPACE_CLASS, broadcast_if_small, checkpointed, computed_once, unused_name
 
-# A header or footer of one section or licence is on one page in a hundred or more, other lines on far fewer.
+# A repeated line of one section or licence is on one page in a hundred or more, other lines on far fewer.
 BOILERPLATE_RATIO = 0.01
 MIN_PAGES = 5
 
@@ -39,23 +40,30 @@ def boilerplate_lines(docs: DataFrame, site_col: str = "source", text_col: str =
             .groupBy("site").agg(F.collect_set("line").alias("hashes")))
 
 
-def _between_boilerplate(lines: Column, hashes: Column) -> Column:
-    """``lines`` without those in ``hashes`` that stand before the first or after the last other line with a word."""
+def _without_boilerplate(lines: Column, hashes: Column) -> Column:
+    """``lines`` without those in ``hashes``, except for the ends of indented blocks between the page's own lines."""
 
-    def own_lines(is_common: Column) -> Column:
-        first = F.array_position(is_common, F.lit(False))
-        last = F.size(lines) + 1 - F.array_position(F.reverse(is_common), F.lit(False))
-        return F.filter(lines, lambda x, i: ~F.coalesce(F.get(is_common, i), F.lit(False)) | (first > 0) & (
-            i + 1 > first) & (i + 1 < last))
+    def own_lines(kinds: Column) -> Column:
+        is_own = F.transform(kinds, lambda kind: kind != "common")
+        first, after = F.array_position(is_own, F.lit(True)), F.array_position(F.reverse(is_own), F.lit(True))
+        return computed_once(F.struct(first.alias("first"), (F.size(lines) + 1 - after).alias("last")),
+                             lambda own: F.filter(lines, lambda x, i: stays(kinds, own, i)))
 
-    has_word = F.transform(lines, lambda x: F.when(
-        x.rlike(f"[^{SPACE_CLASS}]"), x.rlike(f"^[^{SPACE_CLASS}]") & F.array_contains(hashes, F.xxhash64(x))))
-    return computed_once(has_word, own_lines)
+    def stays(kinds: Column, own: Column, i: Column) -> Column:
+        def is_kind(at: Column, kind: str) -> Column:
+            return F.coalesce(F.get(kinds, at) == kind, F.lit(False))
+
+        return ~is_kind(i, "common") | (own["first"] > 0) & (i + 1 > own["first"]) & (i + 1 < own["last"]) & (
+            is_kind(i - 1, "indented") | is_kind(i + 1, "indented"))
+
+    kinds = F.transform(lines, lambda x: F.when(x.rlike(f"[^{SPACE_CLASS}]"), F.when(
+        x.rlike(f"^[{SPACE_CLASS}]"), "indented").when(F.array_contains(hashes, F.xxhash64(x)), "common").otherwise("own")))
+    return computed_once(kinds, own_lines)
 
 
 def drop_boilerplate_lines(docs: DataFrame, site_col: str = "source", text_col: str = "text",
                            max_ratio: float = BOILERPLATE_RATIO, min_pages: int = MIN_PAGES) -> DataFrame:
-    """``docs`` without the boilerplate lines at the start and end of the text, and ``n_dropped_lines`` added.
+    """``docs`` without the boilerplate lines of its site, and ``n_dropped_lines`` added.
 
     Every row stays, in the worst case with an empty text; the other lines keep
     their order. Rows without a site form a site of their own; null texts stay
@@ -69,7 +77,7 @@ def drop_boilerplate_lines(docs: DataFrame, site_col: str = "source", text_col:
     return (docs.join(found, F.col(site_col).eqNullSafe(F.col(site)), "left")
             .withColumn(lines, F.split(text_col, "\n"))
             .withColumn(rest, F.when(F.col(hashes).isNull(), F.col(lines)).otherwise(
-                _between_boilerplate(F.col(lines), F.col(hashes))))
+                _without_boilerplate(F.col(lines), F.col(hashes))))
             .withColumn(text_col, F.when(n_dropped > 0, F.array_join(rest, "\n")).otherwise(F.col(text_col)))
             .withColumn("n_dropped_lines", F.coalesce(n_dropped, F.lit(0)).cast("long"))
             .drop(site, hashes, lines, rest))
