@@ -7,7 +7,7 @@ import pytest
 
 from wearline.models import networks as N
 from wearline.models.scoring import encode_latent, predict_rul, row_loss
-from wearline.models.training import Schedule, TrainConfig, batch_edges, train
+from wearline.models.training import Schedule, TrainConfig, batch_edges, shard_count, train
 
 
 def rows(spark, n, seed=0):
@@ -23,6 +23,27 @@ def test_last_batch_is_never_dropped():
     assert batch_edges(1, 4, 2) == [0, 1] and batch_edges(8, 4, 2) == [0, 4, 8]
 
 
+def test_no_more_shards_than_cores(spark):
+    cfg, cores = TrainConfig(epochs=1, lr=1.0, rows_per_shard=10), spark.sparkContext.defaultParallelism
+    assert [shard_count(spark, n, cfg) for n in (0, 10, 11, 10 ** 9)] == [1, 1, 2, cores]
+    assert shard_count(spark, 10 ** 9, TrainConfig(epochs=1, lr=1.0, max_shards=20)) == 20
+
+
+@pytest.mark.parametrize("kind", ["mlp", "autoencoder", "variational", "noisy_autoencoder", "contrastive"])
+def test_steps_stay_in_single_precision(kind):
+    """Gradients and weights keep the precision of the network, and agree with those in doubles."""
+    x, grads = np.random.default_rng(0).random((16, 5)), []
+    model = N.build(kind, 5, seed=3, latent=4, **({"dropout": 0.0} if kind == "variational" else {}))
+    for precision in (np.float64, np.float32):
+        model.set_flat(model.flat().astype(precision))
+        y = x[:, 0].astype(precision) if kind == "mlp" else None
+        _, g = N.loss_and_grads(model, x.astype(precision), y, np.random.default_rng(1))
+        stepped = N.adam(model.flat(), g, np.zeros_like(g), np.zeros_like(g), 1, 1e-3)
+        assert g.dtype == precision and all(a.dtype == precision for a in stepped)
+        grads.append(g)
+    assert np.allclose(*grads, rtol=1e-3, atol=1e-5)
+
+
 @pytest.mark.parametrize("per_shard", [1000, 60])
 def test_rate_halves_on_a_plateau(spark, per_shard):
     """With a rate too small to learn, every third epoch without gain halves it."""
@@ -49,7 +70,7 @@ def test_many_shards_learn_as_fast_as_one(spark):
     """Twenty shards come close to the validation loss of one in as many epochs."""
     data, held, best = rows(spark, 16_000), rows(spark, 500, 1), {}
     for per_shard in (16_000, 800):
-        cfg = TrainConfig(epochs=8, lr=2e-3, patience=None, rows_per_shard=per_shard, batch=16)
+        cfg = TrainConfig(epochs=8, lr=2e-3, patience=None, rows_per_shard=per_shard, batch=16, max_shards=20)
         _, history = train(N.build("mlp", 4, seed=1, hidden=(16, 8)), data, held, cfg, ["id"], "RUL")
         best[per_shard] = min(h["val_loss"] for h in history)
     variance = held.selectExpr("var_pop(RUL)").first()[0]

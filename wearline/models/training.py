@@ -1,7 +1,8 @@
 """Data-parallel training on Spark: local updates with periodic weight averaging.
 
-Training rows are hashed into shards (``rows_per_shard`` each at most, so the
-shard count grows with the data) and checkpointed once. One shard is trained as a
+Training rows are hashed into shards and checkpointed once: one shard for every
+``rows_per_shard`` rows, but no more than the cluster has cores, for further ones
+would only wait and add a set of weights to each exchange. One shard is trained as a
 whole. Several are cut into ``rounds`` slices, one Spark job each: so often per
 epoch the shards agree on common weights, and the step from one agreement to the
 next carries momentum, which makes up for what averaging takes from each shard's
@@ -10,7 +11,7 @@ own progress (Chen and Huo, 2016).
 In each job the weights and Adam moments are broadcast, each ``mapInArrow``
 task streams its slice through NumPy in mini-batches (reshuffled per epoch
 inside a bounded buffer, seeded by seed, epoch and shard so a retried task
-repeats itself), and emits its updated state weighted by its row count in
+repeats itself; in single precision), and emits its updated state weighted by its row count in
 fixed-size chunks. The chunks are summed per chunk index by a Spark aggregate
 (a distributed reduce), so the driver only receives one averaged vector and a
 few scalars; training rows never leave the executors (Zinkevich et al., 2010;
@@ -43,6 +44,8 @@ from wearline.session import checkpoint_root, ship_package
 from wearline.sources.files import list_files
 
 FAN_IN = 32
+# Steps are computed in this precision, averages of weights in doubles.
+PRECISION = np.float32
 OUT_SCHEMA = T.StructType([
     T.StructField("shard", T.IntegerType()),
     T.StructField("n_rows", T.LongType()), T.StructField("loss_sum", T.DoubleType()),
@@ -62,6 +65,7 @@ class TrainConfig:
     halve_after: int | None = None  # halve the rate after this many epochs without improvement
     plateau_delta: float = 1e-4
     rows_per_shard: int = 50000
+    max_shards: int | None = None   # by default as many as the cluster has cores
     frozen: tuple = ()
     shuffle_buffer: int = 10000
     min_batch: int = 1              # a smaller last batch joins the one before
@@ -71,7 +75,7 @@ class TrainConfig:
 
 def _matrix(col: pa.Array, width: int) -> np.ndarray:
     values = col.flatten()
-    return values.to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, width)
+    return values.to_numpy(zero_copy_only=False).astype(PRECISION, copy=False).reshape(-1, width)
 
 
 def prepare_shards(df: DataFrame, id_cols: Sequence[str], target: str | None, n_shards: int) -> DataFrame:
@@ -90,6 +94,12 @@ def prepare_slices(df: DataFrame, id_cols: Sequence[str], target: str | None, n_
     return [prepare_shards(df.where(part == r) if rounds > 1 else df, id_cols, target, n_shards) for r in range(rounds)]
 
 
+def shard_count(spark: SparkSession, n_rows: int, cfg: TrainConfig) -> int:
+    """How many shards ``n_rows`` rows are trained in."""
+    most = cfg.max_shards or spark.sparkContext.defaultParallelism
+    return max(1, min(math.ceil(n_rows / cfg.rows_per_shard), most))
+
+
 def batch_edges(n: int, batch: int, least: int = 1) -> list[int]:
     """Bounds of consecutive batches over ``n`` rows; a last one under ``least`` rows joins the one before."""
     edges = [*range(0, n, batch), n]
@@ -99,7 +109,7 @@ def batch_edges(n: int, batch: int, least: int = 1) -> list[int]:
 
 
 def _targets(batch: pa.RecordBatch, has_target: bool) -> np.ndarray | None:
-    return batch.column("_y").to_numpy(zero_copy_only=False).astype(np.float64) if has_target else None
+    return batch.column("_y").to_numpy(zero_copy_only=False).astype(PRECISION) if has_target else None
 
 
 def _train_fn(model_json: str, width: int, cfg: TrainConfig, state_bc, epoch: tuple[int, int], has_target: bool):
@@ -108,8 +118,8 @@ def _train_fn(model_json: str, width: int, cfg: TrainConfig, state_bc, epoch: tu
 
         shard = TaskContext.get().partitionId() if TaskContext.get() else 0
         state = pickle.loads(state_bc.value)
-        model = N.Model.from_json(model_json, state["vec"])
-        m1, m2, t = state["m1"].copy(), state["m2"].copy(), state["t"]
+        model = N.Model.from_json(model_json, state["vec"].astype(PRECISION))
+        m1, m2, t = state["m1"].astype(PRECISION), state["m2"].astype(PRECISION), state["t"]
         mask = N.trainable_mask(model, cfg.frozen)
         rng = np.random.default_rng([cfg.seed, *epoch, shard])
         vec, n_rows, loss_sum = model.flat(), 0, 0.0
@@ -126,22 +136,22 @@ def _train_fn(model_json: str, width: int, cfg: TrainConfig, state_bc, epoch: tu
                     N.adam(vec, g, m1, m2, t, state["lr"], mask, inplace=True)
                     loss_sum += val * len(idx)
                     n_rows += len(idx)
-        total = np.concatenate([vec, m1, m2, [t]]) * float(n_rows)
+        total = np.concatenate([vec, m1, m2, [t]], dtype=np.float64) * float(n_rows)
         yield _state_batch(shard, n_rows, loss_sum, total)
     return run
 
 
 def _validate_fn(model_json: str, width: int, cfg: TrainConfig, state_bc, has_target: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = N.Model.from_json(model_json, pickle.loads(state_bc.value)["vec"])
+        model = N.Model.from_json(model_json, pickle.loads(state_bc.value)["vec"].astype(PRECISION))
         n_rows, loss_sum = 0, 0.0
         for b in batches:
             x, y = _matrix(b.column("features"), width), _targets(b, has_target)
             seeds = b.column("_seed").to_numpy(zero_copy_only=False)
             for s in range(0, len(x), 1024):
-                noise = N.row_noise(seeds[s:s + 1024], int(model.config.get("latent", 1)), cfg.seed)
+                noise = N.row_noise(seeds[s:s + 1024], int(model.config.get("latent", 1)), cfg.seed).astype(PRECISION)
                 loss_sum += float(N.row_losses(model, x[s:s + 1024], y[s:s + 1024] if has_target else None,
-                                               noise, cfg.loss).sum())
+                                               noise, cfg.loss).sum(dtype=np.float64))
             n_rows += len(x)
         yield _state_batch(0, n_rows, loss_sum, np.zeros(0))
     return run
@@ -294,11 +304,11 @@ def train(model: N.Model, train_df: DataFrame, val_df: DataFrame | None, cfg: Tr
         if n_train < 1:
             raise ValueError("no training rows")
         ship_package(spark)
-        n_shards = math.ceil(n_train / cfg.rows_per_shard)
+        n_shards = shard_count(spark, n_train, cfg)
         slices = prepare_slices(train_df, id_cols, target, n_shards, cfg.rounds if n_shards > 1 else 1)
         held = None
         if val_df is not None:
-            held = prepare_shards(val_df, id_cols, target, max(1, math.ceil(val_df.count() / cfg.rows_per_shard)))
+            held = prepare_shards(val_df, id_cols, target, shard_count(spark, val_df.count(), cfg))
     while not done and last_epoch < min(cfg.epochs, stop_after or cfg.epochs):
         last_epoch, lr = last_epoch + 1, state["lr"]
         state, train_loss = _train_epoch(slices, model, width, cfg, state, last_epoch, has_target, n_shards)
