@@ -39,6 +39,17 @@ def test_ids_equal_the_library(codec, library, monkeypatch):
     assert codec.encode(texts[:50]) == [e.ids for e in library.encode_batch(texts[:50], add_special_tokens=False)]
 
 
+def test_memory_keeps_what_the_next_texts_need(library, monkeypatch):
+    with open(tokenizer_file(WORD_VOCABULARY), "rb") as f:
+        codec = word_bpe.WordBpe(f.read())
+    monkeypatch.setattr(word_bpe, "REMEMBERED", 100)
+    for start in range(0, 2000, 50):
+        texts = ["common " + " ".join(f"w{n}x" for n in range(start, start + 50))]
+        assert codec.encode(texts) == [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
+        assert "common" in codec._known_chunks and len(codec._known_chunks) <= 100 + 51
+        assert max(len(codec._known_words), len(codec._apart)) < 1000
+
+
 def test_frame(spark, library):
     path = tokenizer_file(WORD_VOCABULARY)
     rows = word_bpe.decode_words(word_bpe.encode_as_words(frame(spark), path), path).collect()

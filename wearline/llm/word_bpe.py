@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 from wearline.session import ship_package
 
 WORD_END = "</w>"
-# So many encodings are remembered between batches; then the memory starts anew.
-REMEMBERED = 1 << 20
+# When more encodings than this are remembered, only those that the next batch needs are kept.
+REMEMBERED = 1 << 18
 # Texts are encoded together up to about this size.
 BATCH_CHARS = 1 << 22
 # Ids are decoded together up to about this number.
@@ -189,10 +189,18 @@ class WordBpe:
         return words if chunk.isascii() and chunk.isprintable() else [
             "".join([LETTERS[b] for b in word.encode()]) for word in words]
 
-    def _learn(self, chunks: Iterable[str]) -> None:
-        """Remembers the ids of ``chunks`` and of the words in them."""
+    def _forget(self, chunks: set[str]) -> None:
+        """Bounds the memory; of the known chunks, those in ``chunks`` stay."""
         if len(self._known_chunks) > REMEMBERED:
-            self._known_chunks, self._known_words, self._apart = {}, {}, {}
+            self._known_chunks = {c: self._known_chunks[c] for c in chunks & self._known_chunks.keys()}
+        if len(self._known_words) > REMEMBERED:
+            self._known_words = {}
+        if len(self._apart) > REMEMBERED:
+            self._apart = {}
+
+    def _learn(self, chunks: set[str]) -> None:
+        """Remembers the ids of ``chunks`` and of the words in them."""
+        self._forget(chunks)
         words = {c: self._prepare(c) for c in chunks if c not in self._known_chunks}
         known = self._known_words
         known.update(self.encode_words(set(chain.from_iterable(words.values())) - known.keys()))
