@@ -32,6 +32,7 @@ import math
 import pickle
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -40,7 +41,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wearline.models import networks as N
-from wearline.session import checkpoint_root, ship_package
+from wearline.session import checkpoint_root, ship_package, side_by_side
 from wearline.sources.files import list_files
 
 FAN_IN = 32
@@ -82,16 +83,18 @@ def prepare_shards(df: DataFrame, id_cols: Sequence[str], target: str | None, n_
     """Hash rows into shards by their identity, sort within shards and checkpoint."""
     checkpoint_root(df.sparkSession)
     h = F.xxhash64(*[F.col(c) for c in id_cols])
-    cols = [F.col("features"), F.col("_h").alias("_seed")]
+    cols = [F.col("features").cast("array<float>").alias("features"), F.col("_h").alias("_seed")]
     if target:
         cols.append(F.col(target).cast("double").alias("_y"))
-    return df.withColumn("_h", h).repartition(n_shards, "_h").sortWithinPartitions("_h").select(*cols).checkpoint()
+    return df.withColumn("_h", h).select("_h", *cols).repartition(n_shards, "_h").sortWithinPartitions("_h").drop(
+        "_h").checkpoint()
 
 
 def prepare_slices(df: DataFrame, id_cols: Sequence[str], target: str | None, n_shards: int, rounds: int) -> list[DataFrame]:
     """The shards of ``df``, cut into ``rounds`` slices of other rows each."""
     part = F.pmod(F.xxhash64(F.lit("slice"), *[F.col(c) for c in id_cols]), F.lit(rounds))
-    return [prepare_shards(df.where(part == r) if rounds > 1 else df, id_cols, target, n_shards) for r in range(rounds)]
+    slices = [df.where(part == r) if rounds > 1 else df for r in range(rounds)]
+    return side_by_side(df.sparkSession, [partial(prepare_shards, rows, id_cols, target, n_shards) for rows in slices])
 
 
 def shard_count(spark: SparkSession, n_rows: int, cfg: TrainConfig) -> int:
@@ -187,7 +190,7 @@ def reduce_states(out: DataFrame, n_shards: int) -> list:
         n = math.ceil(n / FAN_IN)
         level = (level.withColumn("_g", (F.col("shard") / FAN_IN).cast("int"))
                  .repartition(n, "_g").drop("_g").mapInArrow(_sum_states, OUT_SCHEMA))
-    return level.collect()
+    return level.toArrow().to_pylist()
 
 
 def _train_slice(rows: DataFrame, model: N.Model, width: int, cfg: TrainConfig, state: dict, at: tuple[int, int],

@@ -10,6 +10,7 @@ networks and feature state are saved, so scoring can run as a separate job.
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ from wearline.operators.projection import project_pca as pca_scores
 from wearline.operators.ranking import range_rank
 from wearline.plans import alarm, cycle, fleet
 from wearline.plans import features as P
-from wearline.session import run_folder
+from wearline.session import run_folder, side_by_side
 from wearline.sources.cycle_text import CYCLE_FEATURES
 from wearline.sources.sinks import write_table
 
@@ -377,10 +378,13 @@ def fleet_training_resume(spark: SparkSession, folder: str, stop_after: int = 3)
     The second goes on from its saved state alone, as another session would.
     """
     d, feats, _ = _fleet_feats(spark, folder, "plain")
-    _, whole = fit_plain(d, feats, FLEET_MLP)
     path = run_folder(spark, "fleet_plain_mlp_state")
-    fit_plain(d, feats, FLEET_MLP, state_path=path, stop_after=stop_after)
-    model, resumed = fit_plain(d, feats, FLEET_MLP, state_path=path)
+
+    def in_two_parts() -> tuple[N.Model, list[dict]]:
+        fit_plain(d, feats, FLEET_MLP, state_path=path, stop_after=stop_after)
+        return fit_plain(d, feats, FLEET_MLP, state_path=path)
+
+    (_, whole), (model, resumed) = side_by_side(spark, [partial(fit_plain, d, feats, FLEET_MLP), in_two_parts])
     save(spark, model, "fleet_plain_mlp")
     rows = [(epoch, *(h[epoch - 1]["val_loss"] if epoch <= len(h) else None for h in (whole, resumed)))
             for epoch in range(1, max(len(whole), len(resumed)) + 1)]
