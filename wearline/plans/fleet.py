@@ -133,13 +133,17 @@ def regression_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def vehicle_life_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Per vehicle: readouts, covered steps, outcome and label-state counts."""
-    _, specs, _ = fleet_tables(spark, folder)
+    """Per vehicle: readouts, covered steps, outcome and label-state counts.
+
+    Distinct readouts are counted from their two columns alone: beside the other sums, each
+    readout would hold a set of all of them in memory.
+    """
+    readouts, specs, _ = fleet_tables(spark, folder)
     lab = labeled(spark, folder)
     state = F.col("label_state")
     after = (F.col("in_study_repair") == 1) & (F.col("time_step") > F.col("length_of_study_time_step"))
     per = lab.groupBy("vehicle_id").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.countDistinct("readout_id").alias("n_readouts"),
+        F.count(F.lit(1)).alias("n_rows"),
         F.min("time_step").alias("first_step"), F.max("time_step").alias("last_step"),
         F.first("length_of_study_time_step", ignorenulls=True).alias("length_of_study_time_step"),
         F.first("in_study_repair", ignorenulls=True).alias("in_study_repair"),
@@ -147,9 +151,11 @@ def vehicle_life_summary(spark: SparkSession, folder: str) -> DataFrame:
         F.count_if(state == "unlabeled").alias("n_unlabeled"),
         F.count_if(state == "neither").alias("n_neither"),
         F.count_if(F.coalesce(after, F.lit(False))).alias("n_after_study"))
+    distinct = readouts.select("vehicle_id", "readout_id").distinct().groupBy(F.col("vehicle_id").alias("_vehicle")).agg(
+        F.count("readout_id").alias("n_readouts"))
     with_specs = specs.select("vehicle_id").distinct().withColumn("has_specs", F.lit(True))
-    return per.join(with_specs, "vehicle_id", "left").select(
-        *[c for c in per.columns], F.coalesce(F.col("has_specs"), F.lit(False)).alias("has_specs"))
+    return per.join(distinct, F.col("vehicle_id").eqNullSafe(F.col("_vehicle"))).join(with_specs, "vehicle_id", "left").select(
+        "vehicle_id", "n_rows", "n_readouts", *per.columns[2:], F.coalesce(F.col("has_specs"), F.lit(False)).alias("has_specs"))
 
 
 def fleet_scoring_check(spark: SparkSession, folder: str) -> DataFrame:
