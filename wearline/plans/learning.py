@@ -148,8 +148,8 @@ def split_table(d: Domain, min_rows: int = 0) -> DataFrame:
     return write_table(split, f"{d.name}_split")
 
 
-def feature_table(d: Domain, kind: str, split: DataFrame) -> DataFrame:
-    """Features of a recipe with label_state and split (null for unlabeled rows); checkpointed."""
+def feature_table(d: Domain, kind: str, split: DataFrame) -> tuple[DataFrame, FE.FittedFeatures]:
+    """Features of a recipe with label_state and split (null for unlabeled rows), written; and what was fitted."""
     lab = d.labeled
     rows = lab
     if kind == "plain" and not d.one_recipe:
@@ -159,8 +159,7 @@ def feature_table(d: Domain, kind: str, split: DataFrame) -> DataFrame:
     fitted = FE.fit_features(rows, d.recipe(kind))
     out = FE.apply_features(rows.filter("label_state IN ('labeled', 'unlabeled')"), fitted,
                             [*d.ids, "RUL", "label_state"])
-    out = out.join(split, d.ids, "left")
-    return out.checkpoint(eager=True), fitted
+    return write_table(out.join(split, d.ids, "left"), f"{d.name}_{kind}_features"), fitted
 
 
 def _rows(feats: DataFrame, which: str) -> DataFrame:
