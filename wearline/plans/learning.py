@@ -23,6 +23,7 @@ from wearline.models.store import load_model, save_model
 from wearline.models.training import TrainConfig, train
 from wearline.operators import features as FE
 from wearline.operators import metrics, sampling
+from wearline.operators.projection import fit_components, project
 from wearline.operators.projection import project_pca as pca_scores
 from wearline.operators.ranking import range_rank
 from wearline.plans import alarm, cycle, fleet
@@ -615,9 +616,8 @@ def fleet_health_map(spark: SparkSession, folder: str) -> DataFrame:
     """Healthy/failed class, a class-proportional sample of at most 5000 rows, and 2-D coordinates
     from principal components fitted on all rows."""
     feats = P.features_eda(spark, folder)
-    pcs = pca_scores(feats.withColumn("health", sampling.health_class(F.col("RUL"))), "features",
-                     ["readout_id", "spec_rank", "health"])
-    sample = sampling.stratified_sample(pcs, ["readout_id", "spec_rank"], "health", cap=5000, seed=SEED)
+    mean, comps = fit_components(feats, "features")
+    sample = sampling.stratified_sample(feats.withColumn("health", sampling.health_class(F.col("RUL"))),
+                                        ["readout_id", "spec_rank"], "health", cap=5000, seed=SEED)
     return sample.select(F.col("readout_id").alias("row_id"), "spec_rank", "health",
-                         F.col("pc1").alias("x"), F.col("pc2").alias("y"))
-
+                         *project(sample, "features", mean, comps, ("x", "y")))
