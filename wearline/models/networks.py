@@ -48,27 +48,31 @@ def stack_forward(layers, x, train=False, rng=None):
     cache = []
     h = x
     for L in layers:
-        z = h @ L.w + L.b
-        a = np.maximum(z, 0.0) if L.relu else z
-        mask = None
+        a = h @ L.w
+        a += L.b
+        if L.relu:
+            np.maximum(a, 0.0, out=a)
+        active, mask = a, None
         if train and L.dropout > 0:
             keep = 1.0 - L.dropout
-            mask = (rng.random(a.shape, dtype=a.dtype) < keep).astype(a.dtype) / keep
+            mask = (rng.random(a.shape, dtype=a.dtype) < keep).astype(a.dtype)
+            mask /= keep
             a = a * mask
-        cache.append((h, z, mask))
+        cache.append((h, active, mask))
         h = a
     return h, cache
 
 
-def stack_backward(layers, cache, dy):
-    grads = []
-    for L, (h, z, mask) in zip(reversed(layers), reversed(cache)):
+def stack_backward(layers, cache, dy, to_input=True):
+    """Gradients of each layer, and that of the stack's input if ``to_input`` asks for it."""
+    grads, own = [], None  # own: the gradient, once it is an array of this function that may be overwritten
+    for i, (L, (h, active, mask)) in reversed(list(enumerate(zip(layers, cache)))):
         if mask is not None:
-            dy = dy * mask
+            dy = own = np.multiply(dy, mask, out=own)
         if L.relu:
-            dy = dy * (z > 0)
+            dy = own = np.multiply(dy, active > 0, out=own)
         grads.append((h.T @ dy, dy.sum(axis=0)))
-        dy = dy @ L.w.T
+        dy = own = dy @ L.w.T if i or to_input else None
     return list(reversed(grads)), dy
 
 
@@ -255,7 +259,7 @@ def nt_xent(h: np.ndarray, temperature: float):
     half = n2 // 2
     norm = np.maximum(np.linalg.norm(h, axis=1, keepdims=True), 1e-12)
     z = h / norm
-    p = z @ z.T
+    p = z @ z.T.copy()  # a product of two arrays is faster than one of an array with itself
     p /= temperature
     np.fill_diagonal(p, -np.inf)
     p -= p.max(axis=1, keepdims=True)
@@ -278,14 +282,14 @@ def loss_and_grads(m: Model, x: np.ndarray, y: np.ndarray | None, rng, loss: str
         if m.kind == "mlp":
             out, cache = stack_forward(m.stacks["net"], x, train, rng)
             val, dy = regression_loss(out[:, 0], y, loss)
-            grads["net"], _ = stack_backward(m.stacks["net"], cache, dy[:, None])
+            grads["net"], _ = stack_backward(m.stacks["net"], cache, dy[:, None], to_input=False)
         else:
             h, c1 = stack_forward(m.stacks["enc"], x, train, rng)
             out, c2 = stack_forward(m.stacks["head"], h, train, rng)
             val, dy = regression_loss(out[:, 0], y, loss)
             grads["head"], dh = stack_backward(m.stacks["head"], c2, dy[:, None])
             if "enc" not in frozen:
-                grads["enc"], _ = stack_backward(m.stacks["enc"], c1, dh)
+                grads["enc"], _ = stack_backward(m.stacks["enc"], c1, dh, to_input=False)
         return val, m.flat_grads(grads)
     if m.kind == "autoencoder":
         h, c1 = stack_forward(m.stacks["enc"], x, train, rng)
@@ -293,7 +297,7 @@ def loss_and_grads(m: Model, x: np.ndarray, y: np.ndarray | None, rng, loss: str
         diff = out - x
         val = float((diff * diff).mean())
         grads["dec"], dh = stack_backward(m.stacks["dec"], c2, 2.0 * diff / diff.size)
-        grads["enc"], _ = stack_backward(m.stacks["enc"], c1, dh)
+        grads["enc"], _ = stack_backward(m.stacks["enc"], c1, dh, to_input=False)
         return val, m.flat_grads(grads)
     if m.kind in ("variational", "noisy_autoencoder"):
         xin = _clip01(x) if m.config.get("clip") else x
@@ -313,7 +317,7 @@ def loss_and_grads(m: Model, x: np.ndarray, y: np.ndarray | None, rng, loss: str
         dlv = dz * 0.5 * std * eps + kw * 0.5 * (std * std - 1.0) / n
         grads["mu"], dh1 = stack_backward(m.stacks["mu"], c_mu, dmu)
         grads["logvar"], dh2 = stack_backward(m.stacks["logvar"], c_lv, dlv)
-        grads["enc"], _ = stack_backward(m.stacks["enc"], c1, dh1 + dh2)
+        grads["enc"], _ = stack_backward(m.stacks["enc"], c1, dh1 + dh2, to_input=False)
         return rec + kw * kl, m.flat_grads(grads)
     if m.kind == "contrastive":
         noise = float(m.config.get("noise", 0.05))
@@ -322,7 +326,7 @@ def loss_and_grads(m: Model, x: np.ndarray, y: np.ndarray | None, rng, loss: str
         p, c2 = stack_forward(m.stacks["proj"], h, train, rng)
         val, dp = nt_xent(p, float(m.config.get("temperature", 0.1)))
         grads["proj"], dh = stack_backward(m.stacks["proj"], c2, dp)
-        grads["enc"], _ = stack_backward(m.stacks["enc"], c1, dh)
+        grads["enc"], _ = stack_backward(m.stacks["enc"], c1, dh, to_input=False)
         return val, m.flat_grads(grads)
     raise ValueError(m.kind)
 
@@ -370,11 +374,17 @@ def adam(vec, grad, m1, m2, t, lr, mask=None, inplace=False):
     if not inplace:
         vec, m1, m2 = vec.copy(), m1.copy(), m2.copy()
     m1 *= ADAM_BETA1
-    m1 += (1 - ADAM_BETA1) * grad
+    step = (1 - ADAM_BETA1) * grad
+    m1 += step
     m2 *= ADAM_BETA2
-    m2 += (1 - ADAM_BETA2) * grad * grad
+    np.multiply(grad, grad, out=step)
+    step *= 1 - ADAM_BETA2
+    m2 += step
     lr_t = lr * math.sqrt(1 - ADAM_BETA2 ** t) / (1 - ADAM_BETA1 ** t)
-    step = lr_t * m1 / (np.sqrt(m2) + ADAM_EPS)
+    np.sqrt(m2, out=step)
+    step += ADAM_EPS
+    np.divide(m1, step, out=step)
+    step *= lr_t
     if mask is not None:
         step *= mask
     vec -= step
