@@ -7,7 +7,7 @@ import pytest
 
 from wearline.models import networks as N
 from wearline.models.scoring import encode_latent, predict_rul, row_loss
-from wearline.models.training import Schedule, TrainConfig, batch_edges, shard_count, train
+from wearline.models.training import Schedule, TrainConfig, batch_edges, prepare_slices, shard_count, train
 
 
 def rows(spark, n, seed=0):
@@ -29,6 +29,24 @@ def test_no_more_shards_than_cores(spark):
     assert shard_count(spark, 10 ** 9, TrainConfig(epochs=1, lr=1.0, max_shards=20)) == 20
 
 
+def test_rows_are_read_once_for_all_slices(spark):
+    """Every row lands in one slice, with its own values, in blocks that keep to their size."""
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    data = rows(spark, 200)
+    slices = prepare_slices(data.mapInArrow(count, data.schema), ["id"], "RUL", n_shards=2, rounds=4, size=16)
+    blocks = [[(np.frombuffer(b["x"], "f4").reshape(-1, 4), np.frombuffer(b["y"], "f4")) for b in part.collect()] for part in slices]
+    assert read.value == 200 and all(blocks) and max(len(y) for part in blocks for _, y in part) == 16
+    got = [(*map(float, x), float(t)) for part in blocks for xs, ys in part for x, t in zip(xs, ys)]
+    want = [(*r["features"], float(np.float32(r["RUL"]))) for r in data.collect()]
+    assert sorted(got) == sorted(want)
+
+
 @pytest.mark.parametrize("kind", ["mlp", "autoencoder", "variational", "noisy_autoencoder", "contrastive"])
 def test_steps_stay_in_single_precision(kind):
     """Gradients and weights keep the precision of the network, and agree with those in doubles."""

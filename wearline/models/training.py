@@ -1,7 +1,7 @@
 """Data-parallel training on Spark: local updates with periodic weight averaging.
 
-Training rows are hashed into shards and checkpointed once: one shard for every
-``rows_per_shard`` rows, but no more than the cluster has cores, for further ones
+Training rows are hashed into shards and checkpointed once, as blocks of raw numbers that
+a task takes over without converting them row by row: one shard for every ``rows_per_shard`` rows, but no more than the cluster has cores, for further ones
 would only wait and add a set of weights to each exchange. One shard is trained as a
 whole. Several are cut into ``rounds`` slices, one Spark job each: so often per
 epoch the shards agree on common weights, and the step from one agreement to the
@@ -10,7 +10,7 @@ own progress (Chen and Huo, 2016).
 
 In each job the weights and Adam moments are broadcast, each ``mapInArrow``
 task streams its slice through NumPy in mini-batches (reshuffled per epoch
-inside a bounded buffer, seeded by seed, epoch and shard so a retried task
+inside each block, seeded by seed, epoch and shard so a retried task
 repeats itself; in single precision), and emits its updated state weighted by its row count in
 fixed-size chunks. The chunks are summed per chunk index by a Spark aggregate
 (a distributed reduce), so the driver only receives one averaged vector and a
@@ -32,16 +32,16 @@ import math
 import pickle
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wearline.models import networks as N
-from wearline.session import checkpoint_root, ship_package, side_by_side
+from wearline.session import checkpoint_root, ship_package
 from wearline.sources.files import list_files
 
 FAN_IN = 32
@@ -74,27 +74,67 @@ class TrainConfig:
     momentum: float = 0.7           # share of the last common step that the next one carries on
 
 
-def _matrix(col: pa.Array, width: int) -> np.ndarray:
-    values = col.flatten()
-    return values.to_numpy(zero_copy_only=False).astype(PRECISION, copy=False).reshape(-1, width)
+BLOCK_SCHEMA = T.StructType([
+    T.StructField("slice", T.IntegerType()), T.StructField("x", T.BinaryType()),
+    T.StructField("y", T.BinaryType()), T.StructField("seeds", T.BinaryType()),
+])
 
 
-def prepare_shards(df: DataFrame, id_cols: Sequence[str], target: str | None, n_shards: int) -> DataFrame:
-    """Hash rows into shards by their identity, sort within shards and checkpoint."""
-    checkpoint_root(df.sparkSession)
-    h = F.xxhash64(*[F.col(c) for c in id_cols])
-    cols = [F.col("features").cast("array<float>").alias("features"), F.col("_h").alias("_seed")]
-    if target:
-        cols.append(F.col(target).cast("double").alias("_y"))
-    return df.withColumn("_h", h).select("_h", *cols).repartition(n_shards, "_h").sortWithinPartitions("_h").drop(
-        "_h").checkpoint()
+def _block(slice_no: int, parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """The rows of ``parts`` as one block."""
+    rows = pa.Table.from_batches(parts).combine_chunks()
+
+    def raw(values: pa.ChunkedArray, kind: type) -> pa.Array:
+        return pa.array([values.to_numpy().astype(kind, copy=False).tobytes()], pa.binary())
+
+    return pa.RecordBatch.from_pydict({
+        "slice": pa.array([slice_no], pa.int32()), "x": raw(pc.list_flatten(rows["features"]), PRECISION),
+        "y": raw(rows["_y"], PRECISION), "seeds": raw(rows["_h"], np.int64)})
+
+
+def _pack_fn(size: int):
+    """Turns rows sorted by slice into blocks of at most ``size`` rows of one slice."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, held, current = [], 0, None
+        for b in batches:
+            slices = b.column("_slice").to_numpy()
+            edges = [0, *(np.flatnonzero(np.diff(slices)) + 1).tolist(), len(slices)]
+            for low, high in zip(edges, edges[1:]):
+                while low < high:
+                    if parts and (slices[low] != current or held == size):
+                        yield _block(current, parts)
+                        parts, held = [], 0
+                    current, n = int(slices[low]), min(high - low, size - held)
+                    parts.append(b.slice(low, n))
+                    held, low = held + n, low + n
+        if parts:
+            yield _block(current, parts)
+    return run
 
 
-def prepare_slices(df: DataFrame, id_cols: Sequence[str], target: str | None, n_shards: int, rounds: int) -> list[DataFrame]:
-    """The shards of ``df``, cut into ``rounds`` slices of other rows each."""
-    part = F.pmod(F.xxhash64(F.lit("slice"), *[F.col(c) for c in id_cols]), F.lit(rounds))
-    slices = [df.where(part == r) if rounds > 1 else df for r in range(rounds)]
-    return side_by_side(df.sparkSession, [partial(prepare_shards, rows, id_cols, target, n_shards) for rows in slices])
+def _blocks(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Features, targets and seeds of each block."""
+    for b in batches:
+        for x, y, seeds in zip(b.column("x"), b.column("y"), b.column("seeds")):
+            yield (np.frombuffer(x.as_buffer(), PRECISION).reshape(-1, width), np.frombuffer(y.as_buffer(), PRECISION),
+                   np.frombuffer(seeds.as_buffer(), np.int64))
+
+
+def prepare_slices(df: DataFrame, id_cols: Sequence[str], target: str | None, n_shards: int, rounds: int = 1,
+                   size: int = 10000) -> list[DataFrame]:
+    """``df`` hashed by identity into shards and checkpointed as blocks, in ``rounds`` slices of other rows each.
+
+    The rows are read, shuffled and stored once for all slices.
+    """
+    checkpoint_root(df.sparkSession)
+    ids = [F.col(c) for c in id_cols]
+    rows = df.select(
+        F.col("features").cast("array<float>").alias("features"), F.xxhash64(*ids).alias("_h"),
+        F.pmod(F.xxhash64(F.lit("slice"), *ids), F.lit(rounds)).cast("int").alias("_slice"),
+        F.coalesce(F.col(target).cast("float"), F.lit(float("nan"))).alias("_y") if target else F.lit(0.0).cast("float").alias("_y"))
+    blocks = rows.repartition(n_shards, "_h").sortWithinPartitions("_slice", "_h").mapInArrow(
+        _pack_fn(size), BLOCK_SCHEMA).checkpoint()
+    return [blocks.where(F.col("slice") == r) if rounds > 1 else blocks for r in range(rounds)]
 
 
 def shard_count(spark: SparkSession, n_rows: int, cfg: TrainConfig) -> int:
@@ -111,10 +151,6 @@ def batch_edges(n: int, batch: int, least: int = 1) -> list[int]:
     return edges
 
 
-def _targets(batch: pa.RecordBatch, has_target: bool) -> np.ndarray | None:
-    return batch.column("_y").to_numpy(zero_copy_only=False).astype(PRECISION) if has_target else None
-
-
 def _train_fn(model_json: str, width: int, cfg: TrainConfig, state_bc, epoch: tuple[int, int], has_target: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
@@ -126,19 +162,17 @@ def _train_fn(model_json: str, width: int, cfg: TrainConfig, state_bc, epoch: tu
         mask = N.trainable_mask(model, cfg.frozen)
         rng = np.random.default_rng([cfg.seed, *epoch, shard])
         vec, n_rows, loss_sum = model.flat(), 0, 0.0
-        for b in batches:
-            x, y = _matrix(b.column("features"), width), _targets(b, has_target)
-            for s in range(0, len(x), cfg.shuffle_buffer):
-                order = s + rng.permutation(min(cfg.shuffle_buffer, len(x) - s))
-                edges = batch_edges(len(order), cfg.batch, cfg.min_batch)
-                for low, high in zip(edges, edges[1:]):
-                    idx = order[low:high]
-                    val, g = N.loss_and_grads(model, x[idx], y[idx] if has_target else None, rng,
-                                              cfg.loss, train=True, frozen=cfg.frozen)
-                    t += 1
-                    N.adam(vec, g, m1, m2, t, state["lr"], mask, inplace=True)
-                    loss_sum += val * len(idx)
-                    n_rows += len(idx)
+        for x, y, _ in _blocks(batches, width):
+            order = rng.permutation(len(x))
+            edges = batch_edges(len(order), cfg.batch, cfg.min_batch)
+            for low, high in zip(edges, edges[1:]):
+                idx = order[low:high]
+                val, g = N.loss_and_grads(model, x[idx], y[idx] if has_target else None, rng,
+                                          cfg.loss, train=True, frozen=cfg.frozen)
+                t += 1
+                N.adam(vec, g, m1, m2, t, state["lr"], mask, inplace=True)
+                loss_sum += val * len(idx)
+                n_rows += len(idx)
         total = np.concatenate([vec, m1, m2, [t]], dtype=np.float64) * float(n_rows)
         yield _state_batch(shard, n_rows, loss_sum, total)
     return run
@@ -148,9 +182,7 @@ def _validate_fn(model_json: str, width: int, cfg: TrainConfig, state_bc, has_ta
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = N.Model.from_json(model_json, pickle.loads(state_bc.value)["vec"].astype(PRECISION))
         n_rows, loss_sum = 0, 0.0
-        for b in batches:
-            x, y = _matrix(b.column("features"), width), _targets(b, has_target)
-            seeds = b.column("_seed").to_numpy(zero_copy_only=False)
+        for x, y, seeds in _blocks(batches, width):
             for s in range(0, len(x), 1024):
                 noise = N.row_noise(seeds[s:s + 1024], int(model.config.get("latent", 1)), cfg.seed).astype(PRECISION)
                 loss_sum += float(N.row_losses(model, x[s:s + 1024], y[s:s + 1024] if has_target else None,
@@ -196,7 +228,8 @@ def reduce_states(out: DataFrame, n_shards: int) -> list:
 def _train_slice(rows: DataFrame, model: N.Model, width: int, cfg: TrainConfig, state: dict, at: tuple[int, int],
                  has_target: bool, n_shards: int) -> tuple[dict, float, int]:
     """One pass over a slice of the shards: the averaged state (frozen weights as they were), summed loss and rows."""
-    sent = rows.sparkSession.sparkContext.broadcast(pickle.dumps(state))
+    sent = rows.sparkSession.sparkContext.broadcast(pickle.dumps(
+        {k: v.astype(PRECISION) if isinstance(v, np.ndarray) else v for k, v in state.items() if k != "step"}))
     parts = reduce_states(rows.mapInArrow(_train_fn(model.to_json(), width, cfg, sent, at, has_target), OUT_SCHEMA),
                           n_shards)
     sent.unpersist()
@@ -308,10 +341,11 @@ def train(model: N.Model, train_df: DataFrame, val_df: DataFrame | None, cfg: Tr
             raise ValueError("no training rows")
         ship_package(spark)
         n_shards = shard_count(spark, n_train, cfg)
-        slices = prepare_slices(train_df, id_cols, target, n_shards, cfg.rounds if n_shards > 1 else 1)
+        slices = prepare_slices(train_df, id_cols, target, n_shards, cfg.rounds if n_shards > 1 else 1,
+                                cfg.shuffle_buffer)
         held = None
         if val_df is not None:
-            held = prepare_shards(val_df, id_cols, target, shard_count(spark, val_df.count(), cfg))
+            held, = prepare_slices(val_df, id_cols, target, shard_count(spark, val_df.count(), cfg))
     while not done and last_epoch < min(cfg.epochs, stop_after or cfg.epochs):
         last_epoch, lr = last_epoch + 1, state["lr"]
         state, train_loss = _train_epoch(slices, model, width, cfg, state, last_epoch, has_target, n_shards)
