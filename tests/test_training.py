@@ -29,7 +29,8 @@ def test_no_more_shards_than_cores(spark):
     assert shard_count(spark, 10 ** 9, TrainConfig(epochs=1, lr=1.0, max_shards=20)) == 20
 
 
-def test_rows_are_read_once_for_all_slices(spark):
+@pytest.mark.parametrize("sorts", [1, 3])
+def test_rows_are_read_once_for_all_slices(spark, sorts):
     """Every row lands in one slice, with its own values, in blocks that keep to their size."""
     read = spark.sparkContext.accumulator(0)
 
@@ -39,9 +40,10 @@ def test_rows_are_read_once_for_all_slices(spark):
             yield batch
 
     data = rows(spark, 200)
-    slices = prepare_slices(data.mapInArrow(count, data.schema), ["id"], "RUL", n_shards=2, rounds=4, size=16)
+    slices = prepare_slices(data.mapInArrow(count, data.schema), ["id"], "RUL", n_shards=2, rounds=4, size=8, sorts=sorts)
     blocks = [[(np.frombuffer(b["x"], "f4").reshape(-1, 4), np.frombuffer(b["y"], "f4")) for b in part.collect()] for part in slices]
-    assert read.value == 200 and all(blocks) and max(len(y) for part in blocks for _, y in part) == 16
+    assert read.value == 200 and all(blocks) and max(len(y) for part in blocks for _, y in part) == 8
+    assert {part.rdd.getNumPartitions() for part in slices} == {2}
     got = [(*map(float, x), float(t)) for part in blocks for xs, ys in part for x, t in zip(xs, ys)]
     want = [(*r["features"], float(np.float32(r["RUL"]))) for r in data.collect()]
     assert sorted(got) == sorted(want)

@@ -45,6 +45,8 @@ from wearline.session import checkpoint_root, ship_package
 from wearline.sources.files import list_files
 
 FAN_IN = 32
+# A task sorts at most about this many rows at a time, so that large shards are not sorted on disk.
+SORT_ROWS = 1_000_000
 # Steps are computed in this precision, averages of weights in doubles.
 PRECISION = np.float32
 OUT_SCHEMA = T.StructType([
@@ -121,19 +123,19 @@ def _blocks(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[np.
 
 
 def prepare_slices(df: DataFrame, id_cols: Sequence[str], target: str | None, n_shards: int, rounds: int = 1,
-                   size: int = 10000) -> list[DataFrame]:
+                   size: int = 10000, sorts: int = 1) -> list[DataFrame]:
     """``df`` hashed by identity into shards and checkpointed as blocks, in ``rounds`` slices of other rows each.
 
-    The rows are read, shuffled and stored once for all slices.
+    The rows are read, shuffled and stored once for all slices. Each shard is sorted in ``sorts`` parts.
     """
     checkpoint_root(df.sparkSession)
     ids = [F.col(c) for c in id_cols]
     rows = df.select(
         F.col("features").cast("array<float>").alias("features"), F.xxhash64(*ids).alias("_h"),
         F.pmod(F.xxhash64(F.lit("slice"), *ids), F.lit(rounds)).cast("int").alias("_slice"),
-        F.coalesce(F.col(target).cast("float"), F.lit(float("nan"))).alias("_y") if target else F.lit(0.0).cast("float").alias("_y"))
-    blocks = rows.repartition(n_shards, "_h").sortWithinPartitions("_slice", "_h").mapInArrow(
-        _pack_fn(size), BLOCK_SCHEMA).checkpoint()
+        (F.coalesce(F.col(target), F.lit(float("nan"))) if target else F.lit(0.0)).cast("float").alias("_y"))
+    blocks = rows.repartition(n_shards * sorts, "_h").sortWithinPartitions("_slice", "_h").mapInArrow(
+        _pack_fn(size), BLOCK_SCHEMA).coalesce(n_shards).checkpoint()
     return [blocks.where(F.col("slice") == r) if rounds > 1 else blocks for r in range(rounds)]
 
 
@@ -341,11 +343,16 @@ def train(model: N.Model, train_df: DataFrame, val_df: DataFrame | None, cfg: Tr
             raise ValueError("no training rows")
         ship_package(spark)
         n_shards = shard_count(spark, n_train, cfg)
-        slices = prepare_slices(train_df, id_cols, target, n_shards, cfg.rounds if n_shards > 1 else 1,
-                                cfg.shuffle_buffer)
+
+        def stored(rows: DataFrame, n: int, shards: int, rounds: int) -> list[DataFrame]:
+            return prepare_slices(rows, id_cols, target, shards, rounds, cfg.shuffle_buffer,
+                                  max(1, math.ceil(n / shards / SORT_ROWS)))
+
+        slices = stored(train_df, n_train, n_shards, cfg.rounds if n_shards > 1 else 1)
         held = None
         if val_df is not None:
-            held, = prepare_slices(val_df, id_cols, target, shard_count(spark, val_df.count(), cfg))
+            n_held = val_df.count()
+            held, = stored(val_df, n_held, shard_count(spark, n_held, cfg), 1)
     while not done and last_epoch < min(cfg.epochs, stop_after or cfg.epochs):
         last_epoch, lr = last_epoch + 1, state["lr"]
         state, train_loss = _train_epoch(slices, model, width, cfg, state, last_epoch, has_target, n_shards)
