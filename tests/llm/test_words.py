@@ -72,3 +72,9 @@ def test_decoding_in_parts(codec, library, monkeypatch):
     assert codec.decode_array(rows.slice(0, 0)).to_pylist() == []
     with pytest.raises(LookupError):
         codec.decode_array(pa.array([[1 << 30]], pa.list_(pa.int32())))
+
+
+def test_usual_texts_are_cut_as_a_column(codec, library, monkeypatch):
+    texts = ["one two one", " İx　y\u0085", "", "\n"]
+    monkeypatch.setattr(codec, "_chunks", None)  # the way for single texts
+    assert codec.encode(texts) == [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]

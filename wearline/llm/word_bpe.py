@@ -9,7 +9,6 @@ prefixes that words share are encoded once.
 from __future__ import annotations
 
 import json
-import math
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -28,7 +27,7 @@ WORD_END = "</w>"
 # When more encodings than this are remembered, only those that the next batch needs are kept.
 REMEMBERED = 1 << 18
 # Texts are encoded together up to about this size.
-BATCH_CHARS = 1 << 22
+BATCH_BYTES = 1 << 23
 # Ids are decoded together up to about this number.
 BATCH_IDS = 1 << 22
 # Control characters that str.split takes for white space, but vocabulary files do not.
@@ -43,7 +42,16 @@ def byte_letters() -> list[str]:
     return [chr(b if b in visible else next(others)) for b in range(256)]
 
 
-LETTERS = byte_letters()
+BYTES = {letter: b for b, letter in enumerate(byte_letters())}
+
+
+def _packed(token_id: int) -> bytes:
+    return token_id.to_bytes(4, "little")
+
+
+def _ends(counts: np.ndarray) -> np.ndarray:
+    """Bounds of consecutive stretches of the given lengths."""
+    return np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
 
 
 class WordBpe:
@@ -65,111 +73,129 @@ class WordBpe:
             raise ValueError("the vocabulary file must mark word ends and drop white space")
         self._pieces = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
         self._special: dict[str, int] = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        #: Finds texts that white space alone does not cut into chunks.
+        self._unusual = "|".join([SEPARATORS.pattern, *map(re.escape, self._special)])
         self._split_special = re.compile("|".join(f"({re.escape(t)})" for t in self._special)).split
         names = {i: t for t, i in (vocabulary | self._special).items()}
         self._names = pa.array(map(names.get, range(max(names) + 1)), pa.string())
         merges = [tuple(m.split(" ") if isinstance(m, str) else m) for m in spec["model"]["merges"]]
-        self._rank = {pair: n for n, pair in enumerate(merges)}
-        #: How each token came about: its two parts. Single letters have none.
-        self._parts = {a + b: (a, b) for a, b in merges}
-        if len(self._parts) < len(merges) or any(
-                self._rank[self._parts[p]] > n for n, pair in enumerate(merges) for p in pair if p in self._parts):
+        parts = {a + b: (a, b) for a, b in merges}
+        #: Tokens in the order in which they came about, letters first; a token's place in it is its number.
+        tokens = [*(t for t in vocabulary if t not in parts), *parts]
+        number = {t: n for n, t in enumerate(tokens)}
+        self._letters = len(tokens) - len(parts)
+        if len(parts) < len(merges) or any(number[p] >= number[t] for t, pair in parts.items() for p in pair):
             raise ValueError("every token must come from one merge, learned after those of its parts")
-        self._edges: tuple[dict, dict] = {}, {}
-        self._apart: dict[tuple[str, str], bool] = {}
+        #: How each token came about: its two parts. Single letters have none.
+        self._parts = [*[(n, n) for n in range(self._letters)], *[(number[a], number[b]) for a, b in parts.values()]]
+        self._merged = {a << 32 | b: n for n, (a, b) in enumerate(self._parts) if n >= self._letters}
+        self._apart: dict[int, bool] = {}
+        self._ids = [_packed(vocabulary[t]) for t in tokens]
         #: Ids of the tokens that their own letters end up as, parts first.
         self._whole: dict[str, int] = {}
-        for token in sorted(vocabulary, key=lambda t: self._rank.get(self._parts.get(t), -1)):
-            if self._stays_whole(token):
+        for n, (token, pair) in enumerate(zip(tokens, self._parts)):
+            if n < self._letters or all(tokens[p] in self._whole for p in pair) and self._stay_apart(*pair, n):
                 self._whole[token] = vocabulary[token]
-        #: Tokens and their beginnings: whether a longer token, or one that ends a word, starts so.
-        self._begins: dict[str, bool] = dict.fromkeys(self._whole, False)
-        for token in self._whole:
+        self._link({t: number[t] for t in self._whole})
+        #: Ids of words and chunks, four bytes each.
+        self._known_words: dict[bytes, bytes] = {b"": b""}
+        self._known_chunks: dict[str, bytes] = {}
+
+    def _link(self, whole: dict[str, int]) -> None:
+        """Prepares the search for the tokens that a prefix can end with, from the longest on (Aho and Corasick, 1975).
+
+        A state stands for the longest end of a prefix that some token begins with.
+        """
+        inner, closing = {}, {}  # tokens within words and at their ends, by their bytes
+        for token, n in whole.items():
             letters = token.removesuffix(WORD_END)
-            self._begins |= {letters[:n]: True for n in range(1, len(letters) + (letters != token))}
-        self._known_words: dict[str, tuple[int, ...]] = {}
-        self._known_chunks: dict[str, tuple[int, ...]] = {}
-
-    def _edge(self, token: str, side: int) -> list[tuple[str, float]]:
-        """What stands at the left (0) or right (1) end of ``token`` while it grows, each with the merge that ends it."""
-        edges = self._edges[side]
-        if token not in edges:
-            part, edge = token, [(token, math.inf)]
-            while part in self._parts:
-                pair = self._parts[part]
-                part = pair[side]
-                edge.append((part, self._rank[pair]))
-            edges[token] = edge[::-1]
-        return edges[token]
-
-    def _first_meeting(self, left: str, right: str) -> tuple[str, str] | None:
-        """The first merge across the border between two neighbours, or None if they stay apart.
+            (inner if letters == token else closing)[bytes(map(BYTES.__getitem__, letters))] = n
+        states = sorted({t[:n] for t in chain(inner, closing) for n in range(len(t) + 1)}, key=len)
+        place = {s: n for n, s in enumerate(states)}
+        follow: list[list[int]] = [[] for _ in states]
+        for n, s in enumerate(states[1:], 1):
+            follow[place[s[:-1]]].append(n)
+        steps = np.zeros((len(states), 256), np.min_scalar_type(len(states)))
+        back = [0] * len(states)
+        #: The longest token at the end of each state, within a word and at its end.
+        self._inner, self._closing = [-1] * len(states), [-1] * len(states)
+        #: The next shorter token that each token ends with, and its number of letters.
+        self._shorter, self._size = [-1] * len(self._ids), [0] * len(self._ids)
+        for n, s in enumerate(states):
+            shorter = back[n]
+            if n:
+                steps[n] = steps[shorter]
+            for found, longest in (inner, self._inner), (closing, self._closing):
+                longest[n] = found.get(s, longest[shorter])
+                if s in found:
+                    self._shorter[found[s]], self._size[found[s]] = longest[shorter], len(s)
+            for m in follow[n]:
+                letter = states[m][-1]
+                back[m] = int(steps[shorter, letter]) if n else 0
+                steps[n, letter] = m
+        self._steps = memoryview(steps.reshape(-1))
+
+    def _stay_apart(self, left: int, right: int, before: int) -> bool:
+        """Whether no merge across the border between two neighbours comes before the token ``before``.
 
         Merges happen in the order of their ranks, and of equal ones the leftmost first.
         """
-        a, b = self._edge(left, 1), self._edge(right, 0)
-        i = j = 0
-        while True:
-            (x, x_ends), (y, y_ends) = a[i], b[j]
-            rank = self._rank.get((x, y))
-            if rank is not None and rank < x_ends and rank <= y_ends:
-                return x, y
-            if x_ends == y_ends == math.inf:
-                return None
-            if x_ends <= y_ends:
-                i += 1
+        while self._merged.get(left << 32 | right, before) >= before:
+            if left > right:
+                before, left = left, self._parts[left][1]
+            elif right >= self._letters:
+                before, right = right + 1, self._parts[right][0]
             else:
-                j += 1
-
-    def _stays_whole(self, token: str) -> bool:
-        parts = self._parts.get(token)
-        return parts is None or parts[0] in self._whole and parts[1] in self._whole and (
-            self._first_meeting(*parts) == parts)
-
-    def _fits(self, pair: tuple[str, str]) -> bool:
-        fits = self._apart[pair] = self._first_meeting(*pair) is None
-        return fits
-
-    def encode_words(self, words: Iterable[str]) -> Iterator[tuple[str, tuple[int, ...]]]:
-        """Each distinct word (in the vocabulary's letters) with its token ids.
+                return True
+            if before < self._letters:
+                return True
+        return False
+
+    def _last_token(self, token: int, end: int, last: list[int]) -> int:
+        """The token that the first ``end`` letters end with: ``token`` or the longest shorter one that fits."""
+        apart, size = self._apart, self._size
+        while start := end - size[token]:
+            pair = last[start] << 32 | token
+            fits = apart.get(pair)
+            if fits is None:
+                fits = apart[pair] = self._stay_apart(last[start], token, len(size))
+            if fits:
+                break
+            token = self._shorter[token]
+        return token
+
+    def encode_words(self, words: Iterable[bytes]) -> Iterator[tuple[bytes, bytes]]:
+        """Each distinct word with its token ids, four bytes each.
 
         In sorted order words follow each other as in a depth-first walk of their
-        trie. ``last`` and ``open_at`` hold the states of the path from the root to
-        the current node, and a word starts where its path leaves the one before:
-        the last token of each prefix, and the places where a token may have begun
-        that goes on.
+        trie. ``last`` and ``states`` describe the path from the root to the current
+        node, and a word starts where its path leaves the one before: the last token
+        of each prefix, and what a longer token may go on from.
         """
-        begins, whole, apart, fits = self._begins.get, self._whole, self._apart.get, self._fits
-        path, last, open_at = "", [""], [()]
+        steps, inner, closing, size, ids = self._steps, self._inner, self._closing, self._size, self._ids
+        apart, last_token = self._apart.get, self._last_token
+        path, last, states = b"", [-1], [0]
         for word in sorted(set(words)):
             shared, most = 0, min(len(last), len(word)) - 1
             while shared < most and path[shared] == word[shared]:
                 shared += 1
-            del last[shared + 1:], open_at[shared + 1:]
-            for end in range(shared + 1, len(word)):
-                found, still_open = None, []
-                for start in (*open_at[-1], end - 1):
-                    stretch = word[start:end]
-                    goes_on = begins(stretch)
-                    if goes_on:
-                        still_open.append(start)
-                    if found is None and goes_on is not None and stretch in whole:
-                        pair = last[start], stretch
-                        if not start or (fits(pair) if (known := apart(pair)) is None else known):
-                            found = stretch
-                last.append(found)
-                open_at.append(still_open)
-            for start in (*open_at[-1], len(word) - 1):
-                token = word[start:] + WORD_END
-                if token in whole:
-                    pair = last[start], token
-                    if not start or (fits(pair) if (known := apart(pair)) is None else known):
-                        break
-            ids, end, path = [whole[token]], start, word
-            while end:
-                ids.append(whole[last[end]])
-                end -= len(last[end])
-            yield word, tuple(ids[::-1])
+            del last[shared + 1:], states[shared + 1:]
+            state = states[shared]
+            for end, letter in enumerate(word[shared:-1], shared + 1):
+                state = steps[state << 8 | letter]
+                token = inner[state]
+                start = end - size[token]
+                if start and not apart(last[start] << 32 | token):
+                    token = last_token(token, end, last)
+                states.append(state)
+                last.append(token)
+            end, path = len(word), word
+            token = last_token(closing[steps[state << 8 | word[-1]]], end, last)
+            found = [ids[token]]
+            while end := end - size[token]:
+                token = last[end]
+                found.append(ids[token])
+            yield word, b"".join(found[::-1])
 
     def _chunks(self, text: str) -> list[str]:
         """What stands between white space in ``text``; a special token is a chunk of its own."""
@@ -178,23 +204,22 @@ class WordBpe:
             return split(text)
         return list(chain.from_iterable([p] if p in self._special else split(p) for p in self._split_special(text) if p))
 
-    def _prepare(self, chunk: str) -> list[str]:
-        """The words of a chunk in the vocabulary's letters.
+    def _prepare(self, chunk: str) -> bytes:
+        """The words of a chunk with a blank between each two.
 
         The library does it, except for letters whose properties all versions of Unicode agree on.
         """
-        if max(chunk) >= "\u0250":
-            return [w for w, _ in self._words(self._normalize(chunk))]
-        words = self._pieces(chunk.lower())
-        return words if chunk.isascii() and chunk.isprintable() else [
-            "".join([LETTERS[b] for b in word.encode()]) for word in words]
+        if not chunk.isascii() and max(chunk) >= "\u0250":
+            return b" ".join([bytes(map(BYTES.__getitem__, w)) for w, _ in self._words(self._normalize(chunk))])
+        lower = chunk.lower()
+        return (lower if lower.isalpha() else " ".join(self._pieces(lower))).encode()
 
     def _forget(self, chunks: set[str]) -> None:
         """Bounds the memory; of the known chunks, those in ``chunks`` stay."""
         if len(self._known_chunks) > REMEMBERED:
             self._known_chunks = {c: self._known_chunks[c] for c in chunks & self._known_chunks.keys()}
         if len(self._known_words) > REMEMBERED:
-            self._known_words = {}
+            self._known_words = {b"": b""}
         if len(self._apart) > REMEMBERED:
             self._apart = {}
 
@@ -203,29 +228,39 @@ class WordBpe:
         self._forget(chunks)
         words = {c: self._prepare(c) for c in chunks if c not in self._known_chunks}
         known = self._known_words
-        known.update(self.encode_words(set(chain.from_iterable(words.values())) - known.keys()))
+        known.update(self.encode_words(set(b" ".join(words.values()).split(b" ")) - known.keys()))
         for chunk, parts in words.items():
-            self._known_chunks[chunk] = (self._special[chunk],) if chunk in self._special else (
-                known[parts[0]] if len(parts) == 1 else tuple(chain.from_iterable(map(known.__getitem__, parts))))
+            self._known_chunks[chunk] = _packed(self._special[chunk]) if chunk in self._special else (
+                known[parts] if b" " not in parts else b"".join(map(known.__getitem__, parts.split(b" "))))
 
     def encode(self, texts: Iterable[str]) -> list[list[int]]:
         """Token ids of each text."""
-        split = [self._chunks(text) for text in texts]
-        self._learn(set().union(*split))
-        return [list(chain.from_iterable(map(self._known_chunks.__getitem__, chunks))) for chunks in split]
+        return self.encode_array(pa.array(texts, pa.string())).to_pylist()
+
+    def _encode_part(self, texts: pa.Array) -> pa.ListArray:
+        """Token ids of each text; what stands between white space is looked up once for all its places."""
+        if pc.any(pc.match_substring_regex(texts, self._unusual)).as_py():
+            split = pa.array(map(self._chunks, texts.to_pylist()), pa.list_(pa.string()))
+        else:
+            split = pc.utf8_split_whitespace(texts)
+        chunks = split.flatten().dictionary_encode()
+        distinct = chunks.dictionary.to_pylist()
+        self._learn(set(distinct))
+        found = [self._known_chunks[c] for c in distinct]
+        counts = np.fromiter(map(len, found), np.int32, len(found)) // 4
+        ids = pa.ListArray.from_arrays(_ends(counts), pa.array(np.frombuffer(b"".join(found), "<i4")))
+        ends = _ends(counts[chunks.indices.to_numpy()])[_ends(pc.list_value_length(split).to_numpy())]
+        return pa.ListArray.from_arrays(ends, ids.take(chunks.indices).flatten())
 
     def encode_array(self, texts: pa.Array) -> pa.Array:
         """Token ids of a column of texts, a bounded part at a time; null counts as empty."""
-        parts, some, size = [], [], 0
-        for i, text in enumerate(texts, 1):
-            some.append(text.as_py() or "")
-            size += len(some[-1])
-            if size >= BATCH_CHARS or i == len(texts):
-                rows = self.encode(some)
-                ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
-                ids = np.fromiter(chain.from_iterable(rows), np.int32, ends[-1])
-                parts.append(pa.ListArray.from_arrays(ends, pa.array(ids)))
-                some, size = [], 0
+        texts = pc.fill_null(texts, "")
+        ends = np.concatenate([[0], np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)])
+        parts, row = [], 0
+        while row < len(texts):
+            stop = max(row + 1, int(np.searchsorted(ends, ends[row] + BATCH_BYTES, side="right")) - 1)
+            parts.append(self._encode_part(texts.slice(row, stop - row)))
+            row = stop
         return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
 
     def decode_array(self, rows: pa.ListArray) -> pa.Array:
